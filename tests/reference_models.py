@@ -1,0 +1,84 @@
+"""Plain-Python models of the jobs' rules, used by the tests as brute-force oracles.
+
+They run row by row over small tables (collected in the test, never in the library) and state
+each rule in the most direct way possible, so that a Spark plan can be checked against them.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from decimal import Decimal
+
+UUID_RE = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+WIRE = ["id", "fromId", "toId", "poolId", "poolType", "amount", "timestamp"]
+
+
+class _Dup(Exception):
+    pass
+
+
+def _pairs(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise _Dup()
+    return dict(pairs)
+
+
+def _no_constant(name):
+    raise ValueError(name)
+
+
+def decode(value: bytes | None):
+    """Return (status, defect, field, record) for one message value."""
+    if value is None:
+        return "MALFORMED", "BAD_JSON", None, None
+    text = value.decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text, object_pairs_hook=_pairs, parse_constant=_no_constant)
+    except (ValueError, _Dup):
+        return "MALFORMED", "BAD_JSON", None, None
+    if not isinstance(obj, dict):
+        return "MALFORMED", "BAD_JSON", None, None
+    unknown = sorted(k for k in obj if k not in WIRE)
+    if unknown:
+        return "MALFORMED", "UNKNOWN_FIELD", unknown[0], None
+    for k in WIRE:
+        if k not in obj or obj[k] is None:
+            continue
+        v = obj[k]
+        if k in ("amount",):
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+        elif k == "timestamp":
+            ok = isinstance(v, int) and not isinstance(v, bool)
+        else:
+            ok = isinstance(v, str)
+        if not ok:
+            return "MALFORMED", "BAD_TYPE", k, None
+    if obj.get("fromId") is None:
+        return "MALFORMED", "NULL_SENDER", "fromId", None
+    if not isinstance(obj.get("id"), str) or not UUID_RE.match(obj["id"]):
+        return "MALFORMED", "BAD_ID", "id", None
+    amount = obj.get("amount")
+    ts = obj.get("timestamp")
+    rec = dict(id=obj["id"], from_id=obj["fromId"], to_id=obj.get("toId"), pool_id=obj.get("poolId"),
+               pool_type=obj.get("poolType"), amount=float(amount) if amount is not None else 0.0,
+               ts_ms=int(ts) if ts is not None else 0)
+    return "OK", None, None, rec
+
+
+def dec(x) -> Decimal:
+    return Decimal(repr(float(x)))
+
+
+def throttle(rows, window_ms):
+    """rows: iterable of (key, ts, seq, from_id). Returns key -> (passes, last_pass_ms)."""
+    out = {}
+    last = {}
+    for key, ts, seq, sender in sorted(rows, key=lambda r: (r[3], r[1], r[2])):
+        lp = last.get(sender)
+        passes = lp is None or ts - lp >= window_ms
+        if passes:
+            last[sender] = ts
+        out[key] = (passes, last.get(sender))
+    return out
