@@ -56,36 +56,54 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+             checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
-    Iterates until the L1 change of the rank vector is below ``tol``. Returns ``(node, rank)``.
+    Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join
+    and one aggregate; the round's ranks are kept (memory, spilling to disk) for the next
+    round, and lineage is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
+    Returns ``(node, rank)``.
     """
+    from ledgerflow.session import materialize
+    work_root(edges.sparkSession)
     e = (edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).alias("w"))
          .groupBy("s", "d").agg(F.sum("w").alias("w")))
     out = e.groupBy("s").agg(F.sum("w").alias("wo"))
     e = e.join(out, "s").select("s", "d", (F.col("w") / F.col("wo")).alias("p"))
-    work_root(edges.sparkSession)
     e = e.checkpoint(eager=True)
     nodes = e.select(F.col("s").alias("node")).unionByName(e.select(F.col("d").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    has_out = e.select(F.col("s").alias("node")).distinct().withColumn("has_out", F.lit(True))
+    nodes = nodes.join(has_out, "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    has_out = out.select(F.col("s").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.filter(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for i in range(1, max_rounds + 1):
-        contrib = (e.join(ranks.select(F.col("node").alias("s"), "rank"), "s")
-                   .groupBy("d").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        dangling = (ranks.join(has_out, "node", "left").filter(F.col("has_out").isNull())
-                    .select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
-        new = (ranks.select("node").join(contrib.select(F.col("d").alias("node"), "inflow"), "node", "left")
-               .select("node", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
-                       .alias("rank")))
-        new = new.checkpoint(eager=True)
-        delta = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                 .select(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        base = (1 - damping) / n + damping * dangling / n
+        # one pass over the previous ranks: each node keeps its own row and sends its share
+        # along every out-edge; dangling nodes join no edge
+        spread = ranks.join(e, ranks["node"] == e["s"], "left").select(F.explode(F.array(
+            F.struct(F.col("node").alias("node"), F.col("has_out"), F.col("rank").alias("old"),
+                     F.lit(0.0).alias("inflow")),
+            F.struct(F.col("d").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
+                     F.lit(None).cast("double").alias("old"), (F.col("rank") * F.col("p")).alias("inflow")),
+        )).alias("x")).select("x.*").filter(F.col("node").isNotNull())
+        new = (spread.groupBy("node").agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"),
+                                          F.sum("inflow").alias("inflow"))
+               .select("node", "has_out", "old", (F.lit(base) + damping * F.col("inflow")).alias("rank")))
+        new = materialize(new)
+        stats = new.select(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                           F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")
+                           ).first()
+        delta, dangling = stats["delta"], stats["dangling"]
+        new = new.drop("old")
+        if i % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+        ranks.unpersist()
         ranks = new
         if delta is None or delta < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")

@@ -19,6 +19,8 @@ def heavy_hitters(df: DataFrame, col: str, threshold: float, error: float = 0.00
     threshold is found and none below ``threshold - error`` is. The share is centred in its
     error band.
     """
+    from ledgerflow.session import ship_library
+    ship_library(df.sparkSession)
     k = int(np.ceil(1.0 / error))
     schema = T.StructType([T.StructField("value", df.schema[col].dataType),
                            T.StructField("count", T.LongType()), T.StructField("n", T.LongType())])

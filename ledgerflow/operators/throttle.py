@@ -27,43 +27,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.ordered import DEFAULT_BUCKET_MS, with_neighbours
+from ledgerflow.session import materialize, ship_library
 
 
-def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Regroup sorted Arrow batches into complete groups of equal ``keys``."""
+def _complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut sorted Arrow batches so that each yielded frame holds only complete groups of
+    equal ``keys`` (the trailing group of a batch waits for the next batch)."""
     carry = None
     for pdf in batches:
-        if carry is not None:
+        if carry is not None and len(carry):
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
-            carry = pdf
             continue
         k = pdf[keys]
         change = (k != k.shift()).any(axis=1).to_numpy()
-        starts = np.flatnonzero(change)
-        last_start = starts[-1]
-        bounds = list(starts) + [len(pdf)]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if a == last_start:
-                break
-            yield pdf.iloc[a:b].reset_index(drop=True)
+        last_start = int(np.flatnonzero(change)[-1])
+        if last_start > 0:
+            yield pdf.iloc[:last_start].reset_index(drop=True)
         carry = pdf.iloc[last_start:].reset_index(drop=True)
-    if carry is not None and not carry.empty:
+    if carry is not None and len(carry):
         yield carry
 
 
-def _next_free(ts: np.ndarray, window_ms: int) -> np.ndarray:
-    """For each row, the index of the first row at least one window later."""
-    return np.searchsorted(ts, ts + window_ms, side="left")
-
-
-def _chain_ends(nxt: np.ndarray) -> np.ndarray:
-    """For each row, the last row of the passing chain that starts at it."""
-    n = len(nxt)
-    end = np.empty(n, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        end[i] = i if nxt[i] >= n else end[nxt[i]]
-    return end
+def _layout(pdf: pd.DataFrame, keys: list[str], ts: str, bucket_ms: int, window_ms: int):
+    """Vectorised per-group geometry of a frame sorted by (keys, ts): group start/end of each
+    row, each row's next row at least one window later (``end`` when none), the row limit of
+    each group's first window, and the times."""
+    n = len(pdf)
+    k = pdf[keys]
+    change = (k != k.shift()).any(axis=1).to_numpy()
+    gid = np.cumsum(change) - 1
+    starts = np.flatnonzero(change)
+    ends = np.append(starts[1:], n)
+    gs = starts[gid]
+    ge = ends[gid]
+    t = pdf[ts].to_numpy(dtype=np.int64)
+    bstart = pdf["__bucket"].to_numpy(dtype=np.int64) * bucket_ms
+    span = bucket_ms + window_ms + 1
+    comp = gid.astype(np.int64) * span + (t - bstart)
+    nxt = np.searchsorted(comp, comp + window_ms, side="left")
+    nxt = np.minimum(nxt, ge)
+    first_window = np.searchsorted(comp, gid.astype(np.int64) * span + window_ms, side="left")
+    return gs, ge, nxt, first_window, t
+
+
+def _chain_ends(nxt: np.ndarray, ge: np.ndarray) -> np.ndarray:
+    """For each row, the last row of the passing chain starting at it (pointer doubling)."""
+    idx = np.arange(len(nxt))
+    e = np.where(nxt >= ge, idx, nxt)
+    while True:
+        e2 = e[e]
+        if np.array_equal(e2, e):
+            return e
+        e = e2
 
 
 def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str = "seq",
@@ -74,11 +90,12 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
     ``ts - last pass >= window_ms``. ``last_pass_ms`` is the time of the latest passing row at
     or before this one. Late rows are judged in time order like any other.
     """
+    ship_library(rows.sparkSession)
     bucket_ms = max(bucket_ms, window_ms)
     n = with_neighbours(rows, key, ts, seq, [ts], bucket_ms=bucket_ms)
     gap_ok_prev = F.col(f"prev_{ts}").isNull() | (F.col(ts) - F.col(f"prev_{ts}") >= window_ms)
     gap_ok_next = F.col(f"next_{ts}").isNull() | (F.col(f"next_{ts}") - F.col(ts) >= window_ms)
-    n = n.withColumn("__alone", gap_ok_prev & gap_ok_next).drop(f"prev_{ts}", f"next_{ts}")
+    n = materialize(n.withColumn("__alone", gap_ok_prev & gap_ok_next).drop(f"prev_{ts}", f"next_{ts}"))
     alone = (n.filter(F.col("__alone")).drop("__alone")
              .withColumn("passes", F.lit(True)).withColumn("last_pass_ms", F.col(ts).cast("long")))
     busy = (n.filter(~F.col("__alone")).drop("__alone")
@@ -91,15 +108,13 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
         T.StructField("end_ts", T.LongType())])
 
     def candidates(batches):
-        for g in _groups(batches, ["__k", "__bucket"]):
-            t = g[ts].to_numpy(dtype=np.int64)
-            b = int(g["__bucket"].iloc[0])
-            k_lim = int(np.searchsorted(t, b * bucket_ms + window_ms, side="left"))
-            last = min(k_lim, len(t) - 1)
-            ends = _chain_ends(_next_free(t, window_ms))
-            idx = np.arange(last + 1)
-            yield pd.DataFrame({"__k": g["__k"].iloc[0], "__bucket": b, "idx": idx,
-                                "cand_ts": t[idx], "end_ts": t[ends[idx]]})
+        for g in _complete_groups(batches, ["__k", "__bucket"]):
+            gs, ge, nxt, first_window, t = _layout(g, ["__k", "__bucket"], ts, bucket_ms, window_ms)
+            ends = _chain_ends(nxt, ge)
+            idx = np.arange(len(t))
+            keep = idx <= np.minimum(first_window, ge - 1)
+            yield pd.DataFrame({"__k": g["__k"].to_numpy()[keep], "__bucket": g["__bucket"].to_numpy()[keep],
+                                "idx": (idx - gs)[keep], "cand_ts": t[keep], "end_ts": t[ends][keep]})
 
     keyed = busy.withColumn("__k", F.col(key))
     cands = (keyed.select("__k", "__bucket", ts, seq)
@@ -112,23 +127,36 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
         T.StructField("start_idx", T.LongType()), T.StructField("in_last", T.LongType())])
 
     def fold(batches):
-        for g in _groups(batches, ["__k"]):
-            out_b, out_s, out_l = [], [], []
+        for g in _complete_groups(batches, ["__k"]):
+            keys = g["__k"].to_numpy()
+            buckets = g["__bucket"].to_numpy()
+            idxs = g["idx"].to_numpy()
+            cts = g["cand_ts"].to_numpy()
+            ets = g["end_ts"].to_numpy()
+            out_k, out_b, out_s, out_l = [], [], [], []
+            n = len(g)
+            i = 0
             last = None
-            for b, c in g.groupby("__bucket", sort=True):
-                cand_ts = c["cand_ts"].to_numpy(dtype=np.int64)
-                out_b.append(b)
+            while i < n:
+                j = i
+                while j < n and keys[j] == keys[i] and buckets[j] == buckets[i]:
+                    j += 1
+                if i == 0 or keys[i] != keys[i - 1]:
+                    last = None
+                out_k.append(keys[i])
+                out_b.append(int(buckets[i]))
                 out_l.append(last)
                 if last is None:
-                    pos = 0
+                    pos = i
                 else:
-                    pos = int(np.searchsorted(cand_ts, last + window_ms, side="left"))
-                if pos < len(cand_ts):
-                    out_s.append(int(c["idx"].iloc[pos]))
-                    last = int(c["end_ts"].iloc[pos])
+                    pos = i + int(np.searchsorted(cts[i:j], last + window_ms, side="left"))
+                if pos < j:
+                    out_s.append(int(idxs[pos]))
+                    last = int(ets[pos])
                 else:
                     out_s.append(-1)
-            yield pd.DataFrame({"__k": g["__k"].iloc[0], "__bucket": out_b, "start_idx": out_s,
+                i = j
+            yield pd.DataFrame({"__k": out_k, "__bucket": out_b, "start_idx": out_s,
                                 "in_last": pd.array(out_l, dtype="Int64")})
 
     starts = (cands.repartition("__k").sortWithinPartitions("__k", "__bucket", "idx")
@@ -140,19 +168,23 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
     cols = rows.columns
 
     def emit(batches):
-        for g in _groups(batches, ["__k", "__bucket"]):
-            t = g[ts].to_numpy(dtype=np.int64)
-            nxt = _next_free(t, window_ms)
-            s = int(g["start_idx"].iloc[0])
-            in_last = g["in_last"].iloc[0]
+        for g in _complete_groups(batches, ["__k", "__bucket"]):
+            gs, ge, nxt, _, t = _layout(g, ["__k", "__bucket"], ts, bucket_ms, window_ms)
+            start = g["start_idx"].to_numpy(dtype=np.int64)
             passes = np.zeros(len(t), dtype=bool)
-            i = s
-            while 0 <= i < len(t):
-                passes[i] = True
-                i = nxt[i]
-            last = pd.Series(np.where(passes, t, np.nan)).ffill()
-            if not pd.isna(in_last):
-                last = last.fillna(float(in_last))
+            heads = np.flatnonzero(np.r_[True, gs[1:] != gs[:-1]])
+            cur = gs[heads] + start[heads]
+            live = (start[heads] >= 0) & (cur < ge[heads])
+            cur, lim = cur[live], ge[heads][live]
+            while len(cur):
+                passes[cur] = True
+                cur = nxt[cur]
+                keep = cur < lim
+                cur, lim = cur[keep], lim[keep]
+            gid = np.cumsum(np.r_[True, gs[1:] != gs[:-1]])
+            last = pd.Series(np.where(passes, t, np.nan)).groupby(gid).ffill()
+            in_last = pd.to_numeric(g["in_last"], errors="coerce").astype("float64")
+            last = last.fillna(in_last)
             res = g[cols].copy()
             res["passes"] = passes
             res["last_pass_ms"] = pd.array(last.round().astype("Int64"), dtype="Int64")

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.functions.money import MONEY, money
+from ledgerflow.functions.money import money
 from ledgerflow.operators.asof import account_totals
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.ordered import with_neighbours
 from ledgerflow.plans.processing import COLUMNS, pre_gate
+from ledgerflow.session import materialize, ship_library
 from ledgerflow.sources import messages, tables
 
 _SCALE = 10 ** 18
@@ -40,7 +41,10 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     """The settled decision table (same columns and statuses as processing)."""
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
+    ship_library(decoded.sparkSession)
+    decoded = materialize(decoded)
     done, gate = pre_gate(decoded, rules, window_ms)
+    gate = materialize(gate)
     opening = ledger.filter(F.col("ts_ms") < opening_before_ms)
     tot = account_totals(opening)
     g = (gate.join(tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("o_from_in"),
@@ -109,6 +113,7 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
 
     folded = (g.repartition("__comp").sortWithinPartitions("__comp", "ts_ms", "seq")
               .mapInPandas(fold, out_schema))
+    folded = materialize(folded)
     rejected = folded.filter(~F.col("accepted"))
     accepted = folded.filter(F.col("accepted"))
     acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
@@ -149,5 +154,3 @@ def write_settlement(decisions: DataFrame, ledger: DataFrame, out_dir: str,
     sinks.write_lines(error_lines(d), f"{out_dir}/errors", mode="overwrite")
     return {k: f"{out_dir}/{k}" for k in ("decisions", "ledger", "errors")}
 
-
-_ = MONEY

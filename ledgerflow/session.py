@@ -68,3 +68,39 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors (their Python workers unpickle our functions).
+
+    The package is zipped once into the work folder and added with ``addPyFile``, exactly what
+    ``--py-files`` does for a cluster submission. Idempotent per Spark context.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="ledgerflow-lib-")
+    zpath = os.path.join(out, "ledgerflow.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Keep a result that several branches of one plan read (memory, spilling to disk), so
+    that it is computed once instead of once per branch. Lost blocks are recomputed from
+    lineage if an executor goes away."""
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
