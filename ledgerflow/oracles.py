@@ -1,3 +1,143 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what some queries return.
 
-ORACLES: dict[str, str] = {}
+Each statement reads the stored tables registered as views under their own names and must
+give the same rows as the query of the same name. Money is summed as DECIMAL(38,18) after
+going through its shortest text form, as the jobs do.
+"""
+
+MONEY = "CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
+
+
+def _m(x: str) -> str:
+    return MONEY.format(x=x)
+
+
+ORACLES: dict[str, str] = {
+    "outflow_by_account": f"""
+        SELECT from_id AS account_id, CAST(-SUM({_m('amount')}) AS DOUBLE) AS outflow
+        FROM transfer_ledger GROUP BY from_id""",
+    "inflow_by_account": f"""
+        SELECT to_id AS account_id, CAST(SUM({_m('amount')}) AS DOUBLE) AS inflow
+        FROM transfer_ledger GROUP BY to_id""",
+    "account_balances": f"""
+        WITH s AS (
+          SELECT from_id AS account_id, 0::DECIMAL(38,18) AS i, {_m('amount')} AS o, 1 AS n FROM transfer_ledger
+          UNION ALL
+          SELECT to_id, {_m('amount')}, 0::DECIMAL(38,18), CASE WHEN from_id = to_id THEN 0 ELSE 1 END FROM transfer_ledger)
+        SELECT account_id, CAST(SUM(i) AS DOUBLE) AS inflow, CAST(SUM(o) AS DOUBLE) AS outflow,
+               CAST(SUM(i) - SUM(o) AS DOUBLE) AS net, CAST(SUM(n) AS BIGINT) AS transfers
+        FROM s GROUP BY account_id""",
+    "pool_daily_volume": f"""
+        SELECT pool_id, pool_type, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day,
+               COUNT(*) AS transfers, CAST(SUM({_m('amount')}) AS DOUBLE) AS amount,
+               COUNT(DISTINCT from_id) AS senders, COUNT(DISTINCT to_id) AS receivers
+        FROM transfer_ledger GROUP BY ALL""",
+    "counterparty_pairs": f"""
+        SELECT least(from_id, to_id) AS account_a, greatest(from_id, to_id) AS account_b,
+               CAST(SUM(CASE WHEN from_id < to_id THEN {_m('amount')} ELSE 0 END) AS DOUBLE) AS a_to_b,
+               CAST(SUM(CASE WHEN from_id > to_id THEN {_m('amount')} ELSE 0 END) AS DOUBLE) AS b_to_a,
+               CAST(SUM(CASE WHEN from_id < to_id THEN {_m('amount')} ELSE -{_m('amount')} END) AS DOUBLE) AS net,
+               COUNT(*) AS transfers
+        FROM transfer_ledger WHERE from_id <> to_id GROUP BY 1, 2""",
+    "ledger_replays": f"""
+        SELECT id, COUNT(*) AS copies, any_value(from_id) AS from_id, any_value(to_id) AS to_id,
+               any_value(amount) AS amount, any_value(ts_ms) AS ts_ms,
+               CAST(any_value({_m('amount')}) * (COUNT(*) - 1) AS DOUBLE) AS excess_amount
+        FROM transfer_ledger GROUP BY id HAVING COUNT(*) >= 2""",
+    "top_senders_by_pool": f"""
+        SELECT pool_id, CAST(rank AS INTEGER) AS rank, from_id, CAST(sent AS DOUBLE) AS sent FROM (
+          SELECT pool_id, from_id, sent,
+                 row_number() OVER (PARTITION BY pool_id ORDER BY sent DESC, from_id) AS rank
+          FROM (SELECT pool_id, from_id, SUM({_m('amount')}) AS sent FROM transfer_ledger GROUP BY ALL))
+        WHERE rank <= 10""",
+    "running_balances": f"""
+        WITH d AS (
+          SELECT account_id, ts_ms, SUM(x) AS delta FROM (
+            SELECT from_id AS account_id, ts_ms, -{_m('amount')} AS x FROM transfer_ledger
+            UNION ALL SELECT to_id, ts_ms, {_m('amount')} FROM transfer_ledger) GROUP BY ALL)
+        SELECT account_id, ts_ms, CAST(delta AS DOUBLE) AS delta,
+               CAST(SUM(delta) OVER (PARTITION BY account_id ORDER BY ts_ms) AS DOUBLE) AS balance
+        FROM d""",
+    "daily_closing_balances": f"""
+        WITH m AS (
+          SELECT from_id AS account_id, ts_ms, -{_m('amount')} AS x FROM transfer_ledger
+          UNION ALL SELECT to_id, ts_ms, {_m('amount')} FROM transfer_ledger),
+        d AS (SELECT account_id, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, SUM(x) AS delta
+              FROM m GROUP BY ALL),
+        last AS (SELECT MAX(day) AS last_day FROM d),
+        spans AS (SELECT account_id, MIN(day) AS first_day FROM d GROUP BY account_id),
+        days AS (SELECT s.account_id, CAST(g.day AS DATE) AS day FROM spans s, last,
+                 LATERAL generate_series(s.first_day, last.last_day, INTERVAL 1 DAY) AS g(day))
+        SELECT days.account_id, days.day,
+               CAST((SELECT SUM(delta) FROM d WHERE d.account_id = days.account_id AND d.day <= days.day) AS DOUBLE) AS balance
+        FROM days""",
+    "round_trip_transfers": """
+        WITH l AS (SELECT DISTINCT ON (id) * FROM transfer_ledger ORDER BY id)
+        SELECT x.id AS first_id, y.id AS second_id, x.from_id, x.to_id, x.amount, y.ts_ms - x.ts_ms AS gap_ms
+        FROM l x JOIN l y ON y.from_id = x.to_id AND y.to_id = x.from_id AND y.amount = x.amount
+        WHERE x.from_id <> x.to_id AND y.ts_ms - x.ts_ms > 0 AND y.ts_ms - x.ts_ms <= 3600000""",
+    "read_account_changes": """
+        SELECT cdc_offset, op, coalesce(after.id, before.id) AS id, after.poolid AS pool_id,
+               before.poolid AS before_pool_id, source.lsn AS lsn, source.ts_ms AS commit_ms,
+               ts_ms AS processed_ms, coalesce(source.snapshot = 'true', false) AS snapshot
+        FROM account_cdc""",
+    "extract_after_image": """
+        SELECT cdc_offset, after.id AS id, after.poolid AS poolid,
+               CASE WHEN after IS NULL THEN 'NO_AFTER_IMAGE' END AS reason
+        FROM account_cdc""",
+    "project_accounts": """
+        SELECT cdc_offset, after.id AS id, after.poolid AS pool_id, ts_ms, source.lsn AS seq
+        FROM account_cdc WHERE after IS NOT NULL""",
+    "sync_accounts": """
+        SELECT id, arg_max(pool_id, lsn) AS pool_id, MAX(lsn) AS lsn, arg_max(ts_ms, lsn) AS ts_ms FROM (
+          SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+          FROM account_cdc WHERE after IS NOT NULL) GROUP BY id""",
+    "accounts_as_of": """
+        SELECT id, arg_max(pool_id, lsn) AS pool_id, MAX(lsn) AS lsn, arg_max(ts_ms, lsn) AS ts_ms FROM (
+          SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+          FROM account_cdc WHERE after IS NOT NULL AND source.ts_ms <= 1771200000000) GROUP BY id""",
+    "account_pool_history": """
+        WITH v AS (SELECT DISTINCT after.id AS id, source.lsn AS lsn, after.poolid AS pool_id, source.ts_ms AS ts_ms
+                   FROM account_cdc WHERE after IS NOT NULL)
+        SELECT id, lsn, pool_id, ts_ms AS valid_from_ms,
+               lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS valid_to_ms FROM v""",
+    "account_pool_moves": """
+        WITH v AS (SELECT DISTINCT after.id AS id, source.lsn AS lsn, after.poolid AS pool_id, source.ts_ms AS ts_ms
+                   FROM account_cdc WHERE after IS NOT NULL),
+        w AS (SELECT *, lag(pool_id) OVER (PARTITION BY id ORDER BY lsn) AS old_pool_id,
+                     row_number() OVER (PARTITION BY id ORDER BY lsn) AS n FROM v)
+        SELECT id, lsn, old_pool_id, pool_id AS new_pool_id, ts_ms AS commit_ms
+        FROM w WHERE n > 1 AND old_pool_id IS DISTINCT FROM pool_id""",
+    "pool_sizes": """
+        SELECT pool_id, COUNT(*) AS members FROM (
+          SELECT after.id AS id, arg_max(after.poolid, source.lsn) AS pool_id
+          FROM account_cdc WHERE after IS NOT NULL GROUP BY 1) WHERE pool_id IS NOT NULL GROUP BY pool_id""",
+    "latest_rules": """
+        SELECT pool_type, arg_max(min_balance, (ts_ms, rule_seq)) AS min_balance,
+               arg_max(ts_ms, (ts_ms, rule_seq)) AS ts_ms, arg_max(rule_seq, (ts_ms, rule_seq)) AS rule_seq
+        FROM balance_rules GROUP BY pool_type""",
+    "rule_validity_intervals": """
+        SELECT rule_seq, pool_type, min_balance, ts_ms AS valid_from_ms,
+               lead(ts_ms) OVER (PARTITION BY pool_type ORDER BY ts_ms, rule_seq) AS valid_to_ms
+        FROM balance_rules""",
+    "check_required_fields": """
+        SELECT request_no, list_filter([
+            CASE WHEN from_id IS NULL OR NOT regexp_matches(from_id, '[^\\x00-\\x20]') THEN 'from may not be blank' END,
+            CASE WHEN to_id IS NULL OR NOT regexp_matches(to_id, '[^\\x00-\\x20]') THEN 'to may not be blank' END,
+            CASE WHEN pool_id IS NULL OR NOT regexp_matches(pool_id, '[^\\x00-\\x20]') THEN 'pool may not be blank' END,
+            CASE WHEN pool_type IS NULL OR NOT regexp_matches(pool_type, '[^\\x00-\\x20]') THEN 'poolType may not be blank' END
+          ], lambda x: x IS NOT NULL) AS violations
+        FROM ingress_requests""",
+    "check_amount": """
+        SELECT request_no, NOT (coalesce(amount, 0) < 0 OR isnan(coalesce(amount, 0))) AS amount_ok,
+               CASE WHEN coalesce(amount, 0) < 0 OR isnan(coalesce(amount, 0)) THEN 'Cheating...' END AS message
+        FROM ingress_requests""",
+    "account_in_pool": """
+        WITH v AS (SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+                   FROM account_cdc WHERE after IS NOT NULL),
+        r AS (SELECT request_no, from_id, to_id, pool_id, epoch_us(received_at) // 1000 AS t FROM ingress_requests)
+        SELECT request_no,
+          coalesce((SELECT arg_max(v.pool_id, v.lsn) FROM v WHERE v.id = r.from_id AND v.ts_ms <= r.t) = r.pool_id, false) AS from_in_pool,
+          coalesce((SELECT arg_max(v.pool_id, v.lsn) FROM v WHERE v.id = r.to_id AND v.ts_ms <= r.t) = r.pool_id, false) AS to_in_pool
+        FROM r""",
+}

@@ -82,3 +82,154 @@ def throttle(rows, window_ms):
             last[sender] = ts
         out[key] = (passes, last.get(sender))
     return out
+
+
+def rule_for(rules, pool_type, ts):
+    """rules: list of dicts (rule_seq, pool_type, min_balance, ts_ms)."""
+    best = None
+    for r in rules:
+        if r["pool_type"] == pool_type and r["ts_ms"] <= ts:
+            if best is None or (r["ts_ms"], r["rule_seq"]) > (best["ts_ms"], best["rule_seq"]):
+                best = r
+    return best
+
+
+class LedgerIndex:
+    """Visible sums over ledger rows with ts + lag < t, per account and side."""
+
+    def __init__(self, ledger, lag_ms=0):
+        import bisect
+        self._bisect = bisect
+        self.inc = {}
+        self.out = {}
+        for r in ledger:
+            t = r["ts_ms"] + lag_ms
+            a = dec(r["amount"])
+            self.out.setdefault(r["from_id"], []).append((t, a))
+            self.inc.setdefault(r["to_id"], []).append((t, a))
+        for d in (self.inc, self.out):
+            for k, v in d.items():
+                v.sort(key=lambda x: x[0])
+                times = [x[0] for x in v]
+                pref = [Decimal(0)]
+                for x in v:
+                    pref.append(pref[-1] + x[1])
+                d[k] = (times, pref)
+
+    def _sum(self, d, acct, t):
+        if acct not in d:
+            return Decimal(0)
+        times, pref = d[acct]
+        return pref[self._bisect.bisect_left(times, t)]
+
+    def inflow(self, acct, t=float("inf")):
+        return self._sum(self.inc, acct, t)
+
+    def outflow(self, acct, t=float("inf")):
+        return self._sum(self.out, acct, t)
+
+
+def decoded_rows(messages):
+    out = []
+    for m in messages:
+        st, de, fi, rec = decode(m["msg_value"])
+        row = {"log_pos": m["log_pos"], "seq": m["log_pos"], "status": st}
+        row.update(rec or {c: None for c in ["id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms"]})
+        out.append(row)
+    return out
+
+
+def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross"):
+    """Decision per log_pos: dict(status, reason, balance, min_balance, prev_id)."""
+    rows = decoded_rows(messages)
+    idx = LedgerIndex(ledger, lag_ms)
+    first_seen = {}
+    for r in ledger:
+        first_seen[r["id"]] = min(first_seen.get(r["id"], r["ts_ms"]), r["ts_ms"])
+    res = {}
+    pending = []
+    for r in rows:
+        if r["status"] != "OK":
+            res[r["log_pos"]] = dict(status="QUARANTINED", reason="MALFORMED", balance=None, min_balance=None, prev_id=None)
+        elif r["from_id"] == r["to_id"]:
+            res[r["log_pos"]] = dict(status="DROPPED", reason="SELF_TRANSFER", balance=None, min_balance=None, prev_id=None)
+        else:
+            pending.append(r)
+    th = throttle([(r["log_pos"], r["ts_ms"], r["seq"], r["from_id"]) for r in pending], window_ms)
+    gated = []
+    for r in pending:
+        if not th[r["log_pos"]][0]:
+            res[r["log_pos"]] = dict(status="REJECTED", reason="TOO_MANY_REQUESTS", balance=None, min_balance=None, prev_id=None)
+            continue
+        rule = rule_for(rules, r["pool_type"], r["ts_ms"])
+        if rule is None:
+            res[r["log_pos"]] = dict(status="QUARANTINED", reason="NO_RULE", balance=None, min_balance=None, prev_id=None)
+            continue
+        t = r["ts_ms"]
+        if mode == "cross":
+            bal = (idx.inflow(r["to_id"], t) if r["to_id"] is not None else 0) - idx.outflow(r["from_id"], t)
+        else:
+            bal = idx.inflow(r["from_id"], t) - idx.outflow(r["from_id"], t)
+        ok = bal > dec(rule["min_balance"])
+        res[r["log_pos"]] = dict(status="ACCEPTED" if ok else "REJECTED", reason=None if ok else "INSUFFICIENT_BALANCE",
+                                 balance=float(bal), min_balance=rule["min_balance"], prev_id=None)
+        if ok:
+            gated.append(r)
+    last = {}
+    for r in sorted(gated, key=lambda r: (r["from_id"], r["ts_ms"], r["seq"])):
+        prev = last.get(r["from_id"])
+        d = res[r["log_pos"]]
+        d["prev_id"] = prev
+        if prev is not None and not (prev in first_seen and first_seen[prev] + lag_ms < r["ts_ms"]):
+            d["reason"] = "TRANSFER_IN_PROGRESS"
+        last[r["from_id"]] = r["id"]
+    return res
+
+
+def settle(messages, rules, ledger, opening_before_ms=1769904000000, window_ms=5000, mode="cross"):
+    rows = decoded_rows(messages)
+    res = {}
+    pending = []
+    for r in rows:
+        if r["status"] != "OK":
+            res[r["log_pos"]] = dict(status="QUARANTINED", reason="MALFORMED", balance=None, prev_id=None)
+        elif r["from_id"] == r["to_id"]:
+            res[r["log_pos"]] = dict(status="DROPPED", reason="SELF_TRANSFER", balance=None, prev_id=None)
+        else:
+            pending.append(r)
+    th = throttle([(r["log_pos"], r["ts_ms"], r["seq"], r["from_id"]) for r in pending], window_ms)
+    inc, out = {}, {}
+    for l in ledger:
+        if l["ts_ms"] < opening_before_ms:
+            a = dec(l["amount"])
+            out[l["from_id"]] = out.get(l["from_id"], Decimal(0)) + a
+            inc[l["to_id"]] = inc.get(l["to_id"], Decimal(0)) + a
+    gate = []
+    for r in pending:
+        if not th[r["log_pos"]][0]:
+            res[r["log_pos"]] = dict(status="REJECTED", reason="TOO_MANY_REQUESTS", balance=None, prev_id=None)
+            continue
+        rule = rule_for(rules, r["pool_type"], r["ts_ms"])
+        if rule is None:
+            res[r["log_pos"]] = dict(status="QUARANTINED", reason="NO_RULE", balance=None, prev_id=None)
+            continue
+        gate.append((r, rule))
+    last = {}
+    for r, rule in sorted(gate, key=lambda x: (x[0]["ts_ms"], x[0]["seq"])):
+        f, t = r["from_id"], r["to_id"]
+        if mode == "cross":
+            bal = (inc.get(t, Decimal(0)) if t is not None else Decimal(0)) - out.get(f, Decimal(0))
+        else:
+            bal = inc.get(f, Decimal(0)) - out.get(f, Decimal(0))
+        ok = bal > dec(rule["min_balance"])
+        d = dict(status="ACCEPTED" if ok else "REJECTED", reason=None if ok else "INSUFFICIENT_BALANCE",
+                 balance=float(bal), prev_id=None)
+        if ok:
+            a = dec(r["amount"])
+            out[f] = out.get(f, Decimal(0)) + a
+            if t is not None:
+                inc[t] = inc.get(t, Decimal(0)) + a
+            d["prev_id"] = last.get(f)
+            last[f] = r["id"]
+        res[r["log_pos"]] = d
+    return res
