@@ -106,4 +106,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         ranks = new
         if delta is None or delta < tol:
             break
-    return ranks.select("node", "rank")
+    from ledgerflow.session import stage_table
+    out = stage_table(ranks.select("node", "rank"), "pagerank")
+    ranks.unpersist()
+    return out

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.ordered import DEFAULT_BUCKET_MS, with_neighbours
-from ledgerflow.session import materialize, ship_library
+from ledgerflow.session import ship_library, stage_table
 
 
 def _complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -95,7 +95,7 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
     n = with_neighbours(rows, key, ts, seq, [ts], bucket_ms=bucket_ms)
     gap_ok_prev = F.col(f"prev_{ts}").isNull() | (F.col(ts) - F.col(f"prev_{ts}") >= window_ms)
     gap_ok_next = F.col(f"next_{ts}").isNull() | (F.col(f"next_{ts}") - F.col(ts) >= window_ms)
-    n = materialize(n.withColumn("__alone", gap_ok_prev & gap_ok_next).drop(f"prev_{ts}", f"next_{ts}"))
+    n = stage_table(n.withColumn("__alone", gap_ok_prev & gap_ok_next).drop(f"prev_{ts}", f"next_{ts}"), "throttle")
     alone = (n.filter(F.col("__alone")).drop("__alone")
              .withColumn("passes", F.lit(True)).withColumn("last_pass_ms", F.col(ts).cast("long")))
     busy = (n.filter(~F.col("__alone")).drop("__alone")

@@ -28,7 +28,7 @@ from ledgerflow.operators.asof import account_sums_as_of, account_totals, attach
 from ledgerflow.operators.ordered import with_neighbours
 from ledgerflow.operators.throttle import throttle
 from ledgerflow.plans.rules import latest_rules_from
-from ledgerflow.session import materialize
+from ledgerflow.session import stage_table
 from ledgerflow.sources import messages, sinks, tables
 
 COLUMNS = schemas.DECISION_COLUMNS
@@ -101,9 +101,9 @@ def decide(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, window_ms: i
     """The decision table: one row per decoded message."""
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
-    decoded = materialize(decoded)
+    decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
-    g = materialize(balances_as_of(materialize(gate), ledger, lag_ms))
+    g = stage_table(balances_as_of(stage_table(gate, "gate"), ledger, lag_ms), "gate-balances")
     bal = F.col("cross_balance") if balance_mode == "cross" else F.col("sender_balance")
     g = g.withColumn("__bal", bal)
     ok_gate = g["__bal"] > F.col("min_balance").cast(MONEY)

@@ -25,7 +25,7 @@ from ledgerflow.operators.asof import account_totals
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.ordered import with_neighbours
 from ledgerflow.plans.processing import COLUMNS, pre_gate
-from ledgerflow.session import materialize, ship_library
+from ledgerflow.session import ship_library, stage_table
 from ledgerflow.sources import messages, tables
 
 _SCALE = 10 ** 18
@@ -42,9 +42,9 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
     ship_library(decoded.sparkSession)
-    decoded = materialize(decoded)
+    decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
-    gate = materialize(gate)
+    gate = stage_table(gate, "gate")
     opening = ledger.filter(F.col("ts_ms") < opening_before_ms)
     tot = account_totals(opening)
     g = (gate.join(tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("o_from_in"),
@@ -113,7 +113,7 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
 
     folded = (g.repartition("__comp").sortWithinPartitions("__comp", "ts_ms", "seq")
               .mapInPandas(fold, out_schema))
-    folded = materialize(folded)
+    folded = stage_table(folded, "settled")
     rejected = folded.filter(~F.col("accepted"))
     accepted = folded.filter(F.col("accepted"))
     acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)

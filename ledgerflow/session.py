@@ -104,3 +104,14 @@ def materialize(df):
     lineage if an executor goes away."""
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stage_table(df, name: str):
+    """Write an intermediate result as a Parquet table in the shared work folder and read it
+    back. It is computed once, later steps read it column-pruned, its lineage (and the plan
+    every later step carries) is cut, and a lost executor never forces a recomputation of
+    what came before."""
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/t"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

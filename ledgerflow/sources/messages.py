@@ -62,14 +62,16 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
         keys=F.json_object_keys(text),
         flat=F.coalesce(text.rlike(FLAT_OBJECT_PATTERN), F.lit(False)),
     )
-    types = {f"t_{w}": F.schema_of_variant(F.variant_get(F.col("parsed"), f"$.{w}", "variant"))
-             for w in schemas.TRANSFER_WIRE_FIELDS}
     step2 = _materialize(
         step1, keep + ["parsed", "keys", "flat"],
         whole=F.schema_of_variant(F.col("parsed")),
         id_text=F.variant_get(F.col("parsed"), "$.id", "string"),
-        **types,
     )
+    # base JSON type of each transfer member, read from the object's schema string
+    # ("OBJECT<amount: DECIMAL(4,2), fromId: STRING, ...>"); empty when the member is absent
+    for w in schemas.TRANSFER_WIRE_FIELDS:
+        found = F.regexp_extract(F.col("whole"), rf"(?:^OBJECT<|, ){w}: ([A-Z_]+)", 1)
+        step2 = step2.withColumn(f"t_{w}", F.when(found != "", found))
     t = {w: F.col(f"t_{w}") for w in schemas.TRANSFER_WIRE_FIELDS}
     whole = F.col("whole")
     nested = (F.instr(F.substring(whole, 8, 1 << 30), "OBJECT<") + F.instr(whole, "ARRAY<")) > 0

@@ -18,8 +18,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's parallelism when it yields fewer partitions than that.
+
+    A stored table written as one file with one row group is read by a single task; decoding
+    the request topic is expensive per message, so such a scan is redistributed round-robin
+    first. A large table already has many splits and is left as it is (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "request_messages")
+    return spread(read_table(spark, base_dir, "request_messages"))
 
 
 def ingress_requests(spark: SparkSession, base_dir: str) -> DataFrame:
