@@ -27,29 +27,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     ``edges`` holds undirected edges. Each round, a node takes the smallest label among itself
     and its neighbours, and then jumps to its label's label (pointer jumping), so the number of
-    rounds grows with the logarithm of the component diameter rather than the diameter.
+    rounds grows with the logarithm of the component diameter rather than the diameter. Every
+    round is checkpointed to the shared folder, which keeps each round's plan small.
     Returns ``(node, component)``.
     """
+    work_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = _cut(e, 0)
+    e = e.checkpoint(eager=True)
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("c")).select(
-        F.col("a").alias("node"), "c")
-    labels = _cut(labels, 0)
-    for i in range(1, max_rounds + 1):
-        # neighbour minimum
+        F.col("a").alias("node"), "c").checkpoint(eager=True)
+    for _ in range(max_rounds):
+        # neighbour minimum, then pointer jumping: take the label of my label
         nb = (e.join(labels.select(F.col("node").alias("b"), F.col("c").alias("cb")), "b")
               .groupBy("a").agg(F.min("cb").alias("m")))
         step = (labels.join(nb.select(F.col("a").alias("node"), "m"), "node", "left")
-                .select("node", F.least("c", F.coalesce("m", "c")).alias("c")))
-        # pointer jumping: take the label of my label
+                .select("node", F.col("c").alias("old"), F.least("c", F.coalesce("m", "c")).alias("c")))
         jump = step.join(step.select(F.col("node").alias("c"), F.col("c").alias("cc")), "c", "left")
-        new = jump.select("node", F.least("c", F.coalesce("cc", "c")).alias("c"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.select("node", F.col("c").alias("old")), "node").filter(
-            F.col("c") != F.col("old")).limit(1).count()
-        labels = new
+        new = jump.select("node", "old", F.least("c", F.coalesce("cc", "c")).alias("c")).checkpoint(eager=True)
+        changed = new.filter(F.col("c") != F.col("old")).limit(1).count()
+        labels = new.drop("old")
         if changed == 0:
             break
     return labels.select("node", F.col("c").alias("component"))

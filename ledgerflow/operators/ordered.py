@@ -33,11 +33,18 @@ def with_neighbours(df: DataFrame, key: str, ts: str, seq: str, cols: list[str],
         x = x.withColumn("__prev_in", F.lag("__payload").over(w))
     if nxt:
         x = x.withColumn("__next_in", F.lead("__payload").over(w))
+    # bucket heads and tails come from the windowed rows themselves (the row with no
+    # predecessor / successor in its bucket), so both branches share the window's exchange
+    # and the input is computed once
     aggs = []
     if prev:
-        aggs.append(F.max_by("__payload", order).alias("__tail"))
+        is_tail = F.col("__next_in").isNull() if nxt else F.lead(F.lit(1)).over(w).isNull()
+        x = x.withColumn("__is_tail", is_tail)
+        aggs.append(F.first(F.when(F.col("__is_tail"), F.col("__payload")), ignorenulls=True).alias("__tail"))
     if nxt:
-        aggs.append(F.min_by("__payload", order).alias("__head"))
+        is_head = F.col("__prev_in").isNull() if prev else F.lag(F.lit(1)).over(w).isNull()
+        x = x.withColumn("__is_head", is_head)
+        aggs.append(F.first(F.when(F.col("__is_head"), F.col("__payload")), ignorenulls=True).alias("__head"))
     summary = x.groupBy(key, b).agg(*aggs)
     wb = Window.partitionBy(key).orderBy(b)
     sel = [key, b]
@@ -74,7 +81,12 @@ def with_running_sums(df: DataFrame, key: str, order: list[str], values: dict[st
     w = Window.partitionBy(key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     for name in values:
         x = x.withColumn(f"__in_{name}", F.coalesce(F.sum(f"__v_{name}").over(w), F.lit(0).cast(x.schema[f"__v_{name}"].dataType)))
-    totals = x.groupBy(key, b).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in values])
+    # bucket totals from the windowed rows (sharing the window's exchange): the running sum
+    # at the bucket's last row, plus that row's own value when the frame excludes it
+    x = x.withColumn("__last", F.lead(F.lit(1)).over(Window.partitionBy(key, b).orderBy(*order)).isNull())
+    totals = x.groupBy(key, b).agg(*[
+        F.first(F.when(F.col("__last"), F.col(f"__in_{n}") + (F.lit(0) if inclusive else F.coalesce(F.col(f"__v_{n}"), F.lit(0).cast(x.schema[f"__v_{n}"].dataType)))),
+                ignorenulls=True).alias(f"__t_{n}") for n in values])
     wb = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, b, *[F.sum(f"__t_{n}").over(wb).alias(f"__off_{n}") for n in values])
     x = x.join(totals, [key, b], "left")

@@ -280,7 +280,7 @@ def attach_balance_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_balance_as_of(spark: SparkSession, base_dir: str, lag_ms: int = 0) -> DataFrame:
     """Each clean request with the balance from ledger rows already visible at its time."""
     ok = messages.ok_transfers(tables.request_messages(spark, base_dir)).select("log_pos", "from_id", "to_id", "ts_ms")
-    b = balances_as_of(ok, tables.transfer_ledger(spark, base_dir), lag_ms)
+    b = balances_as_of(stage_table(ok, "requests"), tables.transfer_ledger(spark, base_dir), lag_ms)
     return b.select("log_pos", "from_id", "to_id", to_double("cross_balance").alias("cross_balance"),
                     to_double("sender_balance").alias("sender_balance"))
 

@@ -10,6 +10,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.text import epoch_ms, utc_day
 from ledgerflow.operators.ordered import with_neighbours
 from ledgerflow.operators.throttle import throttle
+from ledgerflow.session import stage_table
 from ledgerflow.sources import messages, tables
 
 TRANSFER_COLS = ["log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms"]
@@ -93,8 +94,9 @@ def cross_pool_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def throttle_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What the throttle judges: clean requests that are not self-transfers."""
-    return remove_self_transfers(ok_requests(spark, base_dir))
+    """What the throttle judges: clean requests that are not self-transfers (staged once,
+    since the ordered scans read it from several branches)."""
+    return stage_table(remove_self_transfers(ok_requests(spark, base_dir)), "throttle-input")
 
 
 def throttle_requests(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS) -> DataFrame:
