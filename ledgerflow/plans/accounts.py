@@ -136,3 +136,59 @@ def encode_account_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     from ledgerflow.sources.sinks import account_json, utf8
     p = project_accounts(spark, base_dir)
     return p.select("cdc_offset", utf8("id").alias("key"), account_json().alias("value"))
+
+
+# --- expected rows, as DuckDB SQL over the stored tables (each table a view of its name) ---
+# Money is summed as DECIMAL(38,18) after its shortest text form, as the jobs do.
+
+READ_ACCOUNT_CHANGES_SQL = r"""
+SELECT cdc_offset, op, coalesce(after.id, before.id) AS id, after.poolid AS pool_id,
+       before.poolid AS before_pool_id, source.lsn AS lsn, source.ts_ms AS commit_ms,
+       ts_ms AS processed_ms, coalesce(source.snapshot = 'true', false) AS snapshot
+FROM account_cdc
+"""
+
+EXTRACT_AFTER_IMAGE_SQL = r"""
+SELECT cdc_offset, after.id AS id, after.poolid AS poolid,
+       CASE WHEN after IS NULL THEN 'NO_AFTER_IMAGE' END AS reason
+FROM account_cdc
+"""
+
+PROJECT_ACCOUNTS_SQL = r"""
+SELECT cdc_offset, after.id AS id, after.poolid AS pool_id, ts_ms, source.lsn AS seq
+FROM account_cdc WHERE after IS NOT NULL
+"""
+
+SYNC_ACCOUNTS_SQL = r"""
+SELECT id, arg_max(pool_id, lsn) AS pool_id, MAX(lsn) AS lsn, arg_max(ts_ms, lsn) AS ts_ms FROM (
+  SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+  FROM account_cdc WHERE after IS NOT NULL) GROUP BY id
+"""
+
+ACCOUNTS_AS_OF_SQL = r"""
+SELECT id, arg_max(pool_id, lsn) AS pool_id, MAX(lsn) AS lsn, arg_max(ts_ms, lsn) AS ts_ms FROM (
+  SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+  FROM account_cdc WHERE after IS NOT NULL AND source.ts_ms <= 1771200000000) GROUP BY id
+"""
+
+ACCOUNT_POOL_HISTORY_SQL = r"""
+WITH v AS (SELECT DISTINCT after.id AS id, source.lsn AS lsn, after.poolid AS pool_id, source.ts_ms AS ts_ms
+           FROM account_cdc WHERE after IS NOT NULL)
+SELECT id, lsn, pool_id, ts_ms AS valid_from_ms,
+       lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS valid_to_ms FROM v
+"""
+
+ACCOUNT_POOL_MOVES_SQL = r"""
+WITH v AS (SELECT DISTINCT after.id AS id, source.lsn AS lsn, after.poolid AS pool_id, source.ts_ms AS ts_ms
+           FROM account_cdc WHERE after IS NOT NULL),
+w AS (SELECT *, lag(pool_id) OVER (PARTITION BY id ORDER BY lsn) AS old_pool_id,
+             row_number() OVER (PARTITION BY id ORDER BY lsn) AS n FROM v)
+SELECT id, lsn, old_pool_id, pool_id AS new_pool_id, ts_ms AS commit_ms
+FROM w WHERE n > 1 AND old_pool_id IS DISTINCT FROM pool_id
+"""
+
+POOL_SIZES_SQL = r"""
+SELECT pool_id, COUNT(*) AS members FROM (
+  SELECT after.id AS id, arg_max(after.poolid, source.lsn) AS pool_id
+  FROM account_cdc WHERE after IS NOT NULL GROUP BY 1) WHERE pool_id IS NOT NULL GROUP BY pool_id
+"""

@@ -13,7 +13,7 @@ columns of the stages it never reached:
 
 The balance is what the lookup sees at the request's time: ledger rows with
 ``ts_ms + lag_ms < ts_ms``, duplicates counted. In ``cross`` mode it is the receiver's inflow
-minus the sender's outflow (the production definition); ``sender`` mode uses the sender's own
+minus the sender's outflow (the definition the balance lookup uses); ``sender`` mode uses the sender's own
 inflow minus outflow.
 """
 

@@ -35,3 +35,19 @@ def attach_rule_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The minimum balance in force for each request's pool type at the request's time."""
     req = ok_requests(spark, base_dir).select("log_pos", "pool_type", "ts_ms")
     return attach_rule(req, rules(spark, base_dir)).select("log_pos", "pool_type", "rule_seq", "min_balance")
+
+
+# --- expected rows, as DuckDB SQL over the stored tables (each table a view of its name) ---
+# Money is summed as DECIMAL(38,18) after its shortest text form, as the jobs do.
+
+LATEST_RULES_SQL = r"""
+SELECT pool_type, arg_max(min_balance, (ts_ms, rule_seq)) AS min_balance,
+       arg_max(ts_ms, (ts_ms, rule_seq)) AS ts_ms, arg_max(rule_seq, (ts_ms, rule_seq)) AS rule_seq
+FROM balance_rules GROUP BY pool_type
+"""
+
+RULE_VALIDITY_INTERVALS_SQL = r"""
+SELECT rule_seq, pool_type, min_balance, ts_ms AS valid_from_ms,
+       lead(ts_ms) OVER (PARTITION BY pool_type ORDER BY ts_ms, rule_seq) AS valid_to_ms
+FROM balance_rules
+"""

@@ -154,3 +154,12 @@ def write_settlement(decisions: DataFrame, ledger: DataFrame, out_dir: str,
     sinks.write_lines(error_lines(d), f"{out_dir}/errors", mode="overwrite")
     return {k: f"{out_dir}/{k}" for k in ("decisions", "ledger", "errors")}
 
+
+
+def settled_ledger(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
+                   balance_mode: str = "cross") -> DataFrame:
+    """The ledger as settlement leaves it: opening rows plus every accepted transfer of the
+    period, in the ledger's own columns (what later balance lookups would read)."""
+    led = tables.transfer_ledger(spark, base_dir)
+    d = settle_transfers(spark, base_dir, opening_before_ms, balance_mode=balance_mode)
+    return closing_ledger(d, led, opening_before_ms)

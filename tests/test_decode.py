@@ -1,6 +1,6 @@
 import pytest
 
-import reference_models as rm
+import models as rm
 from helpers import message, read_parquet_rows, uid, write_tables
 from ledgerflow.plans import requests
 

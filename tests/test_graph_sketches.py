@@ -3,7 +3,7 @@ import pytest
 
 from helpers import read_parquet_rows
 from ledgerflow.plans import ledger, requests
-import reference_models as rm
+import models as rm
 
 
 def test_components_match_union_find(spark, sf_small):

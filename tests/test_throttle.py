@@ -1,4 +1,4 @@
-import reference_models as rm
+import models as rm
 from helpers import message, read_parquet_rows, transfer, uid, write_tables
 from ledgerflow.plans import requests
 
