@@ -67,14 +67,16 @@ def balances_as_of(gate: DataFrame, ledger: DataFrame, lag_ms: int) -> DataFrame
 def balances_snapshot(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add decimal ``cross_balance`` and ``sender_balance`` against the whole ledger."""
     tot = account_totals(ledger)
+    # both sides read the same totals subtree (same columns), so its exchange is reused
     f = tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("from_in"),
                    F.col("outflow").alias("from_out"))
-    t = tot.select(F.col("account_id").alias("to_id"), F.col("inflow").alias("to_in"))
+    t = tot.select(F.col("account_id").alias("to_id"), F.col("inflow").alias("to_in"),
+                   F.col("outflow").alias("__to_out"))
     j = rows.join(f, "from_id", "left").join(t, "to_id", "left")
     zero = F.lit(0).cast(MONEY)
     fi, fo, ti = (F.coalesce(F.col(c), zero) for c in ("from_in", "from_out", "to_in"))
     return j.withColumn("cross_balance", ti - fo).withColumn("sender_balance", fi - fo) \
-        .drop("from_in", "from_out", "to_in")
+        .drop("from_in", "from_out", "to_in", "__to_out")
 
 
 def pre_gate(decoded: DataFrame, rules: DataFrame, window_ms: int):

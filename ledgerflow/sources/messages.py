@@ -54,7 +54,7 @@ def _materialize(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
 
 
 def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Messages with ``parsed`` (variant), ``defect`` and ``defect_field`` columns."""
+    """Messages with candidate values ``v_*``, ``defect`` and ``defect_field`` columns."""
     text = F.col("msg_value").cast("string")
     step1 = _materialize(
         messages, keep,
@@ -62,10 +62,20 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
         keys=F.json_object_keys(text),
         flat=F.coalesce(text.rlike(FLAT_OBJECT_PATTERN), F.lit(False)),
     )
+    p = F.col("parsed")
     step2 = _materialize(
-        step1, keep + ["parsed", "keys", "flat"],
-        whole=F.schema_of_variant(F.col("parsed")),
-        id_text=F.variant_get(F.col("parsed"), "$.id", "string"),
+        step1, keep + ["keys", "flat"],
+        parsed_ok=p.isNotNull(),
+        whole=F.schema_of_variant(p),
+        # candidate values, kept only when the message turns out usable; the variant itself
+        # (which may carry kilobytes of unknown members) is not carried further
+        v_id=F.try_variant_get(p, "$.id", "string"),
+        v_from=F.try_variant_get(p, "$.fromId", "string"),
+        v_to=F.try_variant_get(p, "$.toId", "string"),
+        v_pool=F.try_variant_get(p, "$.poolId", "string"),
+        v_type=F.try_variant_get(p, "$.poolType", "string"),
+        v_amount=F.try_variant_get(p, "$.amount", "double"),
+        v_ts=F.try_variant_get(p, "$.timestamp", "bigint"),
     )
     # base JSON type of each transfer member, read from the object's schema string
     # ("OBJECT<amount: DECIMAL(4,2), fromId: STRING, ...>"); empty when the member is absent
@@ -75,7 +85,7 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
     t = {w: F.col(f"t_{w}") for w in schemas.TRANSFER_WIRE_FIELDS}
     whole = F.col("whole")
     nested = (F.instr(F.substring(whole, 8, 1 << 30), "OBJECT<") + F.instr(whole, "ARRAY<")) > 0
-    bad_json = (F.col("parsed").isNull() | F.col("keys").isNull() | ~F.coalesce(whole.startswith("OBJECT<"), F.lit(False))
+    bad_json = (~F.col("parsed_ok") | F.col("keys").isNull() | ~F.coalesce(whole.startswith("OBJECT<"), F.lit(False))
                 | (~F.col("flat") & ~nested))
     known = F.array(*[F.lit(k) for k in schemas.TRANSFER_WIRE_FIELDS])
     unknown = F.array_except(F.col("keys"), known)
@@ -89,7 +99,7 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
     type_checks = [(w, bad_text(w)) for w in _TEXT_FIELDS] + [("amount", bad_amount), ("timestamp", bad_ts)]
     bad_type_field = F.coalesce(*[F.when(cond, F.lit(w)) for w, cond in type_checks])
     null_sender = t["fromId"].isNull() | (t["fromId"] == "VOID")
-    bad_id = ~F.coalesce(F.col("id_text").rlike(UUID_PATTERN), F.lit(False))
+    bad_id = ~F.coalesce(F.col("v_id").rlike(UUID_PATTERN), F.lit(False))
     def v(defect: str, field: Column) -> Column:
         return F.struct(F.lit(defect).alias("d"), field.cast("string").alias("f"))
 
@@ -100,8 +110,9 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
         .when(null_sender, v(NULL_SENDER, F.lit("fromId")))
         .when(bad_id, v(BAD_ID, F.lit("id")))
     )
-    step3 = _materialize(step2, keep + ["parsed"], verdict=verdict)
-    return step3.select(*keep, "parsed", F.col("verdict.d").alias("defect"),
+    values = ["v_id", "v_from", "v_to", "v_pool", "v_type", "v_amount", "v_ts"]
+    step3 = _materialize(step2, keep + values, verdict=verdict)
+    return step3.select(*keep, *values, F.col("verdict.d").alias("defect"),
                         F.col("verdict.f").alias("defect_field"))
 
 
@@ -116,21 +127,20 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     keep = keep or []
     c = classified(messages, ["log_pos"] + keep)
     ok = F.col("defect").isNull()
-    p = F.col("parsed")
 
-    def value(expr: Column) -> Column:
-        return F.when(ok, expr)
+    def value(name: str) -> Column:
+        return F.when(ok, F.col(name))
 
     return c.select(
         "log_pos",
         F.col("log_pos").alias("seq"),
-        value(F.variant_get(p, "$.id", "string")).alias("id"),
-        value(F.variant_get(p, "$.fromId", "string")).alias("from_id"),
-        value(F.variant_get(p, "$.toId", "string")).alias("to_id"),
-        value(F.variant_get(p, "$.poolId", "string")).alias("pool_id"),
-        value(F.variant_get(p, "$.poolType", "string")).alias("pool_type"),
-        value(F.coalesce(F.variant_get(p, "$.amount", "double"), F.lit(0.0))).alias("amount"),
-        value(F.coalesce(F.variant_get(p, "$.timestamp", "bigint"), F.lit(0).cast("bigint"))).alias("ts_ms"),
+        value("v_id").alias("id"),
+        value("v_from").alias("from_id"),
+        value("v_to").alias("to_id"),
+        value("v_pool").alias("pool_id"),
+        value("v_type").alias("pool_type"),
+        F.when(ok, F.coalesce(F.col("v_amount"), F.lit(0.0))).alias("amount"),
+        F.when(ok, F.coalesce(F.col("v_ts"), F.lit(0).cast("bigint"))).alias("ts_ms"),
         F.when(ok, F.lit(schemas.OK)).otherwise(F.lit(schemas.MALFORMED)).alias("status"),
         *keep,
         "defect",
