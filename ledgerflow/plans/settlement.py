@@ -2,15 +2,25 @@
 
 Requests are taken one at a time in ``(ts_ms, seq)`` order across all senders. Each sees the
 opening ledger plus every transfer accepted before it, so a verdict can depend on other
-senders' earlier verdicts and no per-sender state or running sum is enough.
-
-The fold is split where it can be: a request reads and writes only the totals of its own
-accounts (in ``cross`` mode, the sender's outflow and the receiver's inflow), so requests that
-share no such total are independent. Connected components of the graph "request links the
-totals it touches" (computed with distributed label propagation) become independent groups,
-each folded in order inside one task; components never share an account, so all groups of a
-partition are folded in one pass with one map of running totals. The opening ledger enters as
-fixed per-account totals joined to the requests. Money is added as exact integers of 1e-18.
+senders' earlier verdicts and no per-sender state or single running sum is enough.
+
+Two exact strategies:
+
+* ``iterate`` (default). Guess every verdict, recompute every balance from the guess with
+  distributed exclusive running sums per account (bucketed by time, so hot accounts spread),
+  and repeat until no verdict changes. The system is causal, so it has exactly one fixed point,
+  the sequential result: if two fixed points differed, the earliest request where they differ
+  would see identical earlier verdicts and hence the same balance. After round ``k`` every
+  request with fewer than ``k`` links of earlier verdict changes behind it is final, so the
+  rounds needed follow the longest chain of verdict changes (a handful on real traffic), not the
+  number of requests. Nothing is ever held by one task.
+* ``fold``. Split requests into independent groups by connected components of the totals they
+  touch and fold each group in order in one task. Exact and cheap when accounts form many small
+  groups; a group spanning every account (as a hub account makes it) is one task. It is also the
+  fallback when ``iterate`` reaches ``max_rounds``.
+
+The opening ledger enters as fixed per-account totals joined to the requests. Money is exact
+(decimal sums; the ordered fold adds integers of 1e-18).
 """
 
 from __future__ import annotations
@@ -20,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.functions.money import money
+from ledgerflow.functions.money import MONEY, money, to_double
 from ledgerflow.operators.asof import account_totals
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.ordered import with_neighbours
@@ -36,11 +46,61 @@ def _fold_schema(gate: DataFrame) -> T.StructType:
         T.StructField("balance", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
 
 
+def _iterate(g: DataFrame, balance_mode: str, max_rounds: int, bucket_ms: int = 3_600_000):
+    """Fixed-point iteration of the verdicts (see the module notes). ``g`` has ``log_pos``,
+    ``seq``, ``from_id``, ``to_id``, ``ts_ms``, decimal ``__amt``, ``__min`` and opening totals
+    ``o_from_in``, ``o_from_out``, ``o_to_in``. Returns ``(log_pos, balance, accepted)`` or None
+    when it has not converged within ``max_rounds``."""
+    from ledgerflow.operators.ordered import with_running_sums
+    z = F.lit(0).cast(MONEY)
+    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long")
+    cols = ["log_pos", "seq", "from_id", "to_id", "ts_ms", "__amt", "__min", "o_from_in", "o_from_out", "o_to_in"]
+    base = g.select(*[F.coalesce(F.col(c), z).alias(c) if c.startswith("o_") else F.col(c) for c in cols])
+
+    def balance(df):
+        if balance_mode == "cross":
+            inflow = F.when(F.col("to_id").isNull(), z).otherwise(F.col("o_to_in") + F.col("in_b"))
+        else:
+            inflow = F.col("o_from_in") + F.col("in_b")
+        return inflow - (F.col("o_from_out") + F.col("out_b"))
+
+    # first guess: verdicts against the opening ledger alone
+    first = base.withColumn("in_b", z).withColumn("out_b", z)
+    cur = stage_table(first.withColumn("v", balance(first) > F.col("__min")).drop("in_b", "out_b"), "settle-round")
+    for _ in range(max_rounds):
+        acc = F.when(F.col("v"), F.col("__amt")).otherwise(z)
+        x = with_running_sums(cur, "from_id", ["ts_ms", "seq"], {"out_b": acc}, bucket, inclusive=False)
+        if balance_mode == "cross":
+            x = with_running_sums(x, "to_id", ["ts_ms", "seq"], {"in_b": acc}, bucket, inclusive=False)
+        else:
+            # received by the sender before this request: its receipts as a receiver, found by
+            # scanning receipts and sender probes together per account
+            events = cur.filter(F.col("to_id").isNotNull()).select(
+                F.col("to_id").alias("acct"), "ts_ms", "seq", F.lit(1).alias("kind"),
+                F.lit(None).cast("long").alias("probe"), acc.alias("val"))
+            probes = cur.select(F.col("from_id").alias("acct"), "ts_ms", "seq", F.lit(0).alias("kind"),
+                                F.col("log_pos").alias("probe"), z.alias("val"))
+            got = with_running_sums(events.unionByName(probes), "acct", ["ts_ms", "seq", "kind"], {"in_b": F.col("val")},
+                                    bucket, inclusive=True).filter(F.col("kind") == 0)
+            x = x.join(got.select(F.col("probe").alias("log_pos"), "in_b"), "log_pos", "left") \
+                .withColumn("in_b", F.coalesce("in_b", z))
+        x = x.withColumn("__bal", balance(x))
+        nxt = stage_table(x.withColumn("v2", F.col("__bal") > F.col("__min")).drop("in_b", "out_b"), "settle-round")
+        changed = nxt.filter(F.col("v") != F.col("v2")).limit(1).count()
+        cur = nxt.drop("v").withColumnRenamed("v2", "v")
+        if changed == 0:
+            return cur.select("log_pos", to_double("__bal").alias("balance"), F.col("v").alias("accepted"))
+    return None
+
+
 def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross", strategy: str = "iterate",
+           max_rounds: int = 100) -> DataFrame:
     """The settled decision table (same columns and statuses as processing)."""
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
+    if strategy not in ("iterate", "fold"):
+        raise ValueError("strategy must be 'iterate' or 'fold'")
     ship_library(decoded.sparkSession)
     decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
@@ -58,6 +118,29 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     else:
         a = F.col("from_id")
         b = F.col("to_id")
+    folded = None
+    if strategy == "iterate":
+        it = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
+                               "o_from_in", "o_from_out", "o_to_in"), balance_mode, max_rounds)
+        if it is not None:
+            folded = stage_table(gate.join(it, "log_pos"), "settled")
+    if folded is None:
+        folded = _fold(g, gate, a, b, balance_mode)
+    rejected = folded.filter(~F.col("accepted"))
+    accepted = folded.filter(F.col("accepted"))
+    acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
+    out_acc = acc.select("log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
+                         "balance", "min_balance", "prev_id", F.lit(schemas.ACCEPTED).alias("status"),
+                         F.lit(None).cast("string").alias("reason"))
+    out_rej = rejected.select("log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
+                              "balance", "min_balance", F.lit(None).cast("string").alias("prev_id"),
+                              F.lit(schemas.REJECTED).alias("status"),
+                              F.lit(schemas.INSUFFICIENT_BALANCE).alias("reason"))
+    return done.unionByName(out_rej).unionByName(out_acc).select(*COLUMNS)
+
+
+def _fold(g: DataFrame, gate: DataFrame, a, b, balance_mode: str) -> DataFrame:
+    """Ordered fold inside connected components of the totals the requests touch."""
     g = g.withColumn("__a", a).withColumn("__b", b)
     labels = connected_components(g.select(F.col("__a").alias("src"), F.col("__b").alias("dst")))
     g = (g.join(labels.select(F.col("node").alias("__a"), F.col("component").alias("__comp")), "__a", "left")
@@ -113,26 +196,16 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
 
     folded = (g.repartition("__comp").sortWithinPartitions("__comp", "ts_ms", "seq")
               .mapInPandas(fold, out_schema))
-    folded = stage_table(folded, "settled")
-    rejected = folded.filter(~F.col("accepted"))
-    accepted = folded.filter(F.col("accepted"))
-    acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
-    out_acc = acc.select("log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
-                         "balance", "min_balance", "prev_id", F.lit(schemas.ACCEPTED).alias("status"),
-                         F.lit(None).cast("string").alias("reason"))
-    out_rej = rejected.select("log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
-                              "balance", "min_balance", F.lit(None).cast("string").alias("prev_id"),
-                              F.lit(schemas.REJECTED).alias("status"),
-                              F.lit(schemas.INSUFFICIENT_BALANCE).alias("reason"))
-    return done.unionByName(out_rej).unionByName(out_acc).select(*COLUMNS)
+    return stage_table(folded, "settled")
 
 
 def settle_transfers(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-                     window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+                     window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross",
+                     strategy: str = "iterate") -> DataFrame:
     """Settle the period's requests in order against the opening ledger."""
     decoded = messages.decode_transfers(tables.request_messages(spark, base_dir))
     return settle(decoded, tables.balance_rules(spark, base_dir), tables.transfer_ledger(spark, base_dir),
-                  opening_before_ms, window_ms, balance_mode)
+                  opening_before_ms, window_ms, balance_mode, strategy)
 
 
 def closing_ledger(decisions: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS) -> DataFrame:
