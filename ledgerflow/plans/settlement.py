@@ -4,7 +4,8 @@ Requests are taken one at a time in ``(ts_ms, seq)`` order across all senders. E
 opening ledger plus every transfer accepted before it, so a verdict can depend on other
 senders' earlier verdicts and no per-sender state or single running sum is enough.
 
-Two exact strategies:
+Exact strategies (``auto`` picks the single ordered pass for a counted, bounded input and the
+iteration beyond it):
 
 * ``iterate`` (default). Guess every verdict, recompute every balance from the guess with
   distributed exclusive running sums per account (bucketed by time, so hot accounts spread),
@@ -40,6 +41,9 @@ from ledgerflow.sources import messages, tables
 
 _SCALE = 10 ** 18
 
+# Largest number of gated requests folded in one ordered pass by the automatic strategy.
+SINGLE_TASK_LIMIT = 1_000_000
+
 
 def _fold_schema(gate: DataFrame) -> T.StructType:
     return T.StructType(list(gate.schema.fields) + [
@@ -94,13 +98,18 @@ def _iterate(g: DataFrame, balance_mode: str, max_rounds: int, bucket_ms: int =
 
 
 def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross", strategy: str = "iterate",
-           max_rounds: int = 100) -> DataFrame:
-    """The settled decision table (same columns and statuses as processing)."""
+           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross", strategy: str = "auto",
+           max_rounds: int = 100, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """The settled decision table (same columns and statuses as processing).
+
+    ``strategy``: ``iterate`` (distributed fixed point), ``fold`` (ordered fold per connected
+    component) or ``auto``: when at most ``single_task_limit`` requests reach the gate (counted
+    first) they are folded in one ordered pass, which is cheapest for a bounded input; beyond
+    that the distributed iteration runs."""
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
-    if strategy not in ("iterate", "fold"):
-        raise ValueError("strategy must be 'iterate' or 'fold'")
+    if strategy not in ("auto", "iterate", "fold"):
+        raise ValueError("strategy must be 'auto', 'iterate' or 'fold'")
     ship_library(decoded.sparkSession)
     decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
@@ -119,13 +128,17 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
         a = F.col("from_id")
         b = F.col("to_id")
     folded = None
+    single = False
+    if strategy == "auto":
+        single = gate.count() <= single_task_limit
+        strategy = "fold" if single else "iterate"
     if strategy == "iterate":
         it = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
                                "o_from_in", "o_from_out", "o_to_in"), balance_mode, max_rounds)
         if it is not None:
             folded = stage_table(gate.join(it, "log_pos"), "settled")
     if folded is None:
-        folded = _fold(g, gate, a, b, balance_mode)
+        folded = _fold(g, gate, a, b, balance_mode, by_component=not single)
     rejected = folded.filter(~F.col("accepted"))
     accepted = folded.filter(F.col("accepted"))
     acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
@@ -139,12 +152,16 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     return done.unionByName(out_rej).unionByName(out_acc).select(*COLUMNS)
 
 
-def _fold(g: DataFrame, gate: DataFrame, a, b, balance_mode: str) -> DataFrame:
-    """Ordered fold inside connected components of the totals the requests touch."""
-    g = g.withColumn("__a", a).withColumn("__b", b)
-    labels = connected_components(g.select(F.col("__a").alias("src"), F.col("__b").alias("dst")))
-    g = (g.join(labels.select(F.col("node").alias("__a"), F.col("component").alias("__comp")), "__a", "left")
-         .withColumn("__comp", F.coalesce("__comp", "__a")))
+def _fold(g: DataFrame, gate: DataFrame, a, b, balance_mode: str, by_component: bool = True) -> DataFrame:
+    """Ordered fold inside connected components of the totals the requests touch (or, for an
+    input already known to be small, in one ordered pass)."""
+    if by_component:
+        g = g.withColumn("__a", a).withColumn("__b", b)
+        labels = connected_components(g.select(F.col("__a").alias("src"), F.col("__b").alias("dst")))
+        g = (g.join(labels.select(F.col("node").alias("__a"), F.col("component").alias("__comp")), "__a", "left")
+             .withColumn("__comp", F.coalesce("__comp", "__a")))
+    else:
+        g = g.withColumn("__comp", F.lit(""))
     g = g.select(*[c for c in gate.columns], "__comp",
                  money("amount").alias("__amt"), money("min_balance").alias("__min"),
                  "o_from_in", "o_from_out", "o_to_in")
@@ -201,7 +218,7 @@ def _fold(g: DataFrame, gate: DataFrame, a, b, balance_mode: str) -> DataFrame:
 
 def settle_transfers(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
                      window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross",
-                     strategy: str = "iterate") -> DataFrame:
+                     strategy: str = "auto") -> DataFrame:
     """Settle the period's requests in order against the opening ledger."""
     decoded = messages.decode_transfers(tables.request_messages(spark, base_dir))
     return settle(decoded, tables.balance_rules(spark, base_dir), tables.transfer_ledger(spark, base_dir),

@@ -28,7 +28,7 @@ def test_process_matches_model(spark, sf_small, mode):
     _check(got, exp)
 
 
-@pytest.mark.parametrize("strategy", ["iterate", "fold"])
+@pytest.mark.parametrize("strategy", ["auto", "iterate", "fold"])
 @pytest.mark.parametrize("mode", ["cross", "sender"])
 def test_settle_matches_model(spark, sf_small, mode, strategy):
     msgs = read_parquet_rows(f"{sf_small}/request_messages.parquet")
@@ -46,7 +46,8 @@ def test_settle_iterate_matches_model_odd(spark, odd_dir, mode):
     rules = read_parquet_rows(f"{odd_dir}/balance_rules.parquet")
     led = read_parquet_rows(f"{odd_dir}/transfer_ledger.parquet")
     exp = rm.settle(msgs, rules, led, mode=mode)
-    got = {r.log_pos: r for r in settlement.settle_transfers(spark, odd_dir, balance_mode=mode).collect()}
+    got = {r.log_pos: r for r in
+           settlement.settle_transfers(spark, odd_dir, balance_mode=mode, strategy="iterate").collect()}
     _check(got, exp)
 
 
