@@ -121,3 +121,16 @@ def approx_heavy_senders(spark: SparkSession, base_dir: str, threshold: float =
     from ledgerflow.operators.sketches import heavy_hitters
     ok = ok_requests(spark, base_dir).select("from_id")
     return heavy_hitters(ok, "from_id", threshold, sketch_error)
+
+
+def write_decoded(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Decode the stored topic once and write the typed requests and, separately, the
+    quarantine of MALFORMED messages with their defect (overwriting both on a rerun)."""
+    d = messages.decode_messages(tables.request_messages(spark, base_dir))
+    d.write.mode("overwrite").parquet(f"{out_dir}/all")
+    a = spark.read.parquet(f"{out_dir}/all")
+    a.filter(F.col("status") == schemas.OK).select(*messages.DECODED_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{out_dir}/requests")
+    a.filter(F.col("status") == schemas.MALFORMED).select("log_pos", "defect", "defect_field") \
+        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return {k: f"{out_dir}/{k}" for k in ("requests", "quarantine")}

@@ -77,3 +77,36 @@ def test_encoded_requests_decode_cleanly(spark, sf_small, tmp_path):
     a = sorted((r.request_no, r.id, r.from_id, r.to_id, r.pool_id, r.pool_type, r.amount, r.ts_ms) for r in adm.collect())
     b = sorted((r.log_pos, r.id, r.from_id, r.to_id, r.pool_id, r.pool_type, r.amount, r.ts_ms) for r in dec.collect())
     assert a == b
+
+
+def test_write_admission(spark, sf_small, tmp_path):
+    d = admission.admit_requests(spark, sf_small)
+    paths = admission.write_admission(d, str(tmp_path / "adm"))
+    assert spark.read.json(paths["requests"]).count() == d.filter("status = 'ADMITTED'").count()
+    refused = spark.read.parquet(paths["refused"])
+    assert refused.count() == d.filter("status = 'REFUSED'").count()
+    assert refused.filter("size(violations) = 0").count() == 0
+
+
+def test_write_decoded(spark, sf_small, tmp_path):
+    from ledgerflow.plans import requests
+    paths = requests.write_decoded(spark, sf_small, str(tmp_path / "dec"))
+    d = requests.decode_transfers(spark, sf_small)
+    assert spark.read.parquet(paths["requests"]).count() == d.filter("status = 'OK'").count()
+    assert spark.read.parquet(paths["quarantine"]).count() == d.filter("status = 'MALFORMED'").count()
+
+
+def test_account_stream_quarantines_and_publishes(spark, odd_dir):
+    from ledgerflow.session import new_work_dir
+    from ledgerflow.sources import tables
+    from ledgerflow.streaming import jobs
+    from ledgerflow import schemas
+    from ledgerflow.streaming.feeds import chunk_bounds, read_feed, run_available, stage_feed
+    src = tables.account_cdc(spark, odd_dir)
+    work = new_work_dir(spark, "accounts-test")
+    stage_feed(src, "cdc_offset", f"{work}/feed", chunk_bounds(src, "cdc_offset", 3))
+    run_available(jobs.start_ingest_accounts(read_feed(spark, f"{work}/feed", schemas.ACCOUNT_CDC), work))
+    q = spark.read.parquet(f"{work}/quarantine")
+    m = spark.read.parquet(f"{work}/account_messages")
+    assert q.count() == src.filter("after is null").count()
+    assert m.count() == src.filter("after is not null").count()
