@@ -21,8 +21,8 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def _connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
+                          max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` holds undirected edges. Each round, a node takes the smallest label among itself
@@ -53,9 +53,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.select("node", F.col("c").alias("component"))
 
 
-def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
-             checkpoint_every: int = 10) -> DataFrame:
+def _pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
+              damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+              checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
     Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join
@@ -108,3 +108,25 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     out = stage_table(ranks.select("node", "rank"), "pagerank")
     ranks.unpersist()
     return out
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+    """Connected components (see ``_connected_components``), with shuffles sized by the edges."""
+    from ledgerflow.session import sized_shuffles
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    work_root(edges.sparkSession)
+    edges = edges.checkpoint(eager=True)
+    with sized_shuffles(edges.sparkSession, edges.count()):
+        out = _connected_components(edges, "src", "dst", max_rounds)
+        return out.checkpoint(eager=True)
+
+
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
+             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+    """PageRank (see ``_pagerank``), with shuffles sized by the edges."""
+    from ledgerflow.session import sized_shuffles
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("weight"))
+    work_root(edges.sparkSession)
+    edges = edges.checkpoint(eager=True)
+    with sized_shuffles(edges.sparkSession, edges.count()):
+        return _pagerank(edges, "src", "dst", "weight", damping, tol, max_rounds)

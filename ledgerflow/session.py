@@ -115,3 +115,31 @@ def stage_table(df, name: str):
     path = f"{new_work_dir(spark, name)}/t"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class sized_shuffles:
+    """Within the block, use about one shuffle partition per ``rows_per_partition`` input rows
+    (never more than the session's own setting, which is restored afterwards).
+
+    Iterative jobs (graph rounds) and stateful streams run many small shuffles whose cost is per
+    partition; sizing them by the data keeps a small input from paying for a cluster-wide
+    partition count while a large one still gets the full setting. A stream's state keeps the
+    partition count of its first checkpoint; streams keep at least the cluster's parallelism
+    (``at_least``) so per-key state work runs on every core.
+    """
+
+    def __init__(self, spark: SparkSession, rows: int, rows_per_partition: int = 200_000, at_least: int = 1):
+        self.spark = spark
+        self.rows = rows
+        self.per = rows_per_partition
+        self.at_least = at_least
+
+    def __enter__(self) -> int:
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        n = max(self.at_least, 1, -(-int(self.rows) // self.per))
+        n = min(int(self.saved), n)
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        return n
+
+    def __exit__(self, *exc) -> None:
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
