@@ -32,6 +32,8 @@ LONGEST = 256
 ALPHA = 0.05
 # by how many nats a credential format must beat ordinary text
 MARGIN = 12.0
+# a format that more than this share of ordinary runs fit as well tells nothing, and is not used
+COMMON = 0.2
 
 _CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+", "/", "_", ".", "=", "-"]
 SYMBOL = {c: i for i, group in enumerate(_CLASSES) for c in group}
@@ -139,11 +141,22 @@ class FormatAutomaton:
         return total + math.log((self.ends[state] + 0.1) / (self._total(state) + 1))
 
 
+    def fits(self, text: str) -> bool:
+        """Whether ``text`` is as likely, for its length, as all but the oddest examples."""
+        return self.score(text) / (len(text) + 1) >= self.typical
+
+
+def infer_formats(credentials: list[list[str]], runs: list[str]) -> tuple[list[FormatAutomaton], FormatAutomaton]:
+    """A format for each list of credentials, and one of ordinary runs: those that fit none of the others."""
+    formats = [FormatAutomaton(strings) for strings in credentials if strings]
+    formats = [f for f in formats if sum(map(f.fits, runs)) <= COMMON * len(runs)]
+    return formats, FormatAutomaton([run for run in runs if not any(f.fits(run) for f in formats)])
+
+
 def is_credential(text: str, formats: list[FormatAutomaton], ordinary: FormatAutomaton) -> bool:
-    """Whether some format explains ``text`` as well as its own examples, and far better than ordinary runs do."""
+    """Whether ``text`` fits some format, and is far likelier in it than among ordinary runs."""
     plain = ordinary.score(text)
-    return any(score > plain + MARGIN and score / (len(text) + 1) >= form.typical
-               for form in formats for score in [form.score(text)])
+    return any(form.fits(text) and form.score(text) > plain + MARGIN for form in formats)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,9 +199,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = stage_table(scan(docs, id_col, text_col), "secret-runs")
     known = found.select(F.explode("known").alias("k")).select("k.kind", "k.text")
     examples = [_examples(known.filter(F.col("kind") == kind).select("text"), training_strings) for kind in range(3)]
-    formats = [FormatAutomaton(strings) for strings in examples if strings]
-    ordinary = FormatAutomaton(_examples(found.select(F.explode("runs.text").alias("text")), training_strings))
-    shared = docs.sparkSession.sparkContext.broadcast((formats, ordinary))
+    runs = _examples(found.select(F.explode("runs.text").alias("text")), training_strings)
+    shared = docs.sparkSession.sparkContext.broadcast(infer_formats(examples, runs))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans = []
