@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _NOT_BLANK_CHAR = r"[^\x00-\x20]"
 
 # Canonical textual UUID: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -22,10 +22,6 @@ def is_blank(col: Column | str) -> Column:
     return F.coalesce(~_c(col).rlike(_NOT_BLANK_CHAR), F.lit(True))
 
 
-def is_uuid(col: Column | str) -> Column:
-    return F.coalesce(_c(col).rlike(UUID_PATTERN), F.lit(False))
-
-
 def java_double(col: Column | str) -> Column:
     """A double rendered as Java renders it (``12.0``, ``1.0E7``, ``1.0E-4``, ``NaN``)."""
     return _c(col).cast("string")

@@ -5,9 +5,8 @@
   unioned and scanned with a running sum per account, so no inequality join is needed and hot
   accounts stay spread over time buckets.
 * ``account_totals`` -- the same totals over the whole ledger (a plain aggregate).
-* ``rule_intervals`` / ``attach_rule`` -- the rule in force for a pool type at a time. The rule
-  log is tiny, so it is broadcast after a size check; beyond the limit the lookup falls back to
-  a bucketed scan that never broadcasts.
+* ``rule_intervals`` / ``attach_rule`` -- the rule in force for a pool type at a time. Rules
+  become intervals, and one join finds the interval that holds the time.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import MONEY, money
 from ledgerflow.operators.ordered import DEFAULT_BUCKET_MS, with_running_sums
 
-# Largest rule log that is broadcast to every task.
-RULE_BROADCAST_LIMIT = 100_000
-
 
 def ledger_movements(ledger: DataFrame) -> DataFrame:
     """One row per account side of each ledger row: (account_id, ts_ms, inflow, outflow)."""
@@ -81,53 +77,15 @@ def rule_intervals(rules: DataFrame) -> DataFrame:
     )
 
 
-def attach_rule(requests: DataFrame, rules: DataFrame, ts_col: str = "ts_ms",
-                broadcast_limit: int = RULE_BROADCAST_LIMIT,
-                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def attach_rule(requests: DataFrame, rules: DataFrame, ts_col: str = "ts_ms") -> DataFrame:
     """Add ``rule_seq`` and ``min_balance`` of the rule in force for the row's pool type at
     ``ts_col``: identical pool type, rule time at or before it, greatest ``(ts_ms, rule_seq)``.
-    Both are null when there is none."""
-    n_rules = rules.count()
-    if n_rules <= broadcast_limit:
-        iv = rule_intervals(rules).filter(
-            F.col("valid_to_ms").isNull() | (F.col("valid_to_ms") > F.col("valid_from_ms")))
-        iv = F.broadcast(iv.select(F.col("pool_type").alias("__rt"), "rule_seq", "min_balance",
-                                   "valid_from_ms", "valid_to_ms"))
-        t = F.col(ts_col)
-        cond = ((F.col("pool_type") == F.col("__rt")) & (F.col("valid_from_ms") <= t)
-                & (F.col("valid_to_ms").isNull() | (t < F.col("valid_to_ms"))))
-        return requests.join(iv, cond, "left").drop("__rt", "valid_from_ms", "valid_to_ms")
-    return _attach_rule_by_scan(requests, rules, ts_col, bucket_ms)
-
-
-def _attach_rule_by_scan(requests: DataFrame, rules: DataFrame, ts_col: str, bucket_ms: int) -> DataFrame:
-    """Large rule logs: union rules and requests per pool type and carry the last rule forward
-    inside (pool type, time bucket) partitions, with carry-in from earlier buckets."""
-    req = requests.withColumn("__rid", F.monotonically_increasing_id())
-    rule_t = F.struct(F.col("ts_ms"), F.col("rule_seq"), F.col("min_balance"))
-    rr = rules.select(F.col("pool_type").alias("pt"), F.col("ts_ms").alias("t"), F.lit(0).alias("kind"),
-                      rule_t.alias("rule"), F.lit(None).cast("long").alias("__rid"))
-    qq = req.select(F.col("pool_type").alias("pt"), F.col(ts_col).alias("t"), F.lit(1).alias("kind"),
-                    F.lit(None).cast(rr.schema["rule"].dataType).alias("rule"), "__rid")
-    u = (rr.unionByName(qq).filter(F.col("pt").isNotNull())
-         .withColumn("__b", F.floor(F.col("t") / F.lit(bucket_ms)).cast("long")))
-    w = (Window.partitionBy("pt", "__b").orderBy("t", "kind", F.col("rule.rule_seq"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.withColumn("__last", F.last("rule", ignorenulls=True).over(w))
-    # carry-in for a bucket: the last rule of any earlier bucket, from one summary row per
-    # (pool type, bucket) holding rules and one marker per bucket holding requests
-    rule_tail = u.filter(F.col("kind") == 0).groupBy("pt", "__b").agg(
-        F.max_by("rule", F.struct(F.col("rule.ts_ms"), F.col("rule.rule_seq"))).alias("__tail"))
-    req_b = u.filter(F.col("kind") == 1).select("pt", "__b").distinct()
-    marks = rule_tail.unionByName(
-        req_b.withColumn("__tail", F.lit(None).cast(rule_tail.schema["__tail"].dataType)))
-    wm = (Window.partitionBy("pt").orderBy("__b", F.col("__tail").isNotNull())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    marks = (marks.withColumn("__carry", F.last("__tail", ignorenulls=True).over(wm))
-             .filter(F.col("__tail").isNull()).select("pt", "__b", "__carry"))
-    got = (u.filter(F.col("kind") == 1).join(marks, ["pt", "__b"], "left")
-           .select("__rid", F.coalesce("__last", "__carry").alias("__rule")))
-    return (req.join(got, "__rid", "left")
-            .withColumn("rule_seq", F.col("__rule.rule_seq"))
-            .withColumn("min_balance", F.col("__rule.min_balance"))
-            .drop("__rid", "__rule"))
+    Both are null when there is none. The join has no hint: Spark broadcasts the rule log if it
+    measures it as small."""
+    iv = rule_intervals(rules).filter(
+        F.col("valid_to_ms").isNull() | (F.col("valid_to_ms") > F.col("valid_from_ms")))
+    iv = iv.select(F.col("pool_type").alias("__rt"), "rule_seq", "min_balance", "valid_from_ms", "valid_to_ms")
+    t = F.col(ts_col)
+    cond = ((F.col("pool_type") == F.col("__rt")) & (F.col("valid_from_ms") <= t)
+            & (F.col("valid_to_ms").isNull() | (t < F.col("valid_to_ms"))))
+    return requests.join(iv, cond, "left").drop("__rt", "valid_from_ms", "valid_to_ms")

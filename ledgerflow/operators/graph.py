@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import work_root
 
-CHECKPOINT_EVERY = 3
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        work_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
 def _connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                           max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -50,27 +40,32 @@ def _connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = new.drop("old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("node", F.col("c").alias("component"))
 
 
 def _pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
               damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
-              checkpoint_every: int = 10) -> DataFrame:
+              checkpoint_every: int = 10, nodes: DataFrame | None = None) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
 
     Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join
     and one aggregate; the round's ranks are kept (memory, spilling to disk) for the next
     round, and lineage is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
-    Returns ``(node, rank)``.
+    ``nodes`` (one column, ``node``) adds nodes that may have no edge. Returns ``(node, rank)``.
     """
     from ledgerflow.session import materialize
     work_root(edges.sparkSession)
     e = (edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).alias("w"))
          .groupBy("s", "d").agg(F.sum("w").alias("w")))
+    ends = e.select(F.col("s").alias("node")).unionByName(e.select(F.col("d").alias("node")))
+    nodes = (ends if nodes is None else ends.unionByName(nodes.select("node"))).distinct()
+    # an edge without weight passes nothing on; a node with only such edges is dangling
+    e = e.filter(F.col("w") > 0)
     out = e.groupBy("s").agg(F.sum("w").alias("wo"))
     e = e.join(out, "s").select("s", "d", (F.col("w") / F.col("wo")).alias("p"))
     e = e.checkpoint(eager=True)
-    nodes = e.select(F.col("s").alias("node")).unionByName(e.select(F.col("d").alias("node"))).distinct()
     has_out = e.select(F.col("s").alias("node")).distinct().withColumn("has_out", F.lit(True))
     nodes = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
@@ -104,6 +99,8 @@ def _pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
         ranks = new
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     from ledgerflow.session import stage_table
     out = stage_table(ranks.select("node", "rank"), "pagerank")
     ranks.unpersist()
@@ -122,11 +119,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+             nodes: DataFrame | None = None) -> DataFrame:
     """PageRank (see ``_pagerank``), with shuffles sized by the edges."""
     from ledgerflow.session import sized_shuffles
     edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("weight"))
     work_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     with sized_shuffles(edges.sparkSession, edges.count()):
-        return _pagerank(edges, "src", "dst", "weight", damping, tol, max_rounds)
+        return _pagerank(edges, "src", "dst", "weight", damping, tol, max_rounds, nodes=nodes)

@@ -19,7 +19,7 @@ def heavy_hitters(df: DataFrame, col: str, threshold: float, error: float = 0.00
     threshold is found and none below ``threshold - error`` is. The share is centred in its
     error band.
     """
-    from ledgerflow.session import ship_library
+    from ledgerflow.session import ship_library, stage_table
     ship_library(df.sparkSession)
     k = int(np.ceil(1.0 / error))
     schema = T.StructType([T.StructField("value", df.schema[col].dataType),
@@ -39,7 +39,7 @@ def heavy_hitters(df: DataFrame, col: str, threshold: float, error: float = 0.00
         out = pd.DataFrame({"value": counts.index, "count": counts.to_numpy(dtype="int64"), "n": 0})
         yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "n": [n]})], ignore_index=True)
 
-    s = df.select(col).mapInPandas(summarise, schema)
+    s = stage_table(df.select(col).mapInPandas(summarise, schema), "summary")
     total = s.select(F.sum("n")).scalar()
     merged = s.filter(F.col("count") > 0).groupBy("value").agg(F.sum("count").alias("c"))
     est = F.col("c") / total + F.lit(error / 2)

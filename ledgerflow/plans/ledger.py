@@ -156,24 +156,24 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
                     F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_counterparties(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct receivers per sender (HyperLogLog++)."""
+def approx_distinct_counterparties(spark: SparkSession, base_dir: str, precision: int = 14) -> DataFrame:
+    """Estimated number of distinct receivers per sender (HyperLogLog sketch, exact for small counts)."""
     return (ledger(spark, base_dir).groupBy("from_id")
-            .agg(F.approx_count_distinct("to_id", rsd).cast("double").alias("receivers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("to_id", precision)).cast("double").alias("receivers")))
 
 
-def account_totals_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact (decimal) received and sent totals per account, the balance lookup's two sums."""
-    return account_totals(ledger(spark, base_dir))
+def _accounts(spark: SparkSession, base_dir: str, exclude: str) -> DataFrame:
+    """Every account on either side of a transfer but ``exclude``, as ``node``."""
+    ends = ledger(spark, base_dir).select(F.explode(F.array("from_id", "to_id")).alias("node"))
+    return ends.filter(F.col("node") != exclude).distinct()
 
 
 def counterparty_components(spark: SparkSession, base_dir: str, exclude: str = "mint") -> DataFrame:
     """Clusters of accounts connected by transfers (the funding account left out); each
     cluster is named by its smallest account id."""
     from ledgerflow.operators.graph import connected_components
+    nodes = _accounts(spark, base_dir, exclude)
     led = ledger(spark, base_dir).filter((F.col("from_id") != exclude) & (F.col("to_id") != exclude))
-    nodes = (led.select(F.col("from_id").alias("node")).unionByName(led.select(F.col("to_id").alias("node")))
-             .distinct())
     edges = led.filter(F.col("from_id") != F.col("to_id")).select(
         F.col("from_id").alias("src"), F.col("to_id").alias("dst"))
     labels = connected_components(edges)
@@ -190,7 +190,7 @@ def account_flow_rank(spark: SparkSession, base_dir: str, exclude: str = "mint",
     led = ledger(spark, base_dir).filter(
         (F.col("from_id") != exclude) & (F.col("to_id") != exclude) & (F.col("from_id") != F.col("to_id")))
     edges = led.select(F.col("from_id").alias("src"), F.col("to_id").alias("dst"), F.col("amount").alias("weight"))
-    return pagerank(edges, damping=damping, tol=tol).select(F.col("node").alias("account_id"), "rank")
+    return pagerank(edges, damping=damping, tol=tol, nodes=_accounts(spark, base_dir, exclude)).select(F.col("node").alias("account_id"), "rank")
 
 
 # --- expected rows, as DuckDB SQL over the stored tables (each table a view of its name) ---

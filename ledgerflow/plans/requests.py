@@ -115,9 +115,8 @@ def previous_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, base_dir: str, threshold: float = 0.01,
                          sketch_error: float = 0.0005) -> DataFrame:
-    """Senders producing at least ``threshold`` of request traffic, found with a bounded-memory
-    frequency sketch (count-min) merged across partitions, then confirmed exactly only for the
-    few candidates it returns."""
+    """Senders producing at least ``threshold`` of request traffic, found in one pass with a
+    bounded-memory Misra-Gries summary for each partition; the summaries are added up."""
     from ledgerflow.operators.sketches import heavy_hitters
     ok = ok_requests(spark, base_dir).select("from_id")
     return heavy_hitters(ok, "from_id", threshold, sketch_error)

@@ -4,57 +4,35 @@ Requests are taken one at a time in ``(ts_ms, seq)`` order across all senders. E
 opening ledger plus every transfer accepted before it, so a verdict can depend on other
 senders' earlier verdicts and no per-sender state or single running sum is enough.
 
-Exact strategies (``auto`` picks the single ordered pass for a counted, bounded input and the
-iteration beyond it):
-
-* ``iterate`` (default). Guess every verdict, recompute every balance from the guess with
-  distributed exclusive running sums per account (bucketed by time, so hot accounts spread),
-  and repeat until no verdict changes. The system is causal, so it has exactly one fixed point,
-  the sequential result: if two fixed points differed, the earliest request where they differ
-  would see identical earlier verdicts and hence the same balance. After round ``k`` every
-  request with fewer than ``k`` links of earlier verdict changes behind it is final, so the
-  rounds needed follow the longest chain of verdict changes (a handful on real traffic), not the
-  number of requests. Nothing is ever held by one task.
-* ``fold``. Split requests into independent groups by connected components of the totals they
-  touch and fold each group in order in one task. Exact and cheap when accounts form many small
-  groups; a group spanning every account (as a hub account makes it) is one task. It is also the
-  fallback when ``iterate`` reaches ``max_rounds``.
+All verdicts are found together. Guess every verdict, recompute every balance from the guess with
+distributed exclusive running sums per account (bucketed by time, so hot accounts spread), and repeat
+until no verdict changes. The system is causal, so it has exactly one fixed point, the sequential
+result: if two fixed points differed, the earliest request where they differ would see identical
+earlier verdicts and hence the same balance. Each round makes at least the earliest open request
+final, so the rounds always end; they follow the longest chain of verdict changes (a handful on real
+traffic), not the number of requests. Nothing is ever held by one task.
 
 The opening ledger enters as fixed per-account totals joined to the requests. Money is exact
-(decimal sums; the ordered fold adds integers of 1e-18).
+(decimal sums).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY, money, to_double
 from ledgerflow.operators.asof import account_totals
-from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.ordered import with_neighbours
 from ledgerflow.plans.processing import COLUMNS, pre_gate
 from ledgerflow.session import ship_library, stage_table
 from ledgerflow.sources import messages, tables
 
-_SCALE = 10 ** 18
-
-# Largest number of gated requests folded in one ordered pass by the automatic strategy.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
-def _fold_schema(gate: DataFrame) -> T.StructType:
-    return T.StructType(list(gate.schema.fields) + [
-        T.StructField("balance", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
-
-
-def _iterate(g: DataFrame, balance_mode: str, max_rounds: int, bucket_ms: int = 3_600_000):
+def _iterate(g: DataFrame, balance_mode: str, bucket_ms: int = 3_600_000):
     """Fixed-point iteration of the verdicts (see the module notes). ``g`` has ``log_pos``,
     ``seq``, ``from_id``, ``to_id``, ``ts_ms``, decimal ``__amt``, ``__min`` and opening totals
-    ``o_from_in``, ``o_from_out``, ``o_to_in``. Returns ``(log_pos, balance, accepted)`` or None
-    when it has not converged within ``max_rounds``."""
+    ``o_from_in``, ``o_from_out``, ``o_to_in``. Returns ``(log_pos, balance, accepted)``."""
     from ledgerflow.operators.ordered import with_running_sums
     z = F.lit(0).cast(MONEY)
     bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long")
@@ -71,7 +49,7 @@ def _iterate(g: DataFrame, balance_mode: str, max_rounds: int, bucket_ms: int =
     # first guess: verdicts against the opening ledger alone
     first = base.withColumn("in_b", z).withColumn("out_b", z)
     cur = stage_table(first.withColumn("v", balance(first) > F.col("__min")).drop("in_b", "out_b"), "settle-round")
-    for _ in range(max_rounds):
+    while True:
         acc = F.when(F.col("v"), F.col("__amt")).otherwise(z)
         x = with_running_sums(cur, "from_id", ["ts_ms", "seq"], {"out_b": acc}, bucket, inclusive=False)
         if balance_mode == "cross":
@@ -94,22 +72,13 @@ def _iterate(g: DataFrame, balance_mode: str, max_rounds: int, bucket_ms: int =
         cur = nxt.drop("v").withColumnRenamed("v2", "v")
         if changed == 0:
             return cur.select("log_pos", to_double("__bal").alias("balance"), F.col("v").alias("accepted"))
-    return None
 
 
 def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross", strategy: str = "auto",
-           max_rounds: int = 100, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
-    """The settled decision table (same columns and statuses as processing).
-
-    ``strategy``: ``iterate`` (distributed fixed point), ``fold`` (ordered fold per connected
-    component) or ``auto``: when at most ``single_task_limit`` requests reach the gate (counted
-    first) they are folded in one ordered pass, which is cheapest for a bounded input; beyond
-    that the distributed iteration runs."""
+           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+    """The settled decision table (same columns and statuses as processing)."""
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
-    if strategy not in ("auto", "iterate", "fold"):
-        raise ValueError("strategy must be 'auto', 'iterate' or 'fold'")
     ship_library(decoded.sparkSession)
     decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
@@ -119,28 +88,11 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     g = (gate.join(tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("o_from_in"),
                               F.col("outflow").alias("o_from_out")), "from_id", "left")
          .join(tot.select(F.col("account_id").alias("to_id"), F.col("inflow").alias("o_to_in")), "to_id", "left"))
-    # the totals a request touches: cross mode reads/writes out(from) and in(to); sender mode
-    # reads in(from) and out(from) and writes in(to)
-    if balance_mode == "cross":
-        a = F.concat(F.lit("out:"), F.col("from_id"))
-        b = F.when(F.col("to_id").isNotNull(), F.concat(F.lit("in:"), F.col("to_id")))
-    else:
-        a = F.col("from_id")
-        b = F.col("to_id")
-    folded = None
-    single = False
-    if strategy == "auto":
-        single = gate.count() <= single_task_limit
-        strategy = "fold" if single else "iterate"
-    if strategy == "iterate":
-        it = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
-                               "o_from_in", "o_from_out", "o_to_in"), balance_mode, max_rounds)
-        if it is not None:
-            folded = stage_table(gate.join(it, "log_pos"), "settled")
-    if folded is None:
-        folded = _fold(g, gate, a, b, balance_mode, by_component=not single)
-    rejected = folded.filter(~F.col("accepted"))
-    accepted = folded.filter(F.col("accepted"))
+    verdicts = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
+                                 "o_from_in", "o_from_out", "o_to_in"), balance_mode)
+    settled = stage_table(gate.join(verdicts, "log_pos"), "settled")
+    rejected = settled.filter(~F.col("accepted"))
+    accepted = settled.filter(F.col("accepted"))
     acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
     out_acc = acc.select("log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
                          "balance", "min_balance", "prev_id", F.lit(schemas.ACCEPTED).alias("status"),
@@ -152,77 +104,12 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     return done.unionByName(out_rej).unionByName(out_acc).select(*COLUMNS)
 
 
-def _fold(g: DataFrame, gate: DataFrame, a, b, balance_mode: str, by_component: bool = True) -> DataFrame:
-    """Ordered fold inside connected components of the totals the requests touch (or, for an
-    input already known to be small, in one ordered pass)."""
-    if by_component:
-        g = g.withColumn("__a", a).withColumn("__b", b)
-        labels = connected_components(g.select(F.col("__a").alias("src"), F.col("__b").alias("dst")))
-        g = (g.join(labels.select(F.col("node").alias("__a"), F.col("component").alias("__comp")), "__a", "left")
-             .withColumn("__comp", F.coalesce("__comp", "__a")))
-    else:
-        g = g.withColumn("__comp", F.lit(""))
-    g = g.select(*[c for c in gate.columns], "__comp",
-                 money("amount").alias("__amt"), money("min_balance").alias("__min"),
-                 "o_from_in", "o_from_out", "o_to_in")
-    out_schema = _fold_schema(gate)
-    cols = gate.columns
-    cross = balance_mode == "cross"
-
-    def fold(batches):
-        import pandas as pd
-        inflow: dict = {}
-        outflow: dict = {}
-
-        def units(d):
-            return 0 if d is None or (isinstance(d, float) and d != d) else int(d.scaleb(18).to_integral_value())
-
-        for pdf in batches:
-            bal_out, acc_out = [], []
-            frm = pdf["from_id"].tolist()
-            to = pdf["to_id"].tolist()
-            amt = pdf["__amt"].tolist()
-            mins = pdf["__min"].tolist()
-            ofi = pdf["o_from_in"].tolist()
-            ofo = pdf["o_from_out"].tolist()
-            oti = pdf["o_to_in"].tolist()
-            for i in range(len(pdf)):
-                f, t = frm[i], to[i]
-                if f not in outflow:
-                    outflow[f] = units(ofo[i])
-                if f not in inflow:
-                    inflow[f] = units(ofi[i])
-                if t is not None and t not in inflow:
-                    inflow[t] = units(oti[i])
-                if cross:
-                    bal = (inflow[t] if t is not None else 0) - outflow[f]
-                else:
-                    bal = inflow[f] - outflow[f]
-                ok = bal > units(mins[i])
-                if ok:
-                    a = units(amt[i])
-                    outflow[f] += a
-                    if t is not None:
-                        inflow[t] += a
-                bal_out.append(bal / _SCALE)
-                acc_out.append(ok)
-            res = pdf[cols].copy()
-            res["balance"] = bal_out
-            res["accepted"] = acc_out
-            yield pd.DataFrame(res)
-
-    folded = (g.repartition("__comp").sortWithinPartitions("__comp", "ts_ms", "seq")
-              .mapInPandas(fold, out_schema))
-    return stage_table(folded, "settled")
-
-
 def settle_transfers(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-                     window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross",
-                     strategy: str = "auto") -> DataFrame:
+                     window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
     """Settle the period's requests in order against the opening ledger."""
     decoded = messages.decode_transfers(tables.request_messages(spark, base_dir))
     return settle(decoded, tables.balance_rules(spark, base_dir), tables.transfer_ledger(spark, base_dir),
-                  opening_before_ms, window_ms, balance_mode, strategy)
+                  opening_before_ms, window_ms, balance_mode)
 
 
 def closing_ledger(decisions: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS) -> DataFrame:

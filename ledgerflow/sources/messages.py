@@ -37,7 +37,7 @@ _VAL = rf"(?:{_STR}|{_NUM}|true|false|null)"
 _MEMBER = rf"{_STR}[ \t\r\n]*+:[ \t\r\n]*+{_VAL}"
 FLAT_OBJECT_PATTERN = (
     rf"^[ \t\r\n]*+\{{[ \t\r\n]*+(?:{_MEMBER}(?:[ \t\r\n]*+,[ \t\r\n]*+{_MEMBER})*+)?"
-    rf"[ \t\r\n]*+\}}[ \t\r\n]*+$"
+    rf"[ \t\r\n]*+\}}[ \t\r\n]*+\z"
 )
 
 

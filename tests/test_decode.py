@@ -1,7 +1,7 @@
-import pytest
+import json
 
 import models as rm
-from helpers import message, read_parquet_rows, uid, write_tables
+from helpers import message, read_parquet_rows, transfer, uid, write_tables
 from ledgerflow.plans import requests
 
 
@@ -78,8 +78,21 @@ def test_keyed_decode_prefixes_key(spark):
     assert got[2].key_text is None
 
 
-@pytest.mark.parametrize("query", ["drop_self_transfers", "late_requests", "request_replays", "hot_sender_share",
-                                   "cross_pool_accounts"])
-def test_request_reports_run(spark, sf_small, query):
-    df = getattr(requests, query)(spark, sf_small)
-    assert df.count() >= 0
+def test_messages_must_end_with_the_object(spark):
+    good = {"id": uid(1), "fromId": "a", "toId": "b"}
+    rows = [message(0, good), message(1, good | {"id": uid(2) + "\n"}), message(2, json.dumps(good) + "\u0085")]
+    base = write_tables(spark, {"request_messages": rows})
+    assert [r.status for r in requests.decode_transfers(spark, base).orderBy("log_pos").collect()] == [
+        "OK", "MALFORMED", "MALFORMED"]
+
+
+def test_request_reports(spark):
+    # made up for the test: a transfer to oneself, one delivered twice, and an account in two pools
+    sent = [transfer(uid(1), "a", "a", 1.0, 1000), transfer(uid(2), "a", "b", 2.0, 2000),
+            transfer(uid(2), "a", "b", 2.0, 2000), transfer(uid(3), "b", "c", 3.0, 3000, pool_id="p2")]
+    base = write_tables(spark, {"request_messages": [message(i, t, ts_ms=t["timestamp"]) for i, t in enumerate(sent)]})
+    assert sorted(r.log_pos for r in requests.drop_self_transfers(spark, base).collect()) == [1, 2, 3]
+    assert [r.id for r in requests.request_replays(spark, base).collect()] == [uid(2)]
+    assert {r.from_id: r.requests for r in requests.hot_sender_share(spark, base).collect()} == {"a": 3, "b": 1}
+    assert requests.late_requests(spark, base).count() == 0
+    assert [r[0] for r in requests.cross_pool_accounts(spark, base).collect()] == ["b"]

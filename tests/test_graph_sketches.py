@@ -105,3 +105,15 @@ def test_distinct_counterparties_within_error(spark, odd_dir):
             assert got[k] == len(s)
         else:
             assert abs(got[k] - len(s)) <= 0.05 * len(s)
+
+
+def test_accounts_without_flow_are_ranked_and_clustered(spark):
+    from helpers import ledger_row, uid, write_tables
+    from ledgerflow.plans import ledger
+    rows = [ledger_row(uid(1), "mint", "alone", 5, 1), ledger_row(uid(2), "a", "b", 0, 2), ledger_row(uid(3), "b", "c", 4, 3)]
+    base = write_tables(spark, {"transfer_ledger": rows})
+    ranks = {r.account_id: r["rank"] for r in ledger.account_flow_rank(spark, base).collect()}
+    assert set(ranks) == {"alone", "a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9
+    assert ranks["a"] == ranks["b"] == ranks["alone"] < ranks["c"]
+    clusters = {r.account_id: (r.component, r["size"]) for r in ledger.counterparty_components(spark, base).collect()}
+    assert clusters == {"alone": ("alone", 1), "a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}

@@ -28,15 +28,14 @@ def test_process_matches_model(spark, sf_small, mode):
     _check(got, exp)
 
 
-@pytest.mark.parametrize("strategy", ["auto", "iterate", "fold"])
 @pytest.mark.parametrize("mode", ["cross", "sender"])
-def test_settle_matches_model(spark, sf_small, mode, strategy):
+def test_settle_matches_model(spark, sf_small, mode):
     msgs = read_parquet_rows(f"{sf_small}/request_messages.parquet")
     rules = read_parquet_rows(f"{sf_small}/balance_rules.parquet")
     led = read_parquet_rows(f"{sf_small}/transfer_ledger.parquet")
     exp = rm.settle(msgs, rules, led, mode=mode)
     got = {r.log_pos: r for r in
-           settlement.settle_transfers(spark, sf_small, balance_mode=mode, strategy=strategy).collect()}
+           settlement.settle_transfers(spark, sf_small, balance_mode=mode).collect()}
     _check(got, exp)
 
 
@@ -47,19 +46,10 @@ def test_settle_iterate_matches_model_odd(spark, odd_dir, mode):
     led = read_parquet_rows(f"{odd_dir}/transfer_ledger.parquet")
     exp = rm.settle(msgs, rules, led, mode=mode)
     got = {r.log_pos: r for r in
-           settlement.settle_transfers(spark, odd_dir, balance_mode=mode, strategy="iterate").collect()}
+           settlement.settle_transfers(spark, odd_dir, balance_mode=mode).collect()}
     _check(got, exp)
 
 
-def test_settle_falls_back_to_fold(spark, sf_small):
-    from ledgerflow.sources import messages, tables
-    dec = messages.decode_transfers(tables.request_messages(spark, sf_small))
-    a = settlement.settle(dec, tables.balance_rules(spark, sf_small), tables.transfer_ledger(spark, sf_small),
-                          max_rounds=1)
-    b = settlement.settle_transfers(spark, sf_small, strategy="fold")
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-
-
 def test_process_matches_model_with_lag(spark, sf_small):
     msgs = read_parquet_rows(f"{sf_small}/request_messages.parquet")
     rules = read_parquet_rows(f"{sf_small}/balance_rules.parquet")
@@ -131,8 +121,6 @@ def test_feedback_example(spark):
     cross = {r.log_pos: (r.balance, r.status) for r in settlement.settle_transfers(spark, base).collect()}
     sender = {r.log_pos: (r.balance, r.status) for r in
               settlement.settle_transfers(spark, base, balance_mode="sender").collect()}
-    assert cross == {r.log_pos: (r.balance, r.status) for r in
-                     settlement.settle_transfers(spark, base, strategy="fold").collect()}
     assert [cross[i] for i in range(5)] == [(0.0, "ACCEPTED"), (-50.0, "REJECTED"), (0.0, "ACCEPTED"),
                                             (0.0, "ACCEPTED"), (-60.0, "REJECTED")]
     assert [sender[i] for i in range(5)] == [(0.0, "ACCEPTED"), (-50.0, "REJECTED"), (-50.0, "REJECTED"),
