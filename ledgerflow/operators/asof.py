@@ -38,28 +38,24 @@ def account_totals(ledger: DataFrame) -> DataFrame:
 
 def account_sums_as_of(ledger: DataFrame, probes: DataFrame, lag_ms: int = 0,
                        bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Received/sent totals of ``probes.account_id`` over ledger rows with
-    ``ts_ms + lag_ms < probes.ts_ms``.
+    """Received/sent totals of accounts over ledger rows with ``ts_ms + lag_ms < probes.ts_ms``.
 
-    ``probes`` has ``probe_id``, ``account_id``, ``ts_ms``; the result adds decimal ``inflow``
-    and ``outflow`` (0 when nothing is visible). Probes sort before ledger rows of the same
-    effective time, so a movement is never visible at its own instant.
+    ``probes`` has ``account_id`` and ``ts_ms``; the result has one row for each distinct pair of them
+    and adds decimal ``inflow`` and ``outflow`` (0 when nothing is visible). All that happens to an
+    account in one millisecond is added up first, so a busy account's buckets stay small, and a
+    movement is never visible at its own instant.
     """
     moves = ledger_movements(ledger).select(
-        "account_id", (F.col("ts_ms") + F.lit(lag_ms)).alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("probe_id"), "inflow", "outflow")
+        "account_id", (F.col("ts_ms") + F.lit(lag_ms)).alias("ts_ms"), "inflow", "outflow", F.lit(False).alias("asked"))
     zero = F.lit(0).cast(MONEY)
     asks = probes.filter(F.col("account_id").isNotNull()).select(
-        "account_id", F.col("ts_ms").alias("t"), F.lit(0).alias("kind"), F.col("probe_id").cast("long"),
-        zero.alias("inflow"), zero.alias("outflow"))
-    both = moves.unionByName(asks)
+        "account_id", "ts_ms", zero.alias("inflow"), zero.alias("outflow"), F.lit(True).alias("asked"))
+    moments = moves.unionByName(asks).groupBy("account_id", "ts_ms").agg(
+        F.sum("inflow").alias("moved_in"), F.sum("outflow").alias("moved_out"), F.max("asked").alias("asked"))
     summed = with_running_sums(
-        both, "account_id", ["t", "kind"],
-        {"cum_in": F.col("inflow"), "cum_out": F.col("outflow")},
-        F.floor(F.col("t") / F.lit(bucket_ms)).cast("long"))
-    return summed.filter(F.col("kind") == 0).select(
-        "probe_id", "account_id", F.col("t").alias("ts_ms"),
-        F.col("cum_in").alias("inflow"), F.col("cum_out").alias("outflow"))
+        moments, "account_id", ["ts_ms"], {"inflow": F.col("moved_in"), "outflow": F.col("moved_out")},
+        F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long"), inclusive=False)
+    return summed.filter("asked").select("account_id", "ts_ms", "inflow", "outflow")
 
 
 def rule_intervals(rules: DataFrame) -> DataFrame:

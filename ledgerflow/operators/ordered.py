@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 3_600_000
+# rows without a time read as 0 and would share one bucket; they are split by their position instead
+POSITIONS_PER_BUCKET = 1_000_000
 
 
-def _bucket(ts: str, bucket_ms: int) -> Column:
-    return F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long")
+def time_bucket(ts: str, seq: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> Column:
+    """A bucket that never falls in ``(ts, seq)`` order: the hour (or ``bucket_ms``), and for rows at
+    time 0 the range of positions. Those rows come before all later ones of their hour."""
+    return F.struct(F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long").alias("span"),
+                    F.when(F.col(ts) < 0, F.lit(-1)).when(F.col(ts) == 0, F.floor(F.col(seq) / POSITIONS_PER_BUCKET))
+                    .otherwise(F.lit(1 << 60)).cast("long").alias("part"))
 
 
 def with_neighbours(df: DataFrame, key: str, ts: str, seq: str, cols: list[str],
@@ -26,8 +32,7 @@ def with_neighbours(df: DataFrame, key: str, ts: str, seq: str, cols: list[str],
     within the same key (null at the ends). Rows with a null key are their own key."""
     b = "__bucket"
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
-    order = F.struct(F.col(ts), F.col(seq))
-    x = df.withColumn(b, _bucket(ts, bucket_ms)).withColumn("__payload", payload)
+    x = df.withColumn(b, time_bucket(ts, seq, bucket_ms)).withColumn("__payload", payload)
     w = Window.partitionBy(key, b).orderBy(ts, seq)
     if prev:
         x = x.withColumn("__prev_in", F.lag("__payload").over(w))

@@ -1,19 +1,15 @@
 """Per-sender throttling: after a request passes, the sender's requests fail for a window.
 
-The verdict is a recurrence (each row depends on the sender's last *pass*, and failures do not
-extend the period), so it cannot be written as a plain window function. The operator keeps it
-exact and distributed:
-
-1. Neighbours in ``(ts, seq)`` order come from the bucketed scan in ``ordered``. A row at least
-   one window away from both neighbours always passes and affects nobody; that covers most rows
-   and needs no Python at all.
-2. The remaining rows are folded per ``(sender, time bucket)`` in Arrow batches. A bucket's
-   outcome depends on the state entering it only through which early row passes first, so each
-   bucket reports a small table "first passing row -> last pass in the bucket" (candidates are
-   only the rows in the bucket's first window).
-3. A per-sender pass over those small tables picks each bucket's real first pass, and a final
-   pass over the buckets marks the passing chain. No step ever holds a sender's whole history,
-   so a sender that never pauses still spreads over many tasks.
+A verdict depends on the sender's last *pass*, and failures do not extend the period, so it cannot be
+written as a window function. It is exact and distributed all the same:
+
+1. Only the first row of a sender in a millisecond can pass, so the rows shrink to distinct times.
+   A bucket (one sender, one hour) then has a bounded size, however busy the sender is.
+2. What a bucket does to the ones after it depends only on the last pass before it. Each bucket states
+   that as a short table: "if the first pass is at or before this time, the last pass is at that one".
+   Chains of passes soon run into each other, so few lines are left.
+3. One pass over these tables, in order, tells every bucket the last pass before it.
+4. Each bucket marks its passes, and the verdicts are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -21,65 +17,61 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerflow.operators.ordered import DEFAULT_BUCKET_MS, with_neighbours
+from ledgerflow.operators.ordered import DEFAULT_BUCKET_MS
 from ledgerflow.session import ship_library, stage_table
 
 
-def _complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Re-cut sorted Arrow batches so that each yielded frame holds only complete groups of
-    equal ``keys`` (the trailing group of a batch waits for the next batch)."""
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut sorted batches (columns ``k, bucket, t, ...``) so that no bucket is split, each with the
+    positions where its buckets start."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
+        if not len(table):
             continue
-        k = pdf[keys]
-        change = (k != k.shift()).any(axis=1).to_numpy()
-        last_start = int(np.flatnonzero(change)[-1])
-        if last_start > 0:
-            yield pdf.iloc[:last_start].reset_index(drop=True)
-        carry = pdf.iloc[last_start:].reset_index(drop=True)
-    if carry is not None and len(carry):
-        yield carry
-
-
-def _layout(pdf: pd.DataFrame, keys: list[str], ts: str, bucket_ms: int, window_ms: int):
-    """Vectorised per-group geometry of a frame sorted by (keys, ts): group start/end of each
-    row, each row's next row at least one window later (``end`` when none), the row limit of
-    each group's first window, and the times."""
-    n = len(pdf)
-    k = pdf[keys]
-    change = (k != k.shift()).any(axis=1).to_numpy()
-    gid = np.cumsum(change) - 1
-    starts = np.flatnonzero(change)
-    ends = np.append(starts[1:], n)
-    gs = starts[gid]
-    ge = ends[gid]
-    t = pdf[ts].to_numpy(dtype=np.int64)
-    bstart = pdf["__bucket"].to_numpy(dtype=np.int64) * bucket_ms
-    span = bucket_ms + window_ms + 1
-    comp = gid.astype(np.int64) * span + (t - bstart)
-    nxt = np.searchsorted(comp, comp + window_ms, side="left")
-    nxt = np.minimum(nxt, ge)
-    first_window = np.searchsorted(comp, gid.astype(np.int64) * span + window_ms, side="left")
-    return gs, ge, nxt, first_window, t
-
-
-def _chain_ends(nxt: np.ndarray, ge: np.ndarray) -> np.ndarray:
-    """For each row, the last row of the passing chain starting at it (pointer doubling)."""
-    idx = np.arange(len(nxt))
-    e = np.where(nxt >= ge, idx, nxt)
-    while True:
-        e2 = e[e]
-        if np.array_equal(e2, e):
-            return e
-        e = e2
+        k, bucket = table["k"], table["bucket"]
+        new = pc.or_(pc.not_equal(k[1:], k[:-1]), pc.not_equal(bucket[1:], bucket[:-1]))
+        starts = np.flatnonzero(np.r_[True, new.to_numpy()])
+        if len(starts) > 1:
+            yield table[:starts[-1]], starts[:-1]
+        held = table[starts[-1]:]
+    if held is not None:
+        yield held, np.zeros(1, np.int64)
+
+
+class _Chains:
+    """Times of whole buckets, and for each time the next one that passes if it passes itself."""
+
+    def __init__(self, table: pa.Table, starts: np.ndarray, bucket_ms: int, window_ms: int):
+        self.t = table["t"].to_numpy()
+        self.starts, self.ends = starts, np.append(starts[1:], len(table))
+        self.group = np.repeat(np.arange(len(starts)), self.ends - starts)
+        self.end = self.ends[self.group]
+        # one increasing axis for all buckets, with a window's room between them
+        self.room = bucket_ms + window_ms + 1
+        self.base = table["bucket"].to_numpy()[starts] * bucket_ms
+        self.axis = self.group * self.room + self.t - self.base[self.group]
+        self.next = np.minimum(np.searchsorted(self.axis, self.axis + window_ms), self.end)
+
+    def first_from(self, times: np.ndarray) -> np.ndarray:
+        """Per bucket the first position at or after its own one of ``times`` (the bucket's end if none)."""
+        offset = np.clip(times - self.base, 0, self.room - 1)
+        return np.minimum(np.searchsorted(self.axis, np.arange(len(self.starts)) * self.room + offset), self.ends)
+
+    def last_passes(self) -> np.ndarray:
+        """For each position the last pass of the chain that starts there."""
+        last = np.where(self.next >= self.end, np.arange(len(self.t)), self.next)
+        while True:
+            further = last[last]
+            if np.array_equal(further, last):
+                return last
+            last = further
 
 
 def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str = "seq",
@@ -87,110 +79,78 @@ def throttle(rows: DataFrame, key: str = "from_id", ts: str = "ts_ms", seq: str
     """Add ``passes`` and ``last_pass_ms`` to every row.
 
     Per ``key``, in ``(ts, seq)`` order, a row passes when the key has no earlier pass or
-    ``ts - last pass >= window_ms``. ``last_pass_ms`` is the time of the latest passing row at
-    or before this one. Late rows are judged in time order like any other.
+    ``ts - last pass >= window_ms``. ``last_pass_ms`` is the time of the latest passing row at or before
+    this one. Late rows are judged in time order like any other. A row without a key always passes.
+    ``rows`` is read twice, so pass a stored table.
     """
+    own_time = F.col(ts).cast("long")
+    if window_ms <= 0:
+        return rows.withColumn("passes", F.lit(True)).withColumn("last_pass_ms", own_time)
     ship_library(rows.sparkSession)
     bucket_ms = max(bucket_ms, window_ms)
-    n = with_neighbours(rows, key, ts, seq, [ts], bucket_ms=bucket_ms)
-    gap_ok_prev = F.col(f"prev_{ts}").isNull() | (F.col(ts) - F.col(f"prev_{ts}") >= window_ms)
-    gap_ok_next = F.col(f"next_{ts}").isNull() | (F.col(f"next_{ts}") - F.col(ts) >= window_ms)
-    n = stage_table(n.withColumn("__alone", gap_ok_prev & gap_ok_next).drop(f"prev_{ts}", f"next_{ts}"), "throttle")
-    alone = (n.filter(F.col("__alone")).drop("__alone")
-             .withColumn("passes", F.lit(True)).withColumn("last_pass_ms", F.col(ts).cast("long")))
-    busy = (n.filter(~F.col("__alone")).drop("__alone")
-            .withColumn("__bucket", F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long")))
-
-    # (2) per bucket: candidate first passes and where each chain ends
-    cand_schema = T.StructType([
-        T.StructField("__k", rows.schema[key].dataType), T.StructField("__bucket", T.LongType()),
-        T.StructField("idx", T.LongType()), T.StructField("cand_ts", T.LongType()),
-        T.StructField("end_ts", T.LongType())])
-
-    def candidates(batches):
-        for g in _complete_groups(batches, ["__k", "__bucket"]):
-            gs, ge, nxt, first_window, t = _layout(g, ["__k", "__bucket"], ts, bucket_ms, window_ms)
-            ends = _chain_ends(nxt, ge)
-            idx = np.arange(len(t))
-            keep = idx <= np.minimum(first_window, ge - 1)
-            yield pd.DataFrame({"__k": g["__k"].to_numpy()[keep], "__bucket": g["__bucket"].to_numpy()[keep],
-                                "idx": (idx - gs)[keep], "cand_ts": t[keep], "end_ts": t[ends][keep]})
-
-    keyed = busy.withColumn("__k", F.col(key))
-    cands = (keyed.select("__k", "__bucket", ts, seq)
-             .repartition("__k", "__bucket").sortWithinPartitions("__k", "__bucket", ts, seq)
-             .mapInPandas(candidates, cand_schema))
-
-    # (3a) per sender: the real first pass of each bucket, given the state entering it
-    start_schema = T.StructType([
-        T.StructField("__k", rows.schema[key].dataType), T.StructField("__bucket", T.LongType()),
-        T.StructField("start_idx", T.LongType()), T.StructField("in_last", T.LongType())])
-
-    def fold(batches):
-        for g in _complete_groups(batches, ["__k"]):
-            keys = g["__k"].to_numpy()
-            buckets = g["__bucket"].to_numpy()
-            idxs = g["idx"].to_numpy()
-            cts = g["cand_ts"].to_numpy()
-            ets = g["end_ts"].to_numpy()
-            out_k, out_b, out_s, out_l = [], [], [], []
-            n = len(g)
-            i = 0
-            last = None
-            while i < n:
-                j = i
-                while j < n and keys[j] == keys[i] and buckets[j] == buckets[i]:
-                    j += 1
-                if i == 0 or keys[i] != keys[i - 1]:
-                    last = None
-                out_k.append(keys[i])
-                out_b.append(int(buckets[i]))
-                out_l.append(last)
-                if last is None:
-                    pos = i
-                else:
-                    pos = i + int(np.searchsorted(cts[i:j], last + window_ms, side="left"))
-                if pos < j:
-                    out_s.append(int(idxs[pos]))
-                    last = int(ets[pos])
-                else:
-                    out_s.append(-1)
-                i = j
-            yield pd.DataFrame({"__k": out_k, "__bucket": out_b, "start_idx": out_s,
-                                "in_last": pd.array(out_l, dtype="Int64")})
-
-    starts = (cands.repartition("__k").sortWithinPartitions("__k", "__bucket", "idx")
-              .mapInPandas(fold, start_schema))
-
-    # (3b) per bucket: mark the passing chain from the chosen first pass
-    out_schema = T.StructType(list(rows.schema.fields) + [
-        T.StructField("passes", T.BooleanType()), T.StructField("last_pass_ms", T.LongType())])
-    cols = rows.columns
-
-    def emit(batches):
-        for g in _complete_groups(batches, ["__k", "__bucket"]):
-            gs, ge, nxt, _, t = _layout(g, ["__k", "__bucket"], ts, bucket_ms, window_ms)
-            start = g["start_idx"].to_numpy(dtype=np.int64)
-            passes = np.zeros(len(t), dtype=bool)
-            heads = np.flatnonzero(np.r_[True, gs[1:] != gs[:-1]])
-            cur = gs[heads] + start[heads]
-            live = (start[heads] >= 0) & (cur < ge[heads])
-            cur, lim = cur[live], ge[heads][live]
-            while len(cur):
-                passes[cur] = True
-                cur = nxt[cur]
-                keep = cur < lim
-                cur, lim = cur[keep], lim[keep]
-            gid = np.cumsum(np.r_[True, gs[1:] != gs[:-1]])
-            last = pd.Series(np.where(passes, t, np.nan)).groupby(gid).ffill()
-            in_last = pd.to_numeric(g["in_last"], errors="coerce").astype("float64")
-            last = last.fillna(in_last)
-            res = g[cols].copy()
-            res["passes"] = passes
-            res["last_pass_ms"] = pd.array(last.round().astype("Int64"), dtype="Int64")
-            yield res
-
-    folded = (keyed.join(starts, ["__k", "__bucket"], "left")
-              .repartition("__k", "__bucket").sortWithinPartitions("__k", "__bucket", ts, seq)
-              .mapInPandas(emit, out_schema))
-    return alone.unionByName(folded)
+    times = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("k"), own_time.alias("t"))
+             .agg(F.min(seq).alias("first_seq"))
+             .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_ms)).cast("long")))
+    times = stage_table(times.select("k", "bucket", "t", "first_seq"), "throttle-times")
+    key_type = rows.schema[key].dataType.simpleString()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_buckets(batches):
+            chains = _Chains(table, starts, bucket_ms, window_ms)
+            last = chains.last_passes()
+            # a pass before the bucket blocks at most its first window, so the first pass lies there or right after
+            at = np.arange(len(last))
+            first = at <= chains.first_from(chains.base + window_ms)[chains.group]
+            line_ends = np.r_[(last[1:] != last[:-1]) | (chains.group[1:] != chains.group[:-1]) | ~first[1:], True]
+            kept = np.flatnonzero(first & line_ends)
+            yield from table.select(["k", "bucket"]).take(kept).append_column(
+                "upto", pa.array(chains.t[kept])).append_column(
+                "last", pa.array(chains.t[last[kept]])).combine_chunks().to_batches()
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, bucket, before, last, found = None, None, None, None, False
+        for batch in batches:
+            out = []
+            for k, b, upto, end in zip(*(column.to_pylist() for column in batch.columns)):
+                if k != own:
+                    own, bucket, last = k, None, None
+                if b != bucket:
+                    bucket, before, found = b, last, False
+                    out.append((k, b, before))
+                if not found and (before is None or upto >= before + window_ms):
+                    last, found = end, True
+            columns = list(zip(*out)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.schema.field(0).type),
+                                              *(pa.array(c, pa.int64()) for c in columns[1:])], ["k", "bucket", "before"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_buckets(batches):
+            chains = _Chains(table, starts, bucket_ms, window_ms)
+            before = table["before"].take(starts)
+            known = before.is_valid().to_numpy()
+            entry = before.fill_null(0).to_numpy()
+            at = np.where(known, chains.first_from(entry + window_ms), starts)
+            ends, passes = chains.ends, np.zeros(len(chains.t), bool)
+            while len(at):
+                live = at < ends
+                at, ends = at[live], ends[live]
+                passes[at] = True
+                at = chains.next[at]
+            latest = np.maximum.accumulate(np.where(passes, np.arange(len(passes)), -1))
+            inside = latest >= starts[chains.group]
+            last = np.where(inside, chains.t[latest], entry[chains.group])
+            yield from table.select(["k", "t", "first_seq"]).append_column("pass", pa.array(passes)).append_column(
+                "last_pass_ms", pa.array(last)).combine_chunks().to_batches()
+
+    lines = times.select("k", "bucket", "t").repartition("k", "bucket").sortWithinPartitions("k", "bucket", "t") \
+        .mapInArrow(summarise, f"k {key_type}, bucket long, upto long, last long")
+    entries = lines.repartition("k").sortWithinPartitions("k", "bucket", "upto").mapInArrow(
+        enter, f"k {key_type}, bucket long, before long")
+    seq_type = times.schema["first_seq"].dataType.simpleString()
+    verdicts = times.join(entries, ["k", "bucket"]).select("k", "bucket", "t", "first_seq", "before") \
+        .repartition("k", "bucket").sortWithinPartitions("k", "bucket", "t").mapInArrow(
+        judge, f"k {key_type}, t long, first_seq {seq_type}, pass boolean, last_pass_ms long")
+    passes = F.coalesce(F.col("pass") & (F.col(seq) == F.col("first_seq")), F.col(key).isNull())
+    return rows.join(verdicts, (F.col(key) == F.col("k")) & (own_time == F.col("t")), "left").select(
+        *rows.columns, passes.alias("passes"),
+        F.coalesce("last_pass_ms", own_time).alias("last_pass_ms"))

@@ -34,45 +34,38 @@ from ledgerflow.sources import messages, sinks, tables
 COLUMNS = schemas.DECISION_COLUMNS
 
 
-def _finish(df: DataFrame, status: str, reason: str | None, balance=None, min_balance=None, prev_id=None) -> DataFrame:
+def _finish(df: DataFrame, status: str, reason: str | None, balance=None, min_balance=None, prev_id=None,
+            reason_col=None) -> DataFrame:
     return df.select(
         "log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
         (balance if balance is not None else F.lit(None).cast("double")).alias("balance"),
         (min_balance if min_balance is not None else F.lit(None).cast("double")).alias("min_balance"),
         (prev_id if prev_id is not None else F.lit(None).cast("string")).alias("prev_id"),
         F.lit(status).alias("status"),
-        (F.lit(reason) if reason else F.lit(None).cast("string")).alias("reason"))
+        (reason_col if reason_col is not None else F.lit(reason).cast("string")).alias("reason"))
 
 
 def balances_as_of(gate: DataFrame, ledger: DataFrame, lag_ms: int) -> DataFrame:
-    """Add decimal ``cross_balance`` and ``sender_balance`` to rows with ``log_pos``,
-    ``from_id``, ``to_id``, ``ts_ms``, over ledger rows visible at ``ts_ms``."""
-    probes = gate.select(F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("from_id").alias("account_id")),
-        F.struct(F.lit(1).alias("side"), F.col("to_id").alias("account_id")),
-    )).alias("p"), "log_pos", "ts_ms").select(
-        (F.col("log_pos") * 2 + F.col("p.side")).alias("probe_id"), "p.account_id", "ts_ms")
-    sums = account_sums_as_of(ledger, probes, lag_ms)
-    zero = F.lit(0).cast(MONEY)
-    per = sums.groupBy((F.col("probe_id") / 2).cast("long").alias("log_pos")).agg(
-        F.max(F.when(F.col("probe_id") % 2 == 0, F.col("inflow"))).alias("from_in"),
-        F.max(F.when(F.col("probe_id") % 2 == 0, F.col("outflow"))).alias("from_out"),
-        F.max(F.when(F.col("probe_id") % 2 == 1, F.col("inflow"))).alias("to_in"))
-    j = gate.join(per, "log_pos", "left")
-    fi, fo, ti = (F.coalesce(F.col(c), zero) for c in ("from_in", "from_out", "to_in"))
-    return j.withColumn("cross_balance", ti - fo).withColumn("sender_balance", fi - fo) \
-        .drop("from_in", "from_out", "to_in")
+    """Add decimal ``cross_balance`` and ``sender_balance`` to rows with ``from_id``, ``to_id`` and
+    ``ts_ms``, over ledger rows visible at ``ts_ms``."""
+    probes = gate.select(F.explode(F.array("from_id", "to_id")).alias("account_id"), "ts_ms")
+    sums = stage_table(account_sums_as_of(ledger, probes, lag_ms), "sums-as-of")
+    return _with_balances(gate, sums, ["ts_ms"])
 
 
 def balances_snapshot(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add decimal ``cross_balance`` and ``sender_balance`` against the whole ledger."""
-    tot = account_totals(ledger)
-    # both sides read the same totals subtree (same columns), so its exchange is reused
-    f = tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("from_in"),
-                   F.col("outflow").alias("from_out"))
-    t = tot.select(F.col("account_id").alias("to_id"), F.col("inflow").alias("to_in"),
-                   F.col("outflow").alias("__to_out"))
-    j = rows.join(f, "from_id", "left").join(t, "to_id", "left")
+    return _with_balances(rows, account_totals(ledger), [])
+
+
+def _with_balances(rows: DataFrame, sums: DataFrame, also: list[str]) -> DataFrame:
+    """Join the account sums to both parties (and on the columns ``also``). Both joins read the same
+    columns, so that one exchange of the sums serves them."""
+    f = sums.select(F.col("account_id").alias("from_id"), *also, F.col("inflow").alias("from_in"),
+                    F.col("outflow").alias("from_out"))
+    t = sums.select(F.col("account_id").alias("to_id"), *also, F.col("inflow").alias("to_in"),
+                    F.col("outflow").alias("__to_out"))
+    j = rows.join(f, ["from_id", *also], "left").join(t, ["to_id", *also], "left")
     zero = F.lit(0).cast(MONEY)
     fi, fo, ti = (F.coalesce(F.col(c), zero) for c in ("from_in", "from_out", "to_in"))
     return j.withColumn("cross_balance", ti - fo).withColumn("sender_balance", fi - fo) \
@@ -101,31 +94,36 @@ def pre_gate(decoded: DataFrame, rules: DataFrame, window_ms: int):
 def decide(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, window_ms: int = schemas.THROTTLE_WINDOW_MS,
            lag_ms: int = 0, balance_mode: str = "cross") -> DataFrame:
     """The decision table: one row per decoded message."""
+    check_balance_mode(balance_mode)
+    done, gate = gated(decoded, rules, ledger, window_ms, lag_ms)
+    return done.unionByName(judge_balances(gate, ledger, lag_ms, balance_mode)).select(*COLUMNS)
+
+
+def check_balance_mode(balance_mode: str) -> None:
     if balance_mode not in ("cross", "sender"):
         raise ValueError("balance_mode must be 'cross' or 'sender'")
-    decoded = stage_table(decoded, "decoded")
-    done, gate = pre_gate(decoded, rules, window_ms)
-    g = stage_table(balances_as_of(stage_table(gate, "gate"), ledger, lag_ms), "gate-balances")
-    bal = F.col("cross_balance") if balance_mode == "cross" else F.col("sender_balance")
-    g = g.withColumn("__bal", bal)
+
+
+def gated(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, window_ms: int,
+          lag_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Finished rows, and the rows that reach the gate with their rule and both balances (stored)."""
+    done, gate = pre_gate(stage_table(decoded, "decoded"), rules, window_ms)
+    return done, stage_table(balances_as_of(stage_table(gate, "gate"), ledger, lag_ms), "gate-balances")
+
+
+def judge_balances(gate: DataFrame, ledger: DataFrame, lag_ms: int, balance_mode: str) -> DataFrame:
+    """Stages 5 and 6 for rows that reach the gate."""
+    g = gate.withColumn("__bal", F.col(f"{balance_mode}_balance"))
     ok_gate = g["__bal"] > F.col("min_balance").cast(MONEY)
-    rejected = g.filter(~ok_gate)
-    accepted = g.filter(ok_gate)
-    # stage 6: previous accepted transfer of the same sender, and whether it is in the ledger
-    acc = with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
+    acc = with_neighbours(g.filter(ok_gate), "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
     first_seen = ledger.groupBy(F.col("id").alias("__lid")).agg(F.min("ts_ms").alias("__lts"))
     acc = acc.join(first_seen, acc["prev_id"] == first_seen["__lid"], "left")
     settled = F.col("prev_id").isNull() | (
         F.col("__lts").isNotNull() & (F.col("__lts") + F.lit(lag_ms) < F.col("ts_ms")))
-    acc = acc.withColumn("__settled", settled)
-    out_acc = acc.select(
-        "log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
-        to_double("__bal").alias("balance"), F.col("min_balance"), F.col("prev_id"),
-        F.lit(schemas.ACCEPTED).alias("status"),
-        F.when(~F.col("__settled"), F.lit(schemas.TRANSFER_IN_PROGRESS)).alias("reason"))
-    out_rej = _finish(rejected, schemas.REJECTED, schemas.INSUFFICIENT_BALANCE,
-                      balance=to_double("__bal"), min_balance=F.col("min_balance"))
-    return done.unionByName(out_rej).unionByName(out_acc).select(*COLUMNS)
+    balance, least = to_double("__bal"), F.col("min_balance")
+    accepted = _finish(acc, schemas.ACCEPTED, None, balance, least, F.col("prev_id"),
+                       F.when(~settled, F.lit(schemas.TRANSFER_IN_PROGRESS)))
+    return _finish(g.filter(~ok_gate), schemas.REJECTED, schemas.INSUFFICIENT_BALANCE, balance, least).unionByName(accepted)
 
 
 def process_transfers(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS,
@@ -191,8 +189,6 @@ def balance_gate_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = ok.filter(~F.col("from_id").eqNullSafe(F.col("to_id")))
     rules = latest_rules_from(tables.balance_rules(spark, base_dir)).select(
         F.col("pool_type").alias("__pt"), "min_balance")
-    n_rules = rules.count()
-    rules = F.broadcast(rules) if n_rules <= 100_000 else rules
     j = rows.join(rules, rows["pool_type"].eqNullSafe(F.col("__pt")) & F.col("pool_type").isNotNull(), "left")
     b = balances_snapshot(j, tables.transfer_ledger(spark, base_dir))
     outcome = (F.when(F.col("min_balance").isNull(), F.lit(schemas.NO_RULE))
@@ -202,20 +198,23 @@ def balance_gate_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), to_double(F.sum(money("amount"))).alias("amount")))
 
 
-def balance_mode_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests whose verdict differs between the cross and the sender balance definitions."""
-    c = process_transfers(spark, base_dir, balance_mode="cross").select(
-        "log_pos", "min_balance", F.col("balance").alias("cross_balance"),
-        F.col("status").alias("cross_status"), F.col("reason").alias("cross_reason"))
-    s = process_transfers(spark, base_dir, balance_mode="sender").select(
-        "log_pos", F.col("min_balance").alias("__m"), F.col("balance").alias("sender_balance"),
-        F.col("status").alias("sender_status"), F.col("reason").alias("sender_reason"))
-    j = c.join(s, "log_pos")
-    diff = ~F.col("cross_status").eqNullSafe(F.col("sender_status")) | \
-        ~F.col("cross_reason").eqNullSafe(F.col("sender_reason"))
-    return j.filter(diff).select("log_pos", F.coalesce("min_balance", "__m").alias("min_balance"),
-                                 "cross_balance", "cross_status", "cross_reason",
-                                 "sender_balance", "sender_status", "sender_reason")
+def balance_mode_diff(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS,
+                      lag_ms: int = 0) -> DataFrame:
+    """Requests whose verdict differs between the cross and the sender balance definitions. Only rows
+    that reach the gate can differ, and both balances come from one pass."""
+    ledger = tables.transfer_ledger(spark, base_dir)
+    decoded = messages.decode_transfers(tables.request_messages(spark, base_dir))
+    _, gate = gated(decoded, tables.balance_rules(spark, base_dir), ledger, window_ms, lag_ms)
+
+    def verdicts(mode: str) -> DataFrame:
+        return judge_balances(gate, ledger, lag_ms, mode).select(
+            "log_pos", F.col("min_balance").alias(f"{mode}_min"), F.col("balance").alias(f"{mode}_balance"),
+            F.col("status").alias(f"{mode}_status"), F.col("reason").alias(f"{mode}_reason"))
+
+    same = F.col("cross_status").eqNullSafe(F.col("sender_status")) & F.col("cross_reason").eqNullSafe(F.col("sender_reason"))
+    return verdicts("cross").join(verdicts("sender"), "log_pos").filter(~same).select(
+        "log_pos", F.col("cross_min").alias("min_balance"), "cross_balance", "cross_status", "cross_reason",
+        "sender_balance", "sender_status", "sender_reason")
 
 
 def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,7 +222,7 @@ def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     d = process_transfers(spark, base_dir).filter(F.col("balance").isNotNull())
     latest = latest_rules_from(tables.balance_rules(spark, base_dir)).select(
         F.col("pool_type").alias("__pt"), F.col("min_balance").alias("latest_min"))
-    j = d.join(F.broadcast(latest), d["pool_type"] == F.col("__pt"), "left")
+    j = d.join(latest, d["pool_type"] == F.col("__pt"), "left")
     bal = money("balance")
     asof_pass = bal > money("min_balance")
     latest_pass = bal > money("latest_min")
