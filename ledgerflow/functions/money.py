@@ -22,15 +22,6 @@ def money(col: Column | str) -> Column:
     return c.try_cast(MONEY)
 
 
-def money_sum(col: Column | str) -> Column:
-    """Exact sum of amounts (an aggregate)."""
-    return F.sum(money(col))
-
-
-def zero() -> Column:
-    return F.lit(0).cast(MONEY)
-
-
 def to_double(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(T.DoubleType())

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import MONEY, money, to_double
 from ledgerflow.functions.text import utc_day
 from ledgerflow.operators.asof import account_totals
-from ledgerflow.operators.ordered import with_running_sums
+from ledgerflow.operators.ordered import with_neighbours, with_running_sums
+from ledgerflow.plans.accounts import pool_at, versions_from
+from ledgerflow.session import stage_table
+from ledgerflow.schemas import MINT_ACCOUNT
 from ledgerflow.sources import tables
 
 DAY_MS = 86_400_000
@@ -69,6 +72,50 @@ def running_balances(spark: SparkSession, base_dir: str) -> DataFrame:
                     to_double("balance").alias("balance"))
 
 
+def overdraft_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unbroken period in which an account's balance is below zero, with its lowest balance.
+
+    ``end_ms`` is when the balance is zero or more again, null if that never happens. What an account moves
+    in one millisecond takes effect together, and copies count each time.
+    """
+    hour = F.floor(F.col("ts_ms") / 3_600_000).cast("long")
+    moments = stage_table(with_running_sums(_deltas_by_time(ledger(spark, base_dir)), "account_id", ["ts_ms"],
+                                            {"balance": F.col("delta")}, hour), "balances")
+    # an account has one row for each time, so the time itself breaks no tie
+    turns = with_neighbours(moments, "account_id", "ts_ms", "ts_ms", ["balance"], nxt=False)
+    was_below = F.coalesce(F.col("prev_balance") < 0, F.lit(False))
+    below = F.col("balance") < 0
+    part = turns.filter(below | was_below).withColumn("falls", (below & ~was_below).cast("long"))
+    numbered = with_running_sums(part, "account_id", ["ts_ms"], {"period": F.col("falls")}, hour)
+    return numbered.groupBy("account_id", "period").agg(
+        F.min("ts_ms").alias("start_ms"), F.min(F.when(~below, F.col("ts_ms"))).alias("end_ms"),
+        to_double(F.min("balance")).alias("lowest_balance")).drop("period")
+
+
+def audit_ledger_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every settled transfer with its parties' pools at its time, and whether both were in its own.
+
+    OUTSIDE: a party was in another pool; UNKNOWN: a party's pool is not known; else INSIDE. The funding
+    account is in no pool, so only the receiver of its transfers is judged. Copies count once.
+    """
+    sent = stage_table(ledger(spark, base_dir).dropDuplicates(["id"]).select("id", "from_id", "to_id", "pool_id", "ts_ms"),
+                       "settled-once")
+    probes = sent.select(F.explode(F.array("from_id", "to_id")).alias("account_id"), F.col("ts_ms").alias("t_ms")).distinct()
+    known = stage_table(pool_at(versions_from(tables.account_cdc(spark, base_dir)),
+                                probes.withColumn("probe_id", F.struct("account_id", "t_ms"))), "pools-at-times")
+
+    def pool_of(party: str) -> DataFrame:
+        return known.select(F.col("probe_id.account_id").alias(party), F.col("probe_id.t_ms").alias("ts_ms"),
+                            F.col("pool_id").alias(party.replace("_id", "_pool")))
+
+    funded = F.col("from_id") == MINT_ACCOUNT
+    outside = (~funded & (F.col("from_pool") != F.col("pool_id"))) | (F.col("to_pool") != F.col("pool_id"))
+    unknown = (~funded & F.col("from_pool").isNull()) | F.col("to_pool").isNull()
+    verdict = F.when(outside, "OUTSIDE").when(unknown, "UNKNOWN").otherwise("INSIDE")
+    return sent.join(pool_of("from_id"), ["from_id", "ts_ms"], "left").join(pool_of("to_id"), ["to_id", "ts_ms"], "left").select(
+        "id", "from_id", "to_id", "pool_id", "ts_ms", "from_pool", "to_pool", verdict.alias("verdict"))
+
+
 def daily_closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-of-day net position of every account for every day from its first movement to the
     ledger's last day, days without movement included."""
@@ -139,7 +186,11 @@ def round_trip_transfers(spark: SparkSession, base_dir: str, within_ms: int = 3_
                    F.col("amount").alias("x_amount"), F.col("ts_ms").alias("x_ts"))
     y = led.select(F.col("id").alias("second_id"), F.col("from_id").alias("y_from"), F.col("to_id").alias("y_to"),
                    F.col("amount").alias("y_amount"), F.col("ts_ms").alias("y_ts"))
-    cond = ((F.col("y_from") == F.col("x_to")) & (F.col("y_to") == F.col("x_from"))
+    # the answer lies in the same slot of time or in the next, so a busy pair's history is never joined as a whole
+    slot = F.floor(F.col("x_ts") / within_ms)
+    x = x.withColumn("x_slot", F.explode(F.array(slot, slot + 1)))
+    y = y.withColumn("y_slot", F.floor(F.col("y_ts") / within_ms))
+    cond = ((F.col("y_slot") == F.col("x_slot")) & (F.col("y_from") == F.col("x_to")) & (F.col("y_to") == F.col("x_from"))
             & (F.col("y_amount") == F.col("x_amount"))
             & (F.col("y_ts") > F.col("x_ts")) & (F.col("y_ts") - F.col("x_ts") <= within_ms))
     return x.join(y, cond, "inner").select(
@@ -278,3 +329,26 @@ SELECT x.id AS first_id, y.id AS second_id, x.from_id, x.to_id, x.amount, y.ts_m
 FROM l x JOIN l y ON y.from_id = x.to_id AND y.to_id = x.from_id AND y.amount = x.amount
 WHERE x.from_id <> x.to_id AND y.ts_ms - x.ts_ms > 0 AND y.ts_ms - x.ts_ms <= 3600000
 """
+
+OVERDRAFT_PERIODS_SQL = r"""
+WITH s AS (SELECT from_id AS a, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS d FROM transfer_ledger
+           UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) FROM transfer_ledger),
+m AS (SELECT a, ts_ms, SUM(d) AS d FROM s GROUP BY ALL),
+b AS (SELECT a, ts_ms, SUM(d) OVER (PARTITION BY a ORDER BY ts_ms) AS b FROM m),
+p AS (SELECT *, COUNT(*) FILTER (b >= 0) OVER (PARTITION BY a ORDER BY ts_ms) AS n FROM b),
+e AS (SELECT a, n, ts_ms FROM p WHERE b >= 0)
+SELECT p.a AS account_id, MIN(p.ts_ms) AS start_ms, MIN(e.ts_ms) AS end_ms, CAST(MIN(p.b) AS DOUBLE) AS lowest_balance
+FROM p LEFT JOIN e ON e.a = p.a AND e.n = p.n + 1 WHERE p.b < 0 GROUP BY p.a, p.n
+"""
+
+AUDIT_LEDGER_MEMBERSHIP_SQL = r"""
+WITH v AS (SELECT after.id AS id, after.poolid AS pool_id, source.lsn AS lsn, source.ts_ms AS ts_ms
+           FROM account_cdc WHERE after IS NOT NULL),
+t AS (SELECT DISTINCT id, from_id, to_id, pool_id, ts_ms FROM transfer_ledger),
+k AS (SELECT t.*, (SELECT max_by(struct_pack(p := v.pool_id), v.lsn) FROM v WHERE v.id = t.from_id AND v.ts_ms <= t.ts_ms).p AS from_pool,
+                  (SELECT max_by(struct_pack(p := v.pool_id), v.lsn) FROM v WHERE v.id = t.to_id AND v.ts_ms <= t.ts_ms).p AS to_pool FROM t)
+SELECT id, from_id, to_id, pool_id, ts_ms, from_pool, to_pool,
+       CASE WHEN (from_id <> 'mint' AND from_pool <> pool_id) OR to_pool <> pool_id THEN 'OUTSIDE'
+            WHEN (from_id <> 'mint' AND from_pool IS NULL) OR to_pool IS NULL THEN 'UNKNOWN' ELSE 'INSIDE' END AS verdict
+FROM k
+"""

@@ -34,7 +34,7 @@ from ledgerflow.sources import messages, sinks, tables
 COLUMNS = schemas.DECISION_COLUMNS
 
 
-def _finish(df: DataFrame, status: str, reason: str | None, balance=None, min_balance=None, prev_id=None,
+def finish(df: DataFrame, status: str, reason: str | None, balance=None, min_balance=None, prev_id=None,
             reason_col=None) -> DataFrame:
     return df.select(
         "log_pos", "id", "from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms",
@@ -84,10 +84,10 @@ def pre_gate(decoded: DataFrame, rules: DataFrame, window_ms: int):
     ruled = attach_rule(passed, rules)
     no_rule = ruled.filter(F.col("rule_seq").isNull())
     gate = ruled.filter(F.col("rule_seq").isNotNull())
-    done = (_finish(bad, schemas.QUARANTINED, schemas.MALFORMED)
-            .unionByName(_finish(self_t, schemas.DROPPED, schemas.SELF_TRANSFER))
-            .unionByName(_finish(slow, schemas.REJECTED, schemas.TOO_MANY_REQUESTS))
-            .unionByName(_finish(no_rule, schemas.QUARANTINED, schemas.NO_RULE)))
+    done = (finish(bad, schemas.QUARANTINED, schemas.MALFORMED)
+            .unionByName(finish(self_t, schemas.DROPPED, schemas.SELF_TRANSFER))
+            .unionByName(finish(slow, schemas.REJECTED, schemas.TOO_MANY_REQUESTS))
+            .unionByName(finish(no_rule, schemas.QUARANTINED, schemas.NO_RULE)))
     return done, gate
 
 
@@ -111,19 +111,21 @@ def gated(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, window_ms: in
     return done, stage_table(balances_as_of(stage_table(gate, "gate"), ledger, lag_ms), "gate-balances")
 
 
-def judge_balances(gate: DataFrame, ledger: DataFrame, lag_ms: int, balance_mode: str) -> DataFrame:
-    """Stages 5 and 6 for rows that reach the gate."""
+def judge_balances(gate: DataFrame, ledger: DataFrame, lag_ms: int, balance_mode: str, previous=None) -> DataFrame:
+    """Stages 5 and 6 for rows that reach the gate. ``previous`` adds ``prev_id`` to the accepted ones; by
+    default it is the sender's accepted transfer before, in time order."""
     g = gate.withColumn("__bal", F.col(f"{balance_mode}_balance"))
     ok_gate = g["__bal"] > F.col("min_balance").cast(MONEY)
-    acc = with_neighbours(g.filter(ok_gate), "from_id", "ts_ms", "seq", ["id"], prev=True, nxt=False)
+    accepted = g.filter(ok_gate)
+    acc = previous(accepted) if previous else with_neighbours(accepted, "from_id", "ts_ms", "seq", ["id"], nxt=False)
     first_seen = ledger.groupBy(F.col("id").alias("__lid")).agg(F.min("ts_ms").alias("__lts"))
     acc = acc.join(first_seen, acc["prev_id"] == first_seen["__lid"], "left")
     settled = F.col("prev_id").isNull() | (
         F.col("__lts").isNotNull() & (F.col("__lts") + F.lit(lag_ms) < F.col("ts_ms")))
     balance, least = to_double("__bal"), F.col("min_balance")
-    accepted = _finish(acc, schemas.ACCEPTED, None, balance, least, F.col("prev_id"),
+    accepted = finish(acc, schemas.ACCEPTED, None, balance, least, F.col("prev_id"),
                        F.when(~settled, F.lit(schemas.TRANSFER_IN_PROGRESS)))
-    return _finish(g.filter(~ok_gate), schemas.REJECTED, schemas.INSUFFICIENT_BALANCE, balance, least).unionByName(accepted)
+    return finish(g.filter(~ok_gate), schemas.REJECTED, schemas.INSUFFICIENT_BALANCE, balance, least).unionByName(accepted)
 
 
 def process_transfers(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS,

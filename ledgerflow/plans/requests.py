@@ -99,11 +99,38 @@ def throttle_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_table(remove_self_transfers(ok_requests(spark, base_dir)), "throttle-input")
 
 
+def _throttled(rows: DataFrame, window_ms: int) -> DataFrame:
+    t = throttle(rows.select("log_pos", "seq", "from_id", "ts_ms"), "from_id", "ts_ms", "seq", window_ms)
+    return t.select("log_pos", "from_id", "ts_ms", "passes", "last_pass_ms")
+
+
 def throttle_requests(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS) -> DataFrame:
     """Per sender: does each request pass the rate limit, and when was the sender's last pass."""
-    rows = throttle_input(spark, base_dir).select("log_pos", "seq", "from_id", "ts_ms")
-    t = throttle(rows, "from_id", "ts_ms", "seq", window_ms)
-    return t.select("log_pos", "from_id", "ts_ms", "passes", "last_pass_ms")
+    return _throttled(throttle_input(spark, base_dir), window_ms)
+
+
+def throttle_hot_sender(spark: SparkSession, base_dir: str, window_ms: int = schemas.THROTTLE_WINDOW_MS) -> DataFrame:
+    """The same limit on the gateway's topic, where some senders never pause for a whole window."""
+    rows = remove_self_transfers(messages.ok_transfers(tables.gateway_messages(spark, base_dir)))
+    return _throttled(stage_table(rows, "gateway-requests"), window_ms)
+
+
+def repair_quarantined_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which quarantined messages only had outdated names, extra members or quoted numbers, and the
+    transfers they mean."""
+    return messages.repair_messages(tables.request_messages(spark, base_dir)).drop("msg_value")
+
+
+def write_repaired(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Publish repaired messages for the request topic and keep the others in quarantine. Both folders are
+    overwritten, so a rerun publishes nothing twice."""
+    from ledgerflow.sources.sinks import write_messages
+    found = stage_table(messages.repair_messages(tables.request_messages(spark, base_dir)), "repaired")
+    paths = {k: f"{out_dir}/{k}" for k in ("requests", "quarantine")}
+    write_messages(found.filter("repaired").select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").alias("value")),
+                   paths["requests"], mode="overwrite")
+    found.filter("not repaired").select("log_pos", "msg_value").write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
 
 
 def previous_transfer(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.money import MONEY, money, to_double
 from ledgerflow.operators.asof import account_totals
-from ledgerflow.operators.ordered import with_neighbours
-from ledgerflow.plans.processing import COLUMNS, pre_gate
+from ledgerflow.operators.ordered import time_bucket, with_neighbours, with_running_sums
+from ledgerflow.plans import admission
+from ledgerflow.plans.processing import COLUMNS, check_balance_mode, pre_gate
 from ledgerflow.session import ship_library, stage_table
 from ledgerflow.sources import messages, tables
 
-def _iterate(g: DataFrame, balance_mode: str, bucket_ms: int = 3_600_000):
+
+def _iterate(g: DataFrame, balance_mode: str):
     """Fixed-point iteration of the verdicts (see the module notes). ``g`` has ``log_pos``,
-    ``seq``, ``from_id``, ``to_id``, ``ts_ms``, decimal ``__amt``, ``__min`` and opening totals
+    ``seq``, ``from_id``, ``to_id`` (any keys that name the accounts), ``ts_ms``, decimal ``__amt``, ``__min`` and opening totals
     ``o_from_in``, ``o_from_out``, ``o_to_in``. Returns ``(log_pos, balance, accepted)``."""
-    from ledgerflow.operators.ordered import with_running_sums
     z = F.lit(0).cast(MONEY)
-    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("long")
+    bucket = time_bucket("ts_ms", "seq")
     cols = ["log_pos", "seq", "from_id", "to_id", "ts_ms", "__amt", "__min", "o_from_in", "o_from_out", "o_to_in"]
     base = g.select(*[F.coalesce(F.col(c), z).alias(c) if c.startswith("o_") else F.col(c) for c in cols])
 
@@ -75,10 +76,13 @@ def _iterate(g: DataFrame, balance_mode: str, bucket_ms: int = 3_600_000):
 
 
 def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
-           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
-    """The settled decision table (same columns and statuses as processing)."""
-    if balance_mode not in ("cross", "sender"):
-        raise ValueError("balance_mode must be 'cross' or 'sender'")
+           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross", by_pool: bool = False) -> DataFrame:
+    """The settled decision table (same columns and statuses as processing).
+
+    With ``by_pool`` an accepted transfer changes only what later requests of its own pool see; requests
+    without a pool form one pool. The opening ledger counts for all pools.
+    """
+    check_balance_mode(balance_mode)
     ship_library(decoded.sparkSession)
     decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
@@ -88,6 +92,10 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     g = (gate.join(tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("o_from_in"),
                               F.col("outflow").alias("o_from_out")), "from_id", "left")
          .join(tot.select(F.col("account_id").alias("to_id"), F.col("inflow").alias("o_to_in")), "to_id", "left"))
+    if by_pool:
+        for party in ("from_id", "to_id"):
+            own = F.struct(F.col("pool_id").isNull().alias("no_pool"), F.coalesce("pool_id", F.lit("")).alias("pool"), party)
+            g = g.withColumn(party, F.when(F.col(party).isNotNull(), own))
     verdicts = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
                                  "o_from_in", "o_from_out", "o_to_in"), balance_mode)
     settled = stage_table(gate.join(verdicts, "log_pos"), "settled")
@@ -112,6 +120,60 @@ def settle_transfers(spark: SparkSession, base_dir: str, opening_before_ms: int
                   opening_before_ms, window_ms, balance_mode)
 
 
+def settle_transfers_by_pool(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
+                             window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+    """Settle the period's requests pool by pool: a request sees accepted transfers of its own pool only.
+    ``write_settlement`` stores the result, and ``requests.cross_pool_accounts`` lists the accounts whose
+    balance the pools see differently."""
+    decoded = messages.decode_transfers(tables.request_messages(spark, base_dir))
+    return settle(decoded, tables.balance_rules(spark, base_dir), tables.transfer_ledger(spark, base_dir),
+                  opening_before_ms, window_ms, balance_mode, by_pool=True)
+
+
+def settle_submitted_forms(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
+                           window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+    """Submitted forms all the way: admission, then settlement of the admitted ones in the order of their
+    admission. Refused forms are REFUSED for their first violation."""
+    forms = stage_table(admission.admit_requests(spark, base_dir), "admission")
+    return settle_forms(forms, tables.balance_rules(spark, base_dir), tables.transfer_ledger(spark, base_dir),
+                        opening_before_ms, window_ms, balance_mode)
+
+
+def settle_forms(forms: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
+                 window_ms: int = schemas.THROTTLE_WINDOW_MS, balance_mode: str = "cross") -> DataFrame:
+    """Settle admission decisions (``forms``, a stored table); one row for each form."""
+    parties = ["from_id", "to_id", "pool_id", "pool_type", "amount", "ts_ms"]
+    # the form's number stands for its transfer id, so that the previous transfer names the previous form
+    admitted = forms.filter(F.col("status") == schemas.ADMITTED).select(
+        F.col("request_no").alias("log_pos"), F.col("request_no").alias("seq"), F.col("request_no").cast("string").alias("id"),
+        *parties, F.lit(schemas.OK).alias("status"))
+    settled = settle(admitted, rules, ledger, opening_before_ms, window_ms, balance_mode).select(
+        F.col("log_pos").alias("request_no"), *parties, "balance", "min_balance",
+        F.col("prev_id").cast("long").alias("prev_request_no"), "status", "reason")
+    refused = forms.filter(F.col("status") == schemas.REFUSED).select(
+        "request_no", *parties, F.lit(None).cast("double").alias("balance"), F.lit(None).cast("double").alias("min_balance"),
+        F.lit(None).cast("long").alias("prev_request_no"), "status", F.col("violations")[0].alias("reason"))
+    return settled.unionByName(refused)
+
+
+def write_form_settlement(forms: DataFrame, decisions: DataFrame, ledger: DataFrame, out_dir: str,
+                          opening_before_ms: int = schemas.OPENING_BEFORE_MS) -> dict[str, str]:
+    """Write what admission publishes and refuses, and what settlement of the admitted forms leaves: decision
+    table, closing ledger, transfer messages and error lines. Transfers carry the id that admission gave them.
+    Everything is overwritten, so a rerun gives the same ledger."""
+    from ledgerflow.plans.processing import transfer_messages
+    from ledgerflow.sources import sinks
+    ids = forms.select("request_no", "id")
+    named = decisions.filter(F.col("status") != schemas.REFUSED).join(ids, "request_no").withColumn(
+        "log_pos", F.col("request_no"))
+    paths = {f"admission_{k}": v for k, v in admission.write_admission(forms, f"{out_dir}/admission").items()}
+    paths |= write_settlement(named, ledger, out_dir, opening_before_ms)
+    paths["transfers"] = f"{out_dir}/transfers"
+    stored = decisions.sparkSession.read.parquet(paths["decisions"])
+    sinks.write_messages(transfer_messages(stored), paths["transfers"], mode="overwrite")
+    return paths
+
+
 def closing_ledger(decisions: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS) -> DataFrame:
     """Opening ledger rows plus every accepted transfer: the ledger after settlement."""
     opening = ledger.filter(F.col("ts_ms") < opening_before_ms)
@@ -132,7 +194,6 @@ def write_settlement(decisions: DataFrame, ledger: DataFrame, out_dir: str,
     return {k: f"{out_dir}/{k}" for k in ("decisions", "ledger", "errors")}
 
 
-
 def settled_ledger(spark: SparkSession, base_dir: str, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
                    balance_mode: str = "cross") -> DataFrame:
     """The ledger as settlement leaves it: opening rows plus every accepted transfer of the

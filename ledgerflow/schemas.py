@@ -76,6 +76,7 @@ BALANCE_RULES = T.StructType([
 
 TABLES = {
     "request_messages": REQUEST_MESSAGES,
+    "gateway_messages": REQUEST_MESSAGES,
     "ingress_requests": INGRESS_REQUESTS,
     "account_cdc": ACCOUNT_CDC,
     "transfer_ledger": TRANSFER_LEDGER,

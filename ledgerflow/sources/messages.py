@@ -6,9 +6,9 @@ string-or-null text fields and unquoted numbers for ``amount`` and ``timestamp``
 is quarantined as MALFORMED instead of failing the job. A missing ``amount`` reads as 0.0 and a
 missing ``timestamp`` as 0, as the record's primitive fields would.
 
-The whole check runs inside the JVM: ``try_parse_json`` (which rejects broken JSON, ``NaN``
-and repeated keys) gives each value's JSON type, and one anchored regular expression rejects
-trailing content after the object.
+The whole check runs inside the JVM. ``try_parse_json`` rejects broken JSON, ``NaN`` and repeated keys;
+one anchored regular expression rejects trailing content; and one test of the parsed value's schema
+decides whether all members fit. Only messages that fail are looked at member by member.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ NULL_SENDER = "NULL_SENDER"
 BAD_ID = "BAD_ID"
 
 _TEXT_FIELDS = ["id", "fromId", "toId", "poolId", "poolType"]
+_VALUES = ["v_id", "v_from", "v_to", "v_pool", "v_type", "v_amount", "v_ts"]
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 # One JSON object with scalar members only, and nothing after it (possessive quantifiers keep
@@ -53,22 +54,39 @@ def _materialize(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(row)))
 
 
+def _usable_schema() -> str:
+    """Pattern of the schema string of an object whose members all fit the transfer record. Members are
+    listed in the order of their names."""
+    kinds = dict.fromkeys(_TEXT_FIELDS, "STRING|VOID") | {
+        "amount": r"DECIMAL\([0-9,]+\)|DOUBLE|FLOAT|VOID|" + "|".join(_INTEGER_TYPES),
+        "timestamp": "VOID|" + "|".join(_INTEGER_TYPES), "fromId": "STRING"}
+    members = "".join(rf"(?:{name}: (?:{kinds[name]})(?:, |>))" + ("" if name == "fromId" else "?")
+                      for name in sorted(kinds))
+    return rf"^OBJECT<{members}\z"
+
+
+def _is_whole(text: Column) -> Column:
+    """Whether nothing follows the JSON value in ``text``, whatever it nests: put in an object in front of
+    a member with an unforeseeable name, both must be found."""
+    mark = F.sha2(text, 256)
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"'), mark, F.lit('":0}'))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & F.array_contains(F.json_object_keys(wrapped), mark)
+                      & (F.size(F.json_object_keys(wrapped)) == 2), F.lit(False))
+
+
 def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Messages with candidate values ``v_*``, ``defect`` and ``defect_field`` columns."""
     text = F.col("msg_value").cast("string")
     step1 = _materialize(
-        messages, keep,
+        messages, list(dict.fromkeys([*keep, "msg_value"])),
         parsed=F.try_parse_json(text),
-        keys=F.json_object_keys(text),
         flat=F.coalesce(text.rlike(FLAT_OBJECT_PATTERN), F.lit(False)),
     )
     p = F.col("parsed")
     step2 = _materialize(
-        step1, keep + ["keys", "flat"],
-        parsed_ok=p.isNotNull(),
-        whole=F.schema_of_variant(p),
-        # candidate values, kept only when the message turns out usable; the variant itself
-        # (which may carry kilobytes of unknown members) is not carried further
+        step1, list(dict.fromkeys([*keep, "msg_value", "flat"])),
+        whole=F.coalesce(F.schema_of_variant(p), F.lit("")),
+        # candidate values, kept only when the message turns out usable
         v_id=F.try_variant_get(p, "$.id", "string"),
         v_from=F.try_variant_get(p, "$.fromId", "string"),
         v_to=F.try_variant_get(p, "$.toId", "string"),
@@ -77,43 +95,35 @@ def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
         v_amount=F.try_variant_get(p, "$.amount", "double"),
         v_ts=F.try_variant_get(p, "$.timestamp", "bigint"),
     )
-    # base JSON type of each transfer member, read from the object's schema string
-    # ("OBJECT<amount: DECIMAL(4,2), fromId: STRING, ...>"); empty when the member is absent
-    for w in schemas.TRANSFER_WIRE_FIELDS:
-        found = F.regexp_extract(F.col("whole"), rf"(?:^OBJECT<|, ){w}: ([A-Z_]+)", 1)
-        step2 = step2.withColumn(f"t_{w}", F.when(found != "", found))
-    t = {w: F.col(f"t_{w}") for w in schemas.TRANSFER_WIRE_FIELDS}
     whole = F.col("whole")
-    nested = (F.instr(F.substring(whole, 8, 1 << 30), "OBJECT<") + F.instr(whole, "ARRAY<")) > 0
-    bad_json = (~F.col("parsed_ok") | F.col("keys").isNull() | ~F.coalesce(whole.startswith("OBJECT<"), F.lit(False))
-                | (~F.col("flat") & ~nested))
-    known = F.array(*[F.lit(k) for k in schemas.TRANSFER_WIRE_FIELDS])
-    unknown = F.array_except(F.col("keys"), known)
-
-    def bad_text(w):
-        return t[w].isNotNull() & ~t[w].isin("STRING", "VOID")
-
-    bad_amount = t["amount"].isNotNull() & ~(
-        t["amount"].isin("VOID", "DOUBLE", "FLOAT", *_INTEGER_TYPES) | t["amount"].startswith("DECIMAL"))
-    bad_ts = t["timestamp"].isNotNull() & ~t["timestamp"].isin("VOID", *_INTEGER_TYPES)
-    type_checks = [(w, bad_text(w)) for w in _TEXT_FIELDS] + [("amount", bad_amount), ("timestamp", bad_ts)]
-    bad_type_field = F.coalesce(*[F.when(cond, F.lit(w)) for w, cond in type_checks])
-    null_sender = t["fromId"].isNull() | (t["fromId"] == "VOID")
-    bad_id = ~F.coalesce(F.col("v_id").rlike(UUID_PATTERN), F.lit(False))
+    usable = F.col("flat") & whole.rlike(_usable_schema()) & F.coalesce(F.col("v_id").rlike(UUID_PATTERN), F.lit(False))
+
+    # for the others: the members' names and JSON types, from the schema string
+    # ("OBJECT<amount: DECIMAL(4,2), fromId: STRING, ...>"); empty when a member is absent
+    def type_of(name: str) -> Column:
+        return F.regexp_extract(whole, rf"(?:^OBJECT<|, ){name}: ([A-Z_]+)", 1)
+
+    step3 = _materialize(
+        step2, keep + _VALUES, usable=usable,
+        keys=F.when(~usable & whole.startswith("OBJECT<") & (F.col("flat") | _is_whole(text)), F.json_object_keys(text)),
+        types=F.when(~usable, F.struct(*(type_of(w).alias(w) for w in schemas.TRANSFER_WIRE_FIELDS))))
+    unknown = F.array_except(F.col("keys"), F.array(*[F.lit(k) for k in schemas.TRANSFER_WIRE_FIELDS]))
+    t = F.col("types")
+    allowed = dict.fromkeys(_TEXT_FIELDS, ["STRING"]) | {
+        "amount": ["DOUBLE", "FLOAT", "DECIMAL", *_INTEGER_TYPES], "timestamp": _INTEGER_TYPES}
+    bad_type_field = F.coalesce(*[F.when(~t[w].isin("", "VOID", *allowed[w]), F.lit(w)) for w in schemas.TRANSFER_WIRE_FIELDS])
+
     def v(defect: str, field: Column) -> Column:
         return F.struct(F.lit(defect).alias("d"), field.cast("string").alias("f"))
 
-    verdict = (
-        F.when(bad_json, v(BAD_JSON, F.lit(None)))
+    verdict = F.when(~F.col("usable"), (
+        F.when(F.col("keys").isNull(), v(BAD_JSON, F.lit(None)))
         .when(F.size(unknown) > 0, v(UNKNOWN_FIELD, F.array_min(unknown)))
         .when(bad_type_field.isNotNull(), v(BAD_TYPE, bad_type_field))
-        .when(null_sender, v(NULL_SENDER, F.lit("fromId")))
-        .when(bad_id, v(BAD_ID, F.lit("id")))
-    )
-    values = ["v_id", "v_from", "v_to", "v_pool", "v_type", "v_amount", "v_ts"]
-    step3 = _materialize(step2, keep + values, verdict=verdict)
-    return step3.select(*keep, *values, F.col("verdict.d").alias("defect"),
-                        F.col("verdict.f").alias("defect_field"))
+        .when(t["fromId"].isin("", "VOID"), v(NULL_SENDER, F.lit("fromId")))
+        .otherwise(v(BAD_ID, F.lit("id")))))
+    step4 = _materialize(step3, keep + _VALUES, verdict=verdict)
+    return step4.select(*keep, *_VALUES, F.col("verdict.d").alias("defect"), F.col("verdict.f").alias("defect_field"))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -160,3 +170,42 @@ def ok_transfers(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     """Only the requests that decoded cleanly."""
     cols = DECODED_COLUMNS + list(keep or [])
     return decode_messages(messages, keep).filter(F.col("status") == schemas.OK).select(*cols)
+
+
+_NUMBER_TEXT = rf"^{_NUM}\z"
+
+
+def in_current_format(text: Column) -> Column:
+    """A request message's JSON object rewritten in the current format: ``from`` and ``to`` get their present
+    names unless those are taken, other unknown members go, and quoted numbers lose their quotes."""
+    p = F.try_parse_json(text)
+
+    def member(name: str) -> Column:
+        return F.try_variant_get(p, f"$.{name}", "variant")
+
+    def written(name: str) -> Column:
+        value = member(name)
+        if name in ("fromId", "toId"):
+            value = F.coalesce(value, member(name.removesuffix("Id")))
+        as_json = F.to_json(value)
+        if name in ("amount", "timestamp"):
+            quoted = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+            as_json = F.when(quoted.rlike(_NUMBER_TEXT), quoted).otherwise(as_json)
+        return F.concat(F.lit(f'"{name}":'), as_json)
+
+    return F.concat(F.lit("{"), F.concat_ws(",", *map(written, schemas.TRANSFER_WIRE_FIELDS)), F.lit("}"))
+
+
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """Every quarantined message with ``msg_value`` rewritten in the current format and what it then decodes
+    to: ``log_pos, repaired, msg_value`` and the transfer's columns. Messages that are broken JSON, or still
+    don't fit after that, have ``repaired`` false, their own ``msg_value`` and no transfer."""
+    bad = decode_messages(messages, ["msg_value"]).filter(F.col("status") == schemas.MALFORMED).select(
+        "log_pos", "defect", F.col("msg_value").alias("original"))
+    text = F.when(F.col("defect") != BAD_JSON, in_current_format(F.col("original").cast("string")))
+    again = decode_messages(_materialize(bad, ["log_pos", "original"], msg_value=text.cast("binary")),
+                            ["original", "msg_value"])
+    repaired = F.col("status") == schemas.OK
+    return again.select("log_pos", repaired.alias("repaired"),
+                        F.when(repaired, F.col("msg_value")).otherwise(F.col("original")).alias("msg_value"),
+                        *schemas.TRANSFER_COLUMNS)

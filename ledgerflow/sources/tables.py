@@ -35,6 +35,11 @@ def request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, "request_messages"))
 
 
+def gateway_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic of senders that never pause; same message format as the request topic."""
+    return spread(read_table(spark, base_dir, "gateway_messages"))
+
+
 def ingress_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ingress_requests")
 

@@ -7,22 +7,27 @@ Parquet messages with the same columns, which is how stored feeds are replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 
 
+def unique_position(offset: str, partition: str) -> Column:
+    """One number for a message's partition and offset; it rises with the offset."""
+    return F.shiftleft(F.col(offset).cast("long"), 16) + F.col(partition)
+
+
 def read_request_topic(spark: SparkSession, topic: str = "transfer_requests", kafka: dict | None = None,
                        path: str | None = None, starting_offsets: str = "latest") -> DataFrame:
-    """The request topic as a stream with the stored message columns (``log_pos`` is the
-    broker offset when reading from Kafka). The message key is carried but never used to
-    decode the transfer."""
+    """The request topic as a stream with the stored message columns. A broker numbers each partition on its
+    own, so ``log_pos`` puts the offset first and the partition last (up to 65,536 partitions), which no two
+    messages share. The message key is carried but never used to decode the transfer."""
     if kafka:
         raw = (spark.readStream.format("kafka").options(**kafka).option("subscribe", topic)
                .option("startingOffsets", starting_offsets).load())
         return raw.select(
-            F.col("offset").alias("log_pos"), F.col("topic"), F.col("partition").alias("kafka_partition"),
+            unique_position("offset", "partition").alias("log_pos"), F.col("topic"), F.col("partition").alias("kafka_partition"),
             F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_ts"),
             F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
     if path is None:

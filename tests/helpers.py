@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from ledgerflow import schemas
 
-TABLE_NAMES = ["request_messages", "ingress_requests", "account_cdc", "transfer_ledger", "balance_rules"]
+TABLE_NAMES = ["request_messages", "gateway_messages", "ingress_requests", "account_cdc", "transfer_ledger", "balance_rules"]
 
 
 def write_tables(spark, tables: dict) -> str:

@@ -10,7 +10,7 @@ import json
 import re
 from decimal import Decimal
 
-UUID_RE = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+UUID_RE = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
 WIRE = ["id", "fromId", "toId", "poolId", "poolType", "amount", "timestamp"]
 
 
@@ -57,7 +57,7 @@ def decode(value: bytes | None):
             return "MALFORMED", "BAD_TYPE", k, None
     if obj.get("fromId") is None:
         return "MALFORMED", "NULL_SENDER", "fromId", None
-    if not isinstance(obj.get("id"), str) or not UUID_RE.match(obj["id"]):
+    if not isinstance(obj.get("id"), str) or not UUID_RE.fullmatch(obj["id"]):
         return "MALFORMED", "BAD_ID", "id", None
     amount = obj.get("amount")
     ts = obj.get("timestamp")
@@ -67,6 +67,27 @@ def decode(value: bytes | None):
     return "OK", None, None, rec
 
 
+NUMBER_RE = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def repair(value: bytes | None):
+    """The record that a quarantined message means once names, members and quotes are put right, or None."""
+    try:
+        obj = json.loads((value or b"").decode("utf-8", errors="replace"), object_pairs_hook=_pairs, parse_constant=_no_constant)
+    except (ValueError, _Dup):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    for old, new in (("from", "fromId"), ("to", "toId")):
+        if old in obj and new not in obj:
+            obj[new] = obj[old]
+    obj = {k: v for k, v in obj.items() if k in WIRE}
+    for k in ("amount", "timestamp"):
+        if isinstance(obj.get(k), str) and NUMBER_RE.fullmatch(obj[k]):
+            obj[k] = json.loads(obj[k])
+    return decode(json.dumps(obj).encode())[3]
+
+
 def dec(x) -> Decimal:
     return Decimal(repr(float(x)))
 
@@ -139,9 +160,11 @@ def decoded_rows(messages):
     return out
 
 
-def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross"):
-    """Decision per log_pos: dict(status, reason, balance, min_balance, prev_id)."""
+def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross", by_arrival=False):
+    """Decision per log_pos: dict(status, reason, balance, min_balance, prev_id). With ``by_arrival`` a sender's
+    requests are throttled and followed in the order in which they reached the topic, not by their own times."""
     rows = decoded_rows(messages)
+    arrived = {m["log_pos"]: m["kafka_ts"] for m in messages}
     idx = LedgerIndex(ledger, lag_ms)
     first_seen = {}
     for r in ledger:
@@ -155,7 +178,15 @@ def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross"):
             res[r["log_pos"]] = dict(status="DROPPED", reason="SELF_TRANSFER", balance=None, min_balance=None, prev_id=None)
         else:
             pending.append(r)
-    th = throttle([(r["log_pos"], r["ts_ms"], r["seq"], r["from_id"]) for r in pending], window_ms)
+    if by_arrival:
+        th, last = {}, {}
+        for r in sorted(pending, key=lambda r: (arrived[r["log_pos"]], r["log_pos"])):
+            passes = r["from_id"] not in last or r["ts_ms"] - last[r["from_id"]] >= window_ms
+            th[r["log_pos"]] = (passes,)
+            if passes:
+                last[r["from_id"]] = r["ts_ms"]
+    else:
+        th = throttle([(r["log_pos"], r["ts_ms"], r["seq"], r["from_id"]) for r in pending], window_ms)
     gated = []
     for r in pending:
         if not th[r["log_pos"]][0]:
@@ -176,7 +207,7 @@ def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross"):
         if ok:
             gated.append(r)
     last = {}
-    for r in sorted(gated, key=lambda r: (r["from_id"], r["ts_ms"], r["seq"])):
+    for r in sorted(gated, key=lambda r: (arrived[r["log_pos"]] if by_arrival else r["ts_ms"], r["seq"])):
         prev = last.get(r["from_id"])
         d = res[r["log_pos"]]
         d["prev_id"] = prev
@@ -186,8 +217,11 @@ def process(messages, rules, ledger, window_ms=5000, lag_ms=0, mode="cross"):
     return res
 
 
-def settle(messages, rules, ledger, opening_before_ms=1769904000000, window_ms=5000, mode="cross"):
-    rows = decoded_rows(messages)
+def settle(messages, rules, ledger, opening_before_ms=1769904000000, window_ms=5000, mode="cross", by_pool=False):
+    return settle_rows(decoded_rows(messages), rules, ledger, opening_before_ms, window_ms, mode, by_pool)
+
+
+def settle_rows(rows, rules, ledger, opening_before_ms=1769904000000, window_ms=5000, mode="cross", by_pool=False):
     res = {}
     pending = []
     for r in rows:
@@ -215,20 +249,23 @@ def settle(messages, rules, ledger, opening_before_ms=1769904000000, window_ms=5
             continue
         gate.append((r, rule))
     last = {}
+    moved_in, moved_out = {}, {}
     for r, rule in sorted(gate, key=lambda x: (x[0]["ts_ms"], x[0]["seq"])):
-        f, t = r["from_id"], r["to_id"]
-        if mode == "cross":
-            bal = (inc.get(t, Decimal(0)) if t is not None else Decimal(0)) - out.get(f, Decimal(0))
-        else:
-            bal = inc.get(f, Decimal(0)) - out.get(f, Decimal(0))
+        f, t, pool = r["from_id"], r["to_id"], r["pool_id"] if by_pool else 0
+
+        def total(opening, moved, account):
+            return opening.get(account, Decimal(0)) + moved.get((pool, account), Decimal(0))
+
+        receiver = t if mode == "cross" else f
+        bal = (total(inc, moved_in, receiver) if receiver is not None else Decimal(0)) - total(out, moved_out, f)
         ok = bal > dec(rule["min_balance"])
         d = dict(status="ACCEPTED" if ok else "REJECTED", reason=None if ok else "INSUFFICIENT_BALANCE",
                  balance=float(bal), prev_id=None)
         if ok:
             a = dec(r["amount"])
-            out[f] = out.get(f, Decimal(0)) + a
+            moved_out[pool, f] = moved_out.get((pool, f), Decimal(0)) + a
             if t is not None:
-                inc[t] = inc.get(t, Decimal(0)) + a
+                moved_in[pool, t] = moved_in.get((pool, t), Decimal(0)) + a
             d["prev_id"] = last.get(f)
             last[f] = r["id"]
         res[r["log_pos"]] = d

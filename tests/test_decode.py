@@ -37,6 +37,11 @@ CASES = [
     ('{"id":"%s","fromId":"a"} trailing' % uid(4), "MALFORMED", "BAD_JSON", None),
     ('{"id":"%s","fromId":"a"}{"x":1}' % uid(5), "MALFORMED", "BAD_JSON", None),
     ('[1, 2]', "MALFORMED", "BAD_JSON", None),
+    ('{"id":"%s","fromId":{"a":[1]}} trailing' % uid(5), "MALFORMED", "BAD_JSON", None),
+    ('{"id":"%s","fromId":{"a":[1]}}}' % uid(5), "MALFORMED", "BAD_JSON", None),
+    ('{"id":"%s","fromId":{"a":[1]}},"b":{"c":1}' % uid(5), "MALFORMED", "BAD_JSON", None),
+    ('{"id":"%s","fromId":{"a":[1]}} ' % uid(5), "MALFORMED", "BAD_TYPE", "fromId"),
+    ({"id": uid(5), "fromId": "a", "amount: STRING, x": 1}, "MALFORMED", "UNKNOWN_FIELD", "amount: STRING, x"),
     ({"id": uid(6), "from": "a", "to": "b"}, "MALFORMED", "UNKNOWN_FIELD", "from"),
     ({"id": uid(7), "fromId": "a", "memo": "x", "extra": 1}, "MALFORMED", "UNKNOWN_FIELD", "extra"),
     ({"id": uid(8), "fromId": "a", "amount": "13.01"}, "MALFORMED", "BAD_TYPE", "amount"),
@@ -63,8 +68,8 @@ def test_decode_edge_cases(spark):
         else:
             assert i not in report
     # strings are kept exactly and missing numbers read as zero
-    assert got[16].from_id == "a " and got[16].to_id == "\t"
-    assert got[16].amount == 0.0 and got[16].ts_ms == 0
+    last = got[len(CASES) - 1]
+    assert (last.from_id, last.to_id, last.amount, last.ts_ms) == (CASES[-1][0]["fromId"], "\t", 0.0, 0)
     assert got[0].seq == 0 and got[0].amount == 1.5 and got[0].ts_ms == 7
 
 
@@ -96,3 +101,33 @@ def test_request_reports(spark):
     assert {r.from_id: r.requests for r in requests.hot_sender_share(spark, base).collect()} == {"a": 3, "b": 1}
     assert requests.late_requests(spark, base).count() == 0
     assert [r[0] for r in requests.cross_pool_accounts(spark, base).collect()] == ["b"]
+
+
+def _check_repairs(spark, base):
+    sent = {m["log_pos"]: m["msg_value"] for m in read_parquet_rows(f"{base}/request_messages.parquet")}
+    got = {r.log_pos: r for r in requests.repair_quarantined_messages(spark, base).collect()}
+    assert set(got) == {p for p, v in sent.items() if rm.decode(v)[0] != "OK"}
+    for p, r in got.items():
+        record = rm.repair(sent[p])
+        assert (r.repaired, r[2:]) == (record is not None, tuple((record or dict.fromkeys(range(7))).values())), sent[p]
+    return got
+
+
+def test_repairs_match_model(spark, odd_dir):
+    got = _check_repairs(spark, odd_dir)
+    assert {r.repaired for r in got.values()} == {True, False}
+
+
+def test_repairs_of_hand_made_messages(spark, tmp_path):
+    # made up for the test: old names, taken names, quoted numbers and texts that must stay as they are
+    one = {"id": uid(1), "fromId": "a"}
+    sent = [{"id": uid(1), "from": 'a"\\ \u00e9\n', "to": None, "x": {"y": [1]}}, one | {"from": "b", "to": "c"}, one | {"fromId": None, "from": "b"},
+            one | {"amount": "1e2", "timestamp": "17"}, one | {"amount": " 1"}, one | {"amount": "01"}, one | {"timestamp": "1.5"},
+            one | {"amount": "1\n"}, one | {"From": "b", "amount": "-0.5"}, {"id": uid(1), "from": 5}, "{broken", one]
+    base = write_tables(spark, {"request_messages": [message(i, v) for i, v in enumerate(sent)]})
+    got = _check_repairs(spark, base)
+    assert [got[i].repaired for i in range(11)] == [True, True, False, True, False, False, False, False, True, False, False]
+    for _ in range(2):
+        paths = requests.write_repaired(spark, base, str(tmp_path / "out"))
+        assert spark.read.json(paths["requests"]).count() == 4
+        assert {bytes(r.msg_value) for r in spark.read.parquet(paths["quarantine"]).collect() if r.log_pos == 10} == {b"{broken"}

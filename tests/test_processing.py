@@ -148,3 +148,59 @@ def test_write_outputs(spark, sf_small, tmp_path):
     assert spark.read.json(paths["transfers"]).count() == n_acc
     n_err = d.filter("reason in ('TOO_MANY_REQUESTS','INSUFFICIENT_BALANCE','TRANSFER_IN_PROGRESS')").count()
     assert spark.read.text(paths["errors"]).count() == n_err
+
+
+def test_settling_by_pool_matches_model(spark, odd_dir):
+    msgs, rules, led = (read_parquet_rows(f"{odd_dir}/{t}.parquet") for t in ("request_messages", "balance_rules", "transfer_ledger"))
+    got = {r.log_pos: r for r in settlement.settle_transfers_by_pool(spark, odd_dir).collect()}
+    _check(got, rm.settle(msgs, rules, led, by_pool=True))
+
+
+def test_pools_do_not_see_each_other(spark):
+    # made up for the test: a pays in two pools, and once in none
+    spec = [("p", 50), ("q", 10), ("p", 10), (None, 1), (None, 1)]
+    msgs = [message(i, transfer(uid(i), "a", "b" if i < 4 else None, float(x), 10_000 * (i + 1), pool_id=p))
+            for i, (p, x) in enumerate(spec)]
+    base = write_tables(spark, {"request_messages": msgs, "balance_rules": [rule(1, "easy", -40)]})
+    got = {r.log_pos: (r.balance, r.prev_id) for r in settlement.settle_transfers_by_pool(spark, base).collect()}
+    assert got == {0: (0.0, None), 1: (0.0, uid(0)), 2: (0.0, uid(1)), 3: (0.0, uid(2)), 4: (-1.0, uid(3))}
+
+
+def test_settled_forms_match_model(spark, sf_small, tmp_path):
+    from ledgerflow.plans import admission
+    from ledgerflow.sources import tables
+    forms = admission.admit_requests(spark, sf_small).collect()
+    rows = [f.asDict() | {"log_pos": f.request_no, "seq": f.request_no, "id": f.request_no, "status": "OK"}
+            for f in forms if f.status == "ADMITTED"]
+    exp = rm.settle_rows(rows, *(read_parquet_rows(f"{sf_small}/{t}.parquet") for t in ("balance_rules", "transfer_ledger")))
+    exp |= {f.request_no: dict(status="REFUSED", reason=f.violations[0], balance=None, prev_id=None) for f in forms if f.status == "REFUSED"}
+    decisions = settlement.settle_submitted_forms(spark, sf_small).cache()
+    got = {r.request_no: r for r in decisions.collect()}
+    assert {k: (r.status, r.reason, r.balance, r.prev_request_no) for k, r in got.items()} == {
+        k: (e["status"], e["reason"], e["balance"], e["prev_id"]) for k, e in exp.items()}
+    led = tables.transfer_ledger(spark, sf_small)
+    paths = settlement.write_form_settlement(admission.admit_requests(spark, sf_small), decisions, led, str(tmp_path / "out"))
+    accepted = sum(e["status"] == "ACCEPTED" for e in exp.values())
+    assert accepted and spark.read.json(paths["transfers"]).count() == accepted
+    assert spark.read.parquet(paths["ledger"]).count() == led.filter("ts_ms < 1769904000000").count() + accepted
+
+
+def test_reports_over_decisions_hand_example(spark):
+    # made up for the test: b received 5 and sent nothing, a received 100 and sent 30; the rule rises to 10 later on
+    led = [ledger_row(uid(90), "a", "b", 30, 1), ledger_row(uid(91), "c", "a", 100, 2), ledger_row(uid(92), "c", "b", 5, 3)]
+    sent = [("a", "b", 10_000), ("a", "b", 11_000), ("a", "b", 20_000), ("b", "d", 3_700_000), ("a", "a", 5)]
+    msgs = [message(i, transfer(uid(i), f, t, 2.0, ts)) for i, (f, t, ts) in enumerate(sent)]
+    base = write_tables(spark, {"request_messages": msgs, "balance_rules": [rule(1, "easy", 0), rule(2, "easy", 10, 10_500)],
+                                "transfer_ledger": led})
+    diff = {r.log_pos: tuple(r)[1:] for r in processing.balance_mode_diff(spark, base).collect()}
+    # cross: b has 35 in, a 30 out, so 5; sender: a has 70
+    assert diff == {2: (10.0, 5.0, "REJECTED", "INSUFFICIENT_BALANCE", 70.0, "ACCEPTED", "TRANSFER_IN_PROGRESS"),
+                    3: (10.0, 0.0, "REJECTED", "INSUFFICIENT_BALANCE", 35.0, "ACCEPTED", None)}
+    impact = processing.rule_change_impact(spark, base).collect()
+    assert [(r.log_pos, r.asof_min, r.latest_min, r.asof_pass, r.latest_pass) for r in impact] == [(0, 0.0, 10.0, True, False)]
+    counts = {r.from_id: tuple(r)[1:] for r in processing.sender_outcome_counts(spark, base).collect()}
+    assert counts == {"a": (4, 1, 0, 1, 1, 0, 1, 2.0), "b": (1, 0, 0, 0, 1, 0, 0, 0.0)}
+    errors = sorted((r.hour.hour, r.reason, r.errors, r.senders) for r in processing.hourly_error_counts(spark, base).collect())
+    assert [e[1:] for e in errors] == [("INSUFFICIENT_BALANCE", 1, 1), ("TOO_MANY_REQUESTS", 1, 1), ("INSUFFICIENT_BALANCE", 1, 1)]
+    seen = {r.log_pos: (r.cross_balance, r.sender_balance) for r in processing.attach_balance_as_of(spark, base).collect()}
+    assert seen == {0: (5.0, 70.0), 1: (5.0, 70.0), 2: (5.0, 70.0), 3: (0.0, 35.0), 4: (70.0, 70.0)}

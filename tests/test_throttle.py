@@ -66,3 +66,28 @@ def test_previous_transfer(spark):
     base = write_tables(spark, {"request_messages": rows})
     got = {r.log_pos: r.prev_id for r in requests.previous_transfer(spark, base).collect()}
     assert got == {1: None, 0: uid(1), 3: uid(0), 2: None}
+
+
+def test_hot_sender_matches_model(spark, odd_dir):
+    rows = [(m["log_pos"], *rm.decode(m["msg_value"])) for m in read_parquet_rows(f"{odd_dir}/gateway_messages.parquet")]
+    rows = [(p, r["ts_ms"], p, r["from_id"]) for p, status, _, _, r in rows if status == "OK" and r["from_id"] != r["to_id"]]
+    got = {r.log_pos: (r.passes, r.last_pass_ms) for r in requests.throttle_hot_sender(spark, odd_dir).collect()}
+    assert got == rm.throttle(rows, 5000)
+
+
+def test_many_ties_and_rows_without_a_time_match_model(spark):
+    import random
+    from ledgerflow.operators.ordered import with_neighbours
+    from ledgerflow.operators.throttle import throttle
+    random.seed(3)
+    times = [0] * 3000 + [random.choice([1, 4_999, 5_000, 59_999, 60_000, random.randrange(400_000)]) for _ in range(5000)] + [-5, -5]
+    random.shuffle(times)
+    rows = [(p * 1_000, random.choice("aaaaab"), t) for p, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "seq long, from_id string, ts_ms long").repartition(5)
+    for window in (0, 1, 5_000, 70_000):
+        got = {r.seq: (r.passes, r.last_pass_ms) for r in throttle(df, window_ms=window, bucket_ms=60_000).collect()}
+        assert got == rm.throttle([(p, t, p, s) for p, s, t in rows], window)
+    near = {r.seq: (r.prev_seq, r.next_seq) for r in with_neighbours(df, "from_id", "ts_ms", "seq", ["seq"]).collect()}
+    for sender in "ab":
+        own = [None, *(p for t, p in sorted((t, p) for p, s, t in rows if s == sender)), None]
+        assert all(near[p] == (before, after) for before, p, after in zip(own, own[1:], own[2:]))
