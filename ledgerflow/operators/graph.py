@@ -1,7 +1,7 @@
 """Graph algorithms as iterated DataFrame joins: connected components and PageRank.
 
 Both iterate on the driver only over *rounds*; every round is a distributed join and
-aggregate, and lineage is cut with reliable checkpoints in the shared checkpoint folder.
+aggregate, and lineage is cut with checkpoints and stored tables in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import work_root
+from ledgerflow.session import stage_table, work_root
+
+ROUNDS_PER_JOB = 10
+
 
 def _connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                           max_rounds: int = 1000) -> DataFrame:
@@ -45,68 +48,6 @@ def _connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.select("node", F.col("c").alias("component"))
 
 
-def _pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-              damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
-              checkpoint_every: int = 10, nodes: DataFrame | None = None) -> DataFrame:
-    """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
-
-    Iterates until the L1 change of the rank vector is below ``tol``. Each round is one join
-    and one aggregate; the round's ranks are kept (memory, spilling to disk) for the next
-    round, and lineage is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
-    ``nodes`` (one column, ``node``) adds nodes that may have no edge. Returns ``(node, rank)``.
-    """
-    from ledgerflow.session import materialize
-    work_root(edges.sparkSession)
-    e = (edges.select(F.col(src).alias("s"), F.col(dst).alias("d"), F.col(weight).alias("w"))
-         .groupBy("s", "d").agg(F.sum("w").alias("w")))
-    ends = e.select(F.col("s").alias("node")).unionByName(e.select(F.col("d").alias("node")))
-    nodes = (ends if nodes is None else ends.unionByName(nodes.select("node"))).distinct()
-    # an edge without weight passes nothing on; a node with only such edges is dangling
-    e = e.filter(F.col("w") > 0)
-    out = e.groupBy("s").agg(F.sum("w").alias("wo"))
-    e = e.join(out, "s").select("s", "d", (F.col("w") / F.col("wo")).alias("p"))
-    e = e.checkpoint(eager=True)
-    has_out = e.select(F.col("s").alias("node")).distinct().withColumn("has_out", F.lit(True))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.filter(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for i in range(1, max_rounds + 1):
-        base = (1 - damping) / n + damping * dangling / n
-        # one pass over the previous ranks: each node keeps its own row and sends its share
-        # along every out-edge; dangling nodes join no edge
-        spread = ranks.join(e, ranks["node"] == e["s"], "left").select(F.explode(F.array(
-            F.struct(F.col("node").alias("node"), F.col("has_out"), F.col("rank").alias("old"),
-                     F.lit(0.0).alias("inflow")),
-            F.struct(F.col("d").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
-                     F.lit(None).cast("double").alias("old"), (F.col("rank") * F.col("p")).alias("inflow")),
-        )).alias("x")).select("x.*").filter(F.col("node").isNotNull())
-        new = (spread.groupBy("node").agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"),
-                                          F.sum("inflow").alias("inflow"))
-               .select("node", "has_out", "old", (F.lit(base) + damping * F.col("inflow")).alias("rank")))
-        new = materialize(new)
-        stats = new.select(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                           F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")
-                           ).first()
-        delta, dangling = stats["delta"], stats["dangling"]
-        new = new.drop("old")
-        if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        ranks.unpersist()
-        ranks = new
-        if delta is None or delta < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
-    from ledgerflow.session import stage_table
-    out = stage_table(ranks.select("node", "rank"), "pagerank")
-    ranks.unpersist()
-    return out
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """Connected components (see ``_connected_components``), with shuffles sized by the edges."""
     from ledgerflow.session import sized_shuffles
@@ -118,13 +59,38 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         return out.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
-             nodes: DataFrame | None = None) -> DataFrame:
-    """PageRank (see ``_pagerank``), with shuffles sized by the edges."""
-    from ledgerflow.session import sized_shuffles
-    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).alias("weight"))
-    work_root(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    with sized_shuffles(edges.sparkSession, edges.count()):
-        return _pagerank(edges, "src", "dst", "weight", damping, tol, max_rounds, nodes=nodes)
+def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
+             tol: float = 1e-10, max_rounds: int = 1000, nodes: DataFrame | None = None) -> DataFrame:
+    """Weighted PageRank with uniform teleport; dangling nodes spread their rank uniformly.
+
+    What teleport and dangling nodes hand out is the same for every node, so it only scales the ranks. The
+    rounds therefore leave it out: each node starts with a visit of its own and passes ``damping`` of all its
+    visits along its edges. At the end the visits are divided by their total. Visits only ever grow, so
+    their total tells how much the rounds still change, and no round needs a figure from the one before it:
+    ``ROUNDS_PER_JOB`` rounds run as one job, whose result is stored. Stops when the L1 change of the ranks is
+    below ``tol``. ``nodes`` (one column, ``node``) adds nodes that may have no edge. Returns ``(node, rank)``.
+    """
+    e = stage_table(edges.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).alias("w")), "flows")
+    ends = e.select(F.explode(F.array("s", "d")).alias("node"))
+    nodes = stage_table((ends if nodes is None else ends.unionByName(nodes.select("node"))).distinct(), "nodes")
+    # an edge without weight passes nothing on; a node with only such edges is dangling
+    e = e.filter(F.col("w") > 0)
+    shares = e.join(e.groupBy("s").agg(F.sum("w").alias("all")), "s").select("s", "d", (F.col("w") / F.col("all")).alias("p"))
+    shares = stage_table(shares, "flow-shares")
+    count = nodes.count()
+    received = stage_table(shares.select(F.col("d").alias("node"), F.lit(0.0).alias("visits")).distinct(), "visits")
+    total = float(count)
+    for _ in range(0, max_rounds, ROUNDS_PER_JOB):
+        for _ in range(ROUNDS_PER_JOB):
+            passed_on = F.col("p") * (1 + F.coalesce("visits", F.lit(0.0)))
+            received = shares.join(received.withColumnRenamed("node", "s"), "s", "left").groupBy(F.col("d").alias("node")).agg(
+                (damping * F.sum(passed_on)).alias("visits"))
+        received = stage_table(received, "visits")
+        before, total = total, count + received.agg(F.coalesce(F.sum("visits"), F.lit(0.0))).first()[0]
+        # dividing by the total can at most double a change
+        if 2 * (total - before) <= tol * total:
+            break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
+    return nodes.join(received, "node", "left").select(
+        "node", ((1 + F.coalesce("visits", F.lit(0.0))) / F.lit(total)).alias("rank"))

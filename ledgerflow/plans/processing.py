@@ -73,17 +73,18 @@ def _with_balances(rows: DataFrame, sums: DataFrame, also: list[str]) -> DataFra
 
 
 def pre_gate(decoded: DataFrame, rules: DataFrame, window_ms: int):
-    """Stages 1-4. Returns (finished rows, rows that reach the gate with ``min_balance``)."""
+    """Stages 1-4. Returns (finished rows, rows that reach the gate with ``min_balance``); both read the
+    throttle's verdicts from one stored table."""
     bad = decoded.filter(F.col("status") == schemas.MALFORMED)
     ok = decoded.filter(F.col("status") == schemas.OK)
     self_t = ok.filter(F.col("from_id") == F.col("to_id"))
     rest = ok.filter(~F.col("from_id").eqNullSafe(F.col("to_id")))
-    t = throttle(rest, "from_id", "ts_ms", "seq", window_ms)
-    slow = t.filter(~F.col("passes"))
-    passed = t.filter(F.col("passes")).drop("passes", "last_pass_ms")
-    ruled = attach_rule(passed, rules)
-    no_rule = ruled.filter(F.col("rule_seq").isNull())
-    gate = ruled.filter(F.col("rule_seq").isNotNull())
+    judged = throttle(rest, "from_id", "ts_ms", "seq", window_ms).drop("last_pass_ms")
+    judged = stage_table(attach_rule(judged, rules), "judged")
+    slow = judged.filter(~F.col("passes"))
+    passed = judged.filter(F.col("passes")).drop("passes")
+    no_rule = passed.filter(F.col("rule_seq").isNull())
+    gate = passed.filter(F.col("rule_seq").isNotNull())
     done = (finish(bad, schemas.QUARANTINED, schemas.MALFORMED)
             .unionByName(finish(self_t, schemas.DROPPED, schemas.SELF_TRANSFER))
             .unionByName(finish(slow, schemas.REJECTED, schemas.TOO_MANY_REQUESTS))
@@ -108,7 +109,7 @@ def gated(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, window_ms: in
           lag_ms: int) -> tuple[DataFrame, DataFrame]:
     """Finished rows, and the rows that reach the gate with their rule and both balances (stored)."""
     done, gate = pre_gate(stage_table(decoded, "decoded"), rules, window_ms)
-    return done, stage_table(balances_as_of(stage_table(gate, "gate"), ledger, lag_ms), "gate-balances")
+    return done, stage_table(balances_as_of(gate, ledger, lag_ms), "gate-balances")
 
 
 def judge_balances(gate: DataFrame, ledger: DataFrame, lag_ms: int, balance_mode: str, previous=None) -> DataFrame:

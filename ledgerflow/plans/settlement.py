@@ -27,7 +27,7 @@ from ledgerflow.operators.asof import account_totals
 from ledgerflow.operators.ordered import time_bucket, with_neighbours, with_running_sums
 from ledgerflow.plans import admission
 from ledgerflow.plans.processing import COLUMNS, check_balance_mode, pre_gate
-from ledgerflow.session import ship_library, stage_table
+from ledgerflow.session import new_work_dir, ship_library, stage_table, store_table
 from ledgerflow.sources import messages, tables
 
 
@@ -49,8 +49,11 @@ def _iterate(g: DataFrame, balance_mode: str):
 
     # first guess: verdicts against the opening ledger alone
     first = base.withColumn("in_b", z).withColumn("out_b", z)
-    cur = stage_table(first.withColumn("v", balance(first) > F.col("__min")).drop("in_b", "out_b"), "settle-round")
+    # two folders take turns, so that the rounds never hold more than two copies of the requests
+    folders = [f"{new_work_dir(g.sparkSession, 'settle-round')}/{side}" for side in ("even", "odd")]
+    cur = store_table(first.withColumn("v", balance(first) > F.col("__min")).drop("in_b", "out_b"), folders[0])
     while True:
+        folders.reverse()
         acc = F.when(F.col("v"), F.col("__amt")).otherwise(z)
         x = with_running_sums(cur, "from_id", ["ts_ms", "seq"], {"out_b": acc}, bucket, inclusive=False)
         if balance_mode == "cross":
@@ -68,7 +71,7 @@ def _iterate(g: DataFrame, balance_mode: str):
             x = x.join(got.select(F.col("probe").alias("log_pos"), "in_b"), "log_pos", "left") \
                 .withColumn("in_b", F.coalesce("in_b", z))
         x = x.withColumn("__bal", balance(x))
-        nxt = stage_table(x.withColumn("v2", F.col("__bal") > F.col("__min")).drop("in_b", "out_b"), "settle-round")
+        nxt = store_table(x.withColumn("v2", F.col("__bal") > F.col("__min")).drop("in_b", "out_b"), folders[0])
         changed = nxt.filter(F.col("v") != F.col("v2")).limit(1).count()
         cur = nxt.drop("v").withColumnRenamed("v2", "v")
         if changed == 0:
@@ -86,7 +89,6 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
     ship_library(decoded.sparkSession)
     decoded = stage_table(decoded, "decoded")
     done, gate = pre_gate(decoded, rules, window_ms)
-    gate = stage_table(gate, "gate")
     opening = ledger.filter(F.col("ts_ms") < opening_before_ms)
     tot = account_totals(opening)
     g = (gate.join(tot.select(F.col("account_id").alias("from_id"), F.col("inflow").alias("o_from_in"),

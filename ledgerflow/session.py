@@ -101,23 +101,18 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def materialize(df):
-    """Keep a result that several branches of one plan read (memory, spilling to disk), so
-    that it is computed once instead of once per branch. Lost blocks are recomputed from
-    lineage if an executor goes away."""
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def stage_table(df, name: str):
     """Write an intermediate result as a Parquet table in the shared work folder and read it
     back. It is computed once, later steps read it column-pruned, its lineage (and the plan
     every later step carries) is cut, and a lost executor never forces a recomputation of
     what came before."""
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/t"
+    return store_table(df, f"{new_work_dir(df.sparkSession, name)}/t")
+
+
+def store_table(df, path: str):
+    """Write ``df`` to ``path``, in place of what is there, and read it back."""
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class sized_shuffles:
