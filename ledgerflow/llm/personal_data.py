@@ -32,6 +32,21 @@ IP_VALID = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 # digits in groups, as in national phone numbers, identity numbers and account numbers
 NUMBER = r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++"
 LEAST_DIGITS, MOST_DIGITS = 7, 19
+# the longest account numbers (IBAN) have so many digits after the country's letters
+MOST_ACCOUNT_DIGITS = 32
+
+# Numbers that stand side by side look like one. These are the forms that tell them apart, tried in this order;
+# each consists of whole groups of digits.
+_FORMS = [
+    r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",  # IP address
+    r"(?<=[A-Z]{2})[0-9]{2}(?:\x20?[0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?",  # IBAN behind its country
+    r"[0-9]{4}(?:[\x20-][0-9]{4}){3}|3[47][0-9]{2}[\x20-][0-9]{6}[\x20-][0-9]{5}",  # payment card
+    r"0[0-9](?:[\x20.-][0-9]{2}){4}",  # phone number in pairs
+    r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}?(?<=[0-9]{4})",  # groups up to one of four digits or more
+    r"[0-9]{7,}",  # one long group
+    r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,14}?(?![0-9])(?:(?:[\x20().-]{0,2}[0-9]){1,6}$)?",  # any groups, and a short rest
+]
+SINGLE_NUMBER = r"(?<![0-9])(?:" + "|".join(f"(?:{form})(?![0-9])" for form in _FORMS) + ")"
 
 # first digits of payment cards, country calling codes, and top-level domains in wide use
 GAZETTEER = (r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)[0-9 -]{11,}$|^\+(?:1|33|34|39|41|43|44|49|61|81|86|91)\b"
@@ -88,12 +103,13 @@ def _none() -> Column:
     return F.array().cast("array<struct<start: int, end: int, text: string>>")
 
 
+def valid_card(span: Column) -> Column:
+    number = digits(span["text"])
+    return F.when(F.length(number).between(16, 19), passes_luhn(number)).otherwise(False)
+
+
 def rule_spans(text: Column) -> Column:
     """What the fixed rules find, by kind and then in order."""
-    def valid_card(s: Column) -> Column:
-        number = digits(s["text"])
-        return F.when(F.length(number).between(16, 19), passes_luhn(number)).otherwise(False)
-
     email = F.when(text.contains("@"), matches(text, EMAIL)).otherwise(_none())
     ip = F.filter(matches(text, IP), lambda s: s["text"].rlike(IP_VALID))
     card = F.filter(matches(text, CARD), valid_card)
@@ -103,30 +119,42 @@ def rule_spans(text: Column) -> Column:
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document ``base`` (what the rules find) and ``rest`` (other numbers), with votes and look."""
+    """Per document ``base`` (what the rules find) and ``rest`` (other numbers), with votes and look.
+
+    Groups of digits are one number unless they are too many for one, or a rule covers some of them.
+    Then they are taken apart, and each number among them is a candidate.
+    """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     none = F.array().cast("array<struct<kind: int, start: int, end: int, text: string>>")
     docs = docs.withColumn("base", F.when(F.col("text").rlike("[0-9@]"), rule_spans(F.col("text"))).otherwise(none))
 
-    def is_new(s: Column) -> Column:
-        free = ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.length(digits(s["text"])).between(LEAST_DIGITS, MOST_DIGITS) & free
+    def is_free(s: Column) -> Column:
+        return ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+
+    def numbers(s: Column) -> Column:
+        # two characters more, for the country of an account number
+        first = F.greatest(s["start"] - 2, F.lit(0))
+        apart = F.transform(matches(F.substring(F.col("text"), first + 1, s["end"] - first), SINGLE_NUMBER), lambda n: F.struct(
+            (first + n["start"]).alias("start"), (first + n["end"]).alias("end"), n["text"].alias("text")))
+        return F.when((F.length(digits(s["text"])) <= MOST_DIGITS) & is_free(s), F.array(s)).otherwise(F.filter(
+            apart, lambda n: F.length(digits(n["text"])).between(LEAST_DIGITS, MOST_ACCOUNT_DIGITS) & is_free(n)))
 
-    rest = _kind(F.filter(matches(F.col("text"), NUMBER), is_new), 4)
+    groups = F.filter(matches(F.col("text"), NUMBER), lambda s: F.length(digits(s["text"])) >= LEAST_DIGITS)
+    rest = _kind(F.flatten(F.transform(groups, numbers)), 4)
     docs = docs.withColumn("rest", F.when(F.col("text").rlike("[0-9]"), rest).otherwise(none))
 
     def judged(s: Column) -> Column:
         before = F.substring(F.col("text"), F.greatest(s["start"] - CUE_REACH, F.lit(0)) + 1,
                              F.least(s["start"], F.lit(CUE_REACH)))
         look = F.struct(
-            F.least(F.length(digits(s["text"])), F.lit(MOST_DIGITS)).alias("digits"),
+            F.length(digits(s["text"])).alias("digits"),
             F.size(F.array_distinct(F.split(F.regexp_replace(s["text"], "[A-Za-z0-9]", ""), ""))).alias("signs"),
             before.rlike(r"[\p{L}0-9]$").alias("joined"))
-        votes = F.struct((s["kind"] < 4).alias("pattern"), s["text"].rlike(GAZETTEER).alias("gazetteer"),
+        votes = F.struct(((s["kind"] < 4) | valid_card(s)).alias("pattern"), s["text"].rlike(GAZETTEER).alias("gazetteer"),
                          before.rlike(CUES).alias("cue"))
         return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                        votes.alias("votes"), F.struct(*(F.least(look[c].cast("int"), F.lit(MOST_DIGITS)).alias(c)
+                        votes.alias("votes"), F.struct(*(F.least(look[c].cast("int"), F.lit(MOST_ACCOUNT_DIGITS)).alias(c)
                                                          for c in LOOKS)).alias("look"))
 
     return docs.select("doc_id", F.transform("base", judged).alias("base"), F.transform("rest", judged).alias("rest"))
