@@ -5,7 +5,8 @@ may be personal too. Three labelers vote on every candidate, those of the rules
 labeler, a gazetteer of known prefixes and domains, and a labeler that looks for cue words in front.
 Expectation-maximisation finds from their agreement how reliable each one is and how likely each vote
 pattern means personal data. With these likelihoods as soft labels a naive Bayes classifier is trained
-on what a span looks like, and it decides about the candidates that no rule covers.
+on what a span looks like. A candidate that no rule covers is reported if the classifier takes it for
+personal data, or if its votes alone make that likely.
 
 All of it is column expressions and aggregates. Only counts by vote pattern and look, whose number is
 bounded by their definition, come to the driver to be fitted.
@@ -188,8 +189,11 @@ def estimate_votes(counts: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...]
     return likely
 
 
-def train_classifier(found: DataFrame) -> tuple[float, list[dict[int, float]]]:
-    """Log-odds that a span is personal data: a constant, and one for each value of each look."""
+def train_classifier(found: DataFrame) -> tuple[float, list[dict[int, float]], dict[tuple[bool, ...], float]]:
+    """Log-odds that a span is personal data: a constant, and one for each value of each look.
+
+    Also returned is the probability for each vote pattern that the classifier was trained on.
+    """
     spans = found.select(F.explode(F.concat("base", "rest")).alias("s")).select("s.votes.*", "s.look.*")
     rows = [(tuple(r[v] for v in VOTES), [r[c] for c in LOOKS], r["count"])
             for r in spans.groupBy(*VOTES, *LOOKS).count().collect()]
@@ -208,24 +212,26 @@ def train_classifier(found: DataFrame) -> tuple[float, list[dict[int, float]]]:
             no = sum(n * (1 - likely[v]) for v, look, n in rows if look[i] == value) + 1
             table[value] = math.log(yes / (personal + len(values))) - math.log(no / (other + len(values)))
         tables.append(table)
-    return math.log((personal + 1) / (other + 1)), tables
+    return math.log((personal + 1) / (other + 1)), tables, likely
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, base, spans``, arrays of ``kind, start, end`` (code points, end exclusive).
 
-    ``base`` is what the rules find; ``spans`` adds numbers that the trained classifier takes for
-    personal data. Null texts count as empty. Other columns of ``docs`` are ignored.
+    ``base`` is what the rules find; ``spans`` adds numbers that the trained classifier or the labelers'
+    votes take for personal data. Null texts count as empty. Other columns of ``docs`` are ignored.
     """
     found = stage_table(candidates(docs, id_col, text_col), "personal-data")
-    constant, tables = train_classifier(found)
+    constant, tables, likely = train_classifier(found)
+    agreed = [votes for votes, chance in likely.items() if chance > LIKELY]
 
     def is_personal(s: Column) -> Column:
         odds = F.lit(constant)
         for name, table in zip(LOOKS, tables):
             for value, weight in table.items():
                 odds = odds + F.when(s["look"][name] == value, F.lit(weight)).otherwise(0.0)
-        return odds > math.log(LIKELY / (1 - LIKELY))
+        voted = [F.struct(*(F.lit(v).alias(name) for name, v in zip(VOTES, votes))) for votes in agreed]
+        return (odds > math.log(LIKELY / (1 - LIKELY))) | (s["votes"].isin(voted) if voted else F.lit(False))
 
     def short(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
