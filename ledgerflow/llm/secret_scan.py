@@ -2,16 +2,19 @@
 
 The rules label credentials by kind. From a sample of each kind a prefix tree is built, and its states
 are merged where their statistics are compatible, which turns it into a probabilistic automaton of the
-format. Every other run of credential characters in the corpus is scored by all automata and by one
-inferred from ordinary runs; where a credential format is far likelier, the run is reported too.
+format. Every other run of credential characters in the corpus is scored by all automata and by some
+inferred from ordinary words and numbers; where a credential format is far likelier, the run is reported too.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,18 @@ KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# what may be a credential: a whole run of the characters that occur in them
-RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 LEAST_VALUE = 6
+# shorter runs are neither learned from nor scored
+LEAST_RUN = 20
+# what may be a credential: a whole run of the characters that occur in them
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_VALUE)
+
+# Runs that can't be credentials, as their parts are words, words in capitals, or numbers. The automata of
+# ordinary text learn from these alone, so that bare credentials never pass for ordinary, however many there are.
+_PARTS = ["[A-Z]?[a-z]{2,20}[0-9]{0,2}|[A-Za-z]{1,2}|[0-9]{1,4}", "[A-Z]{2,20}[0-9]{0,2}|[A-Z]|[0-9]{1,4}", "[0-9]+"]
+ORDINARY = [re.compile(rf"[+/_.=-]*+(?:(?:{part})(?:[+/_.=-]++|\Z))*+\Z") for part in reversed(_PARTS)]
+# no word of a natural language, or hardly any
+UNSPEAKABLE = re.compile("[bcdfghjklmnpqrstvwxz]{5}", re.I)
 
 # automata are inferred from at most so many strings of each kind, none longer than LONGEST
 TRAINING_STRINGS = 1_500
@@ -32,8 +44,6 @@ LONGEST = 256
 ALPHA = 0.05
 # by how many nats a credential format must beat ordinary text
 MARGIN = 12.0
-# a format that more than this share of ordinary runs fit as well tells nothing, and is not used
-COMMON = 0.2
 
 _CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+", "/", "_", ".", "=", "-"]
 SYMBOL = {c: i for i, group in enumerate(_CLASSES) for c in group}
@@ -50,6 +60,24 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def other_runs(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
+    """Start and text of all runs that no span of ``base`` touches."""
+    at = reach = 0
+    for m in RUN.finditer(text):
+        while at < len(base) and base[at][0] < m.end():
+            reach = max(reach, base[at][2])
+            at += 1
+        if reach <= m.start():
+            yield m.start(), m[0]
+
+
+def ordinary_kind(run: str) -> int | None:
+    """Which of the ``ORDINARY`` forms ``run`` has, if any."""
+    if UNSPEAKABLE.search(run):
+        return None
+    return next((kind for kind, form in enumerate(ORDINARY) if form.match(run)), None)
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -73,7 +101,10 @@ class FormatAutomaton:
                 move[0] += 1
                 state = move[1]
             self.ends[state] += 1
-        self._infer()
+        settled = self._infer()
+        # for every state that is left, what each character costs and where it leads
+        self.costs = {state: {c: self._cost(state, c) for c in SYMBOL} for state in settled}
+        self.end_costs = {s: math.log((self.ends[s] + 0.1) / (self._total(s) + 1)) for s in settled}
         scores = sorted(self.score(s) / (len(s) + 1) for s in strings)
         self.typical = scores[len(scores) // 100] if scores else 0.0
 
@@ -113,13 +144,13 @@ class FormatAutomaton:
                     known[0] += n
                     waiting.append((known[1], target))
 
-    def _infer(self) -> None:
+    def _infer(self) -> list[int]:
         settled = [0]
         while True:
             border = [(move[0], s, symbol) for s in settled for symbol, move in self.moves[s].items()
                       if move[1] not in settled]
             if not border:
-                return
+                return settled
             _, parent, symbol = max(border)
             move = self.moves[parent][symbol]
             state = move[1]
@@ -130,63 +161,61 @@ class FormatAutomaton:
                 move[1] = same
                 self._fold(same, state)
 
+    def _cost(self, state: int, c: str) -> tuple[float, int]:
+        """Log-probability of ``c``, and the next state; a symbol never seen in a state has a tenth of a count."""
+        n, target = self.moves[state].get(SYMBOL[c], (0.1, 0))
+        return math.log(n / (self._total(state) + 1) / len(_CLASSES[SYMBOL[c]])), target
+
     def score(self, text: str) -> float:
-        """Log-likelihood of ``text``; a symbol never seen in a state counts as seen once among one more."""
+        """Log-likelihood of ``text``."""
         total, state = 0.0, 0
         for c in text:
-            symbol = SYMBOL[c]
-            n, target = self.moves[state].get(symbol, (0.1, 0))
-            total += math.log(n / (self._total(state) + 1) / len(_CLASSES[symbol]))
-            state = target
-        return total + math.log((self.ends[state] + 0.1) / (self._total(state) + 1))
+            cost, state = self.costs[state][c]
+            total += cost
+        return total + self.end_costs[state]
 
 
-    def fits(self, text: str) -> bool:
-        """Whether ``text`` is as likely, for its length, as all but the oddest examples."""
-        return self.score(text) / (len(text) + 1) >= self.typical
+def infer_formats(credentials: list[list[str]], runs: list[list[str]]) -> tuple[list[FormatAutomaton], list[FormatAutomaton]]:
+    """A format for each list of credentials, and one for each list of ordinary runs."""
+    formats, ordinary = ([FormatAutomaton(strings) for strings in lists if strings] for lists in (credentials, runs))
+    return formats, ordinary or [FormatAutomaton([])]
 
 
-def infer_formats(credentials: list[list[str]], runs: list[str]) -> tuple[list[FormatAutomaton], FormatAutomaton]:
-    """A format for each list of credentials, and one of ordinary runs: those that fit none of the others."""
-    formats = [FormatAutomaton(strings) for strings in credentials if strings]
-    formats = [f for f in formats if sum(map(f.fits, runs)) <= COMMON * len(runs)]
-    return formats, FormatAutomaton([run for run in runs if not any(f.fits(run) for f in formats)])
+def is_credential(text: str, formats: list[FormatAutomaton], ordinary: list[FormatAutomaton]) -> bool:
+    """Whether ``text`` fits some format, and is far likelier in it than among ordinary runs.
+
+    It fits a format if it is as likely, for its length, as all but the oddest examples.
+    """
+    scores = [(form.score(text), form.typical) for form in formats]
+    best = max((score for score, typical in scores if score / (len(text) + 1) >= typical), default=None)
+    return best is not None and all(best > form.score(text) + MARGIN for form in ordinary)
 
 
-def is_credential(text: str, formats: list[FormatAutomaton], ordinary: FormatAutomaton) -> bool:
-    """Whether ``text`` fits some format, and is far likelier in it than among ordinary runs."""
-    plain = ordinary.score(text)
-    return any(form.fits(text) and form.score(text) > plain + MARGIN for form in formats)
+def _examples(docs: DataFrame, limit: int) -> list[list[str]]:
+    """For each kind of rule, and then for each ordinary form, a repeatable choice of distinct strings.
 
+    ``docs`` has one column, the text. Every batch hands on only strings that may be among those chosen.
+    """
+    kinds = 3 + len(ORDINARY)
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document what the rules find, and all other runs that may be credentials."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for text in texts(batch.column(1)):
+        found: list[set[str]] = [set() for _ in range(kinds)]
+        runs: set[str] = set()
+        for text in texts(batch.column(0)):
             base = rule_spans(text)
-            runs = [{"start": m.start(), "text": m[0]} for m in RUN.finditer(text)
-                    if not any(start < m.end() and m.start() < end for start, _, end in base)]
-            known = [{"kind": kind, "text": RUN.search(text, start, end)[0]} for start, kind, end in base
-                     if RUN.search(text, start, end)]
-            rows.append({"base": [{"start": s, "kind": k, "end": e} for s, k, e in base], "runs": runs, "known": known})
-        columns = pa.array(rows, kind)
-        return pa.RecordBatch.from_arrays([batch.column(0), *columns.flatten()], ["doc_id", "base", "runs", "known"])
-
-    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    kind = pa.struct([("base", pa.list_(span)),
-                      ("runs", pa.list_(pa.struct([("start", pa.int32()), ("text", pa.string())]))),
-                      ("known", pa.list_(pa.struct([("kind", pa.int32()), ("text", pa.string())])))])
-    return map_batches(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), work,
-        "doc_id long, base array<struct<start: int, kind: int, end: int>>, "
-        "runs array<struct<start: int, text: string>>, known array<struct<kind: int, text: string>>")
-
-
-def _examples(strings: DataFrame, limit: int) -> list[str]:
-    """A repeatable choice of distinct strings."""
-    strings = strings.filter(F.length("text") <= LONGEST).distinct()
-    return [r["text"] for r in strings.orderBy(F.xxhash64("text"), "text").limit(limit).collect()]
+            for start, kind, end in base:
+                found[kind].update(run for run in RUN.findall(text, start, end) if len(run) >= LEAST_RUN)
+            runs.update(run for _, run in other_runs(text, base))
+        for run in runs:
+            if len(run) <= LONGEST and (kind := ordinary_kind(run)) is not None:
+                found[3 + kind].add(run)
+        rows = [{"kind": kind, "place": place, "text": text} for kind, own in enumerate(found) for place, text in
+                heapq.nsmallest(limit, ((xxhash.xxh64_intdigest(t) >> 1, t) for t in own if len(t) <= LONGEST))]
+        return pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.int32()), ("place", pa.int64()), ("text", pa.string())]))
+
+    found = stage_table(map_batches(docs, work, "kind int, place long, text string"), "secret-examples")
+    return [[r["text"] for r in found.filter(F.col("kind") == kind).select("place", "text").distinct()
+             .orderBy("place", "text").limit(limit).collect()] for kind in range(kinds)]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -196,23 +225,31 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``base`` is what the rules find; ``spans`` adds runs of an inferred credential format. Null texts
     count as empty. Without any credential in the corpus nothing is inferred. Other columns are ignored.
     """
-    found = stage_table(scan(docs, id_col, text_col), "secret-runs")
-    known = found.select(F.explode("known").alias("k")).select("k.kind", "k.text")
-    examples = [_examples(known.filter(F.col("kind") == kind).select("text"), training_strings) for kind in range(3)]
-    runs = _examples(found.select(F.explode("runs.text").alias("text")), training_strings)
-    shared = docs.sparkSession.sparkContext.broadcast(infer_formats(examples, runs))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    examples = _examples(docs.select("text"), training_strings)
+    shared = docs.sparkSession.sparkContext.broadcast(infer_formats(examples[:3], examples[3:]))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = []
-        for base, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            new = [{"start": r["start"], "kind": 3, "end": r["start"] + len(r["text"])} for r in runs
-                   if is_credential(r["text"], *shared.value)]
-            spans.append(sorted(base + new, key=lambda s: (s["start"], s["kind"])))
-        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, batch.column(1).type)],
-                                          ["doc_id", "base", "spans"])
+        rows: dict[str, list] = {"base": [], "spans": []}
+        verdicts: dict[str, bool] = {}
+        for text in texts(batch.column(1)):
+            base = rule_spans(text)
+            new = []
+            for start, run in other_runs(text, base):
+                if len(run) < LEAST_RUN:
+                    continue
+                if run not in verdicts:
+                    verdicts[run] = is_credential(run, *shared.value)
+                if verdicts[run]:
+                    new.append((start, 3, start + len(run)))
+            for name, spans in (("base", base), ("spans", sorted(base + new))):
+                rows[name].append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+        return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(own, kind) for own in rows.values())],
+                                          ["doc_id", *rows])
 
     span = "array<struct<start: int, kind: int, end: int>>"
-    return map_batches(found.select("doc_id", "base", "runs"), work, f"doc_id long, base {span}, spans {span}")
+    return map_batches(docs, work, f"doc_id long, base {span}, spans {span}")
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
