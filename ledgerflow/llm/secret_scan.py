@@ -204,7 +204,9 @@ def _examples(docs: DataFrame, limit: int) -> list[list[str]]:
         for text in texts(batch.column(0)):
             base = rule_spans(text)
             for start, kind, end in base:
-                found[kind].update(run for run in RUN.findall(text, start, end) if len(run) >= LEAST_RUN)
+                value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
+                if len(value) >= LEAST_RUN:
+                    found[kind].add(value)
             runs.update(run for _, run in other_runs(text, base))
         for run in runs:
             if len(run) <= LONGEST and (kind := ordinary_kind(run)) is not None:
