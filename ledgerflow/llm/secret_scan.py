@@ -25,8 +25,6 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE = 6
-# shorter runs are neither learned from nor scored
-LEAST_RUN = 20
 # what may be a credential: a whole run of the characters that occur in them
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_VALUE)
 
@@ -204,9 +202,7 @@ def _examples(docs: DataFrame, limit: int) -> list[list[str]]:
         for text in texts(batch.column(0)):
             base = rule_spans(text)
             for start, kind, end in base:
-                value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
-                if len(value) >= LEAST_RUN:
-                    found[kind].add(value)
+                found[kind].add(ASSIGN.match(text, start)[2] if kind == 0 else text[start:end])
             runs.update(run for _, run in other_runs(text, base))
         for run in runs:
             if len(run) <= LONGEST and (kind := ordinary_kind(run)) is not None:
@@ -238,8 +234,6 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             base = rule_spans(text)
             new = []
             for start, run in other_runs(text, base):
-                if len(run) < LEAST_RUN:
-                    continue
                 if run not in verdicts:
                     verdicts[run] = is_credential(run, *shared.value)
                 if verdicts[run]:
