@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import corpus_table, map_batches, stage_table, texts
+from ledgerflow.llm.common import corpus_table, map_batches, stage_table, texts, unused_name
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import ship_library
 
@@ -202,11 +202,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def remove_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component (the smallest id), all columns unchanged.
 
-    Rows repeated under one id count as one document, and one of them stays.
+    Ids may be null or shared by different texts: documents are told apart by id and fingerprint.
     """
-    kept = near_duplicates(docs, id_col, text_col).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    prints = document_fingerprints(docs, id_col, text_col, SHINGLE_WORDS)
+    first = F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("first_id")
+    distinct = stage_table(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    linked = connected_components(close_fingerprints(distinct.select("fingerprint"))).select(
+        F.col("node").alias("fingerprint"), "component")
+    kept = distinct.join(linked, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(
+        F.min(F.struct("first_id", "fingerprint")).alias("kept")).select("kept.first_id", F.col("kept.fingerprint").alias("kept_print"))
+
+    into, place = unused_name(docs, "fingerprint"), docs.columns.index(text_col)
+    marked = docs.withColumn(into, F.lit(None).cast("long"))
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = np.array([fingerprint(t) for t in texts(batch.column(place))], np.uint64)
+        return batch.set_column(batch.num_columns - 1, into, pa.array(own.view(np.int64)))
+
+    marked = map_batches(marked, work, marked.schema)
+    same = (marked[into] == kept["kept_print"]) & (F.coalesce(marked[id_col].cast("long"), F.lit(NO_ID)) == kept["first_id"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([into]).drop(into)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
