@@ -187,11 +187,16 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
 
 def remove_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language the model can't tell; all columns unchanged."""
+    """``docs`` without the rows whose language the model can't tell; all columns unchanged.
+
+    A model that knows no language rejects only texts without a letter.
+    """
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array([shared.value.predict(t)[0] != UNKNOWN for t in texts(batch.column(place))]))
+        known = [shared.value.predict(t)[0] != UNKNOWN if shared.value.languages else has_letter(t)
+                 for t in texts(batch.column(place))]
+        return batch.filter(pa.array(known))
 
     return map_batches(docs, work, docs.schema)
 
