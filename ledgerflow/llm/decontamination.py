@@ -6,7 +6,7 @@ A run as long as a window (13 words, or a whole item that is shorter) is a hit.
 cover too much of them are contaminated; from the others the hit spans can be cut.
 
 The automaton goes to every task, so its size is bounded: items are split into blocks by a hash of
-their id when they have more words than fit one automaton, and the documents pass block after block.
+their id and text when they have more words than fit one automaton, and the documents pass block after block.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def words(text: str | None) -> list[bytes]:
 class PassageAutomaton:
     """Generalised suffix automaton of test items, over words, with the windows it must report."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW_WORDS):
         self.window = window
         self.step: list[dict[bytes, int]] = [{}]
         self.link = [-1]
@@ -46,8 +46,8 @@ class PassageAutomaton:
             last = 0
             for word in item:
                 last = self._extend(last, word)
-        self.full: dict[int, set[str]] = {}
-        self.short: dict[int, list[tuple[int, str]]] = {}
+        self.full: dict[int, set[str | None]] = {}
+        self.short: dict[int, list[tuple[int, str | None]]] = {}
         for item_id, item in items:
             for state, at in self._walk(item):
                 if at >= window:
@@ -109,11 +109,11 @@ class PassageAutomaton:
             state = self.link[state]
         return least
 
-    def hits(self, document: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+    def hits(self, document: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """Merged ranges of hit words (end exclusive) and the items whose windows occur."""
         step, link, length, least = self.step, self.link, self.length, self.least
         spans: list[tuple[int, int]] = []
-        found: set[str] = set()
+        found: set[str | None] = set()
         state = run = 0
         for at, word in enumerate(document, 1):
             after = step[state].get(word)
@@ -132,7 +132,7 @@ class PassageAutomaton:
                 spans.append((start, at))
         return spans, found
 
-    def _report(self, state: int, run: int, at: int, found: set[str]) -> int:
+    def _report(self, state: int, run: int, at: int, found: set[str | None]) -> int:
         longest = 0
         if run >= self.window:
             longest = self.window
@@ -148,11 +148,11 @@ class PassageAutomaton:
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: int) -> list[DataFrame]:
     items = benchmark.select(F.col(id_col).cast("string").alias("item_id"), F.col(text_col).alias("text")).filter(
-        "item_id is not null and text is not null")
+        "text is not null")
     # a word and the space behind it take two bytes at least
     words_at_most = items.agg(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
     blocks = int(words_at_most // block_words) + 1
-    return [items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b) for b in range(blocks)]
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b) for b in range(blocks)]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -171,8 +171,8 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """``docs`` with a column ``into``: ``struct<n_words, spans array<struct<start, end>>, items array>``.
 
     ``spans`` are ranges of hit words, apart from each other and in order; ``items`` are the ids of the
-    test items whose windows occur, sorted as strings. Null texts have no words. Test items with a
-    null id or text are left out, as are items without words. An existing column ``into`` is replaced.
+    test items whose windows occur, sorted as strings. Null texts have no words. Test items
+    without words are left out. Those with a null id count as hits, but ``items`` can't name them. An existing column ``into`` is replaced.
     """
     spark = docs.sparkSession
     kind = "struct<n_words: long, spans: array<struct<start: int, end: int>>, items: array<string>>"
@@ -193,7 +193,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                     spans = _merged(spans + [(s["start"], s["end"]) for s in before["spans"]])
                     found = found | set(before["items"])
                 rows.append({"n_words": len(document), "spans": [{"start": s, "end": e} for s, e in spans],
-                             "items": sorted(found)})
+                             "items": sorted(found - {None})})
             return batch.set_column(places[1], batch.schema.field(places[1]).name,
                                     pa.array(rows, batch.schema.field(places[1]).type))
 
