@@ -176,12 +176,14 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store all pages as WARC archives, then list the records found in them.
 
     Null pages have an empty payload. Of equal payloads the page with the smallest id is stored; pages
-    without an id are always stored themselves.
+    without an id are always stored themselves. An id may occur with several payloads.
     """
-    pages = corpus_table(spark, base_dir, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = stage_table(pages.select("page_id", F.sha1("html").alias("digest")), "page-digests")
+    pages = corpus_table(spark, base_dir, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1("html"))
+    digests = stage_table(pages.select("page_id", "digest"), "page-digests")
     stored = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = digests.join(stored, "digest").filter("page_id != refers_to").select("page_id", "refers_to")
+    revisits = digests.join(stored, "digest").filter("page_id != refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
     folder = new_work_dir(spark, "archives")
-    manifest = write_archives(pages.join(revisits, "page_id", "left"), folder)
+    manifest = write_archives(pages.join(revisits, ["page_id", "digest"], "left"), folder)
     return read_archives(manifest, folder)
