@@ -42,6 +42,23 @@ def in_sample(key: Column, share: Column | float, seed: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(SAMPLE_STEPS)) < F.lit(SAMPLE_STEPS) * share
 
 
+class Remembered(dict):
+    """What ``make`` returns for a word, remembered. Long words are made anew each time, and all is forgotten
+    once ``size`` words are held, so that memory stays bounded."""
+
+    def __init__(self, make: Callable, size: int = 400_000, longest: int = 64):
+        super().__init__()
+        self.make, self.size, self.longest = make, size, longest
+
+    def __missing__(self, word: str):
+        value = self.make(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.size:
+                self.clear()
+            self[word] = value
+        return value
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (names compare without case)."""
     taken = {c.lower() for c in df.columns}
@@ -50,4 +67,4 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-__all__ = ["corpus_table", "map_batches", "texts", "in_sample", "unused_name", "stage_table", "SAMPLE_STEPS"]
+__all__ = ["corpus_table", "map_batches", "texts", "in_sample", "unused_name", "Remembered", "stage_table", "SAMPLE_STEPS"]
