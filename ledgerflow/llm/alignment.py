@@ -13,9 +13,11 @@ No token of either side reaches across the start of a word, so words are aligned
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -23,31 +25,38 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerflow.llm.common import Remembered, corpus_table, map_batches, stage_table
 
-BYTE_NAME = "byte_bpe_50k.json"
+BYTE_NAME = "byte_bpe_50k.tiktoken"
 PIECE_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
 
+# where the byte-level tokenizer cuts a text before it looks for tokens
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# documents that a task aligns before it passes them on
+ROWS_AT_ONCE = 500
+
 _SPACE_BY_SPACE = re.compile(r"\s | \s")
 
 
 def common_ends(short: list[int], long: list[int]) -> Iterator[tuple[int, int]]:
     """Ranks in both rising lists of the numbers that they share. ``short`` should be the shorter one."""
-    low = 0
+    low, size = 0, len(long)
     for rank, end in enumerate(short):
-        step = 1
-        while low + step < len(long) and long[low + step] < end:
-            step *= 2
-        low = bisect_left(long, end, low + step // 2, min(low + step + 1, len(long)))
-        if low == len(long):
+        if low < size and long[low] < end:
+            step = 1
+            while low + step < size and long[low + step] < end:
+                step *= 2
+            low = bisect_left(long, end, low + step // 2, min(low + step + 1, size))
+        if low == size:
             return
         if long[low] == end:
             yield rank, low
+            low += 1
 
 
 def words_of(text: str) -> list[str]:
@@ -67,53 +76,45 @@ def words_of(text: str) -> list[str]:
     return [*words, " " + " ".join(held)]
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: printable ones stand for themselves, the
-    others, in order, for the letters from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Aligns texts cut by a byte-level tokenizer (A) and by a SentencePiece model (B)."""
 
-    def __init__(self, byte_definition: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_definition)
-        self.a.encode_special_tokens = True
+    def __init__(self, byte_ranks: bytes, piece_model: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, byte_ranks.splitlines())}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        letters = byte_letters()
-        # tokens whose names are no bytes, such as special ones, never come out of ordinary text
-        self.a_bytes = {i: bytes(map(letters.get, name)) for name, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(letter in letters for letter in name)}
-        size = self.b.get_piece_size()
-        pieces = [self.b.id_to_piece(i) for i in range(size)]
+        self.b_size = self.b.get_piece_size()
+        pieces = [self.b.id_to_piece(i) for i in range(self.b_size)]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                         for i, piece in enumerate(pieces)]
-        self.b_size = size
+        self.a_length = {i: len(token) for token, i in ranks.items()}
+        self.b_length = list(map(len, self.b_bytes))
+        self.decimal = list(map(str, range(max(self.b_size, *ranks.values()) + 1)))
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.words = Remembered(self._align)
+        self.words = Remembered(self._align, size=200_000)
 
     def _align(self, word: str) -> tuple[int, int, str, bytes] | None:
-        """Numbers of A and B tokens, the groups as text, and the linked pairs; None if the bytes differ."""
-        a = self.a.encode(word, add_special_tokens=False).ids
+        """Numbers of A and B tokens, the groups as text, and the linked pairs; None if B changes the bytes."""
+        a = self.a.encode_ordinary(word)
         # the library puts a space in front of a text, unless the text is empty
         b = self.b.encode(word[1:]) if len(word) > 1 else [self.b.piece_to_id(SPACE)]
-        own = word.encode()
-        of_a, of_b = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(of_a) != own or b"".join(of_b) != own:
+        if b"".join([self.b_bytes[i] for i in b]) != word.encode():
             return None
-        ends_a, ends_b = list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b)))
-        if len(ends_a) <= len(ends_b):
-            common = list(common_ends(ends_a, ends_b))
-        else:
-            common = [(i, j) for j, i in common_ends(ends_b, ends_a)]
-        groups, links, i, j = [], [], 0, 0
-        for last_a, last_b in common:
-            groups.append(",".join(map(str, a[i:last_a + 1])) + "|" + ",".join(map(str, b[j:last_b + 1])))
+        ends_a = list(accumulate([self.a_length[i] for i in a]))
+        ends_b = list(accumulate([self.b_length[i] for i in b]))
+        of_a, of_b = [self.decimal[i] for i in a], [self.decimal[i] for i in b]
+        swap = len(ends_a) > len(ends_b)
+        groups, links, i, j = [], array("q"), 0, 0
+        for last_a, last_b in common_ends(ends_b, ends_a) if swap else common_ends(ends_a, ends_b):
+            if swap:
+                last_a, last_b = last_b, last_a
+            if i == last_a and j == last_b:
+                groups.append(of_a[i] + "|" + of_b[j])
+            else:
+                groups.append(",".join(of_a[i:last_a + 1]) + "|" + ",".join(of_b[j:last_b + 1]))
             links.append(a[last_a] * self.b_size + b[last_b])
             i, j = last_a + 1, last_b + 1
-        return len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes()
+        return len(a), len(b), ";".join(groups), links.tobytes()
 
     def align(self, text: str) -> tuple[int, int, str, bytes]:
         """Numbers of tokens on both sides, the groups ``a1,a2|b1;a3|b2,b3``, and the linked pairs as numbers
@@ -141,9 +142,9 @@ def align_texts(docs: DataFrame, tokenizer_dir: str | None = None, byte_name: st
     ``tokenizer_dir`` holds both files and defaults to the environment variable TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, byte_name), encoding="utf-8") as a, open(os.path.join(folder, piece_name), "rb") as b:
+    with open(os.path.join(folder, byte_name), "rb") as a, open(os.path.join(folder, piece_name), "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
-    name = hashlib.sha256(files.value[0].encode() + files.value[1]).hexdigest()
+    name = hashlib.sha256(files.value[0] + files.value[1]).hexdigest()
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         if name not in _ALIGNERS:
@@ -154,7 +155,7 @@ def align_texts(docs: DataFrame, tokenizer_dir: str | None = None, byte_name: st
                                           ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), work,
-                       "doc_id long, n_a long, n_b long, groups string, links binary")
+                       "doc_id long, n_a long, n_b long, groups string, links binary", ROWS_AT_ONCE)
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

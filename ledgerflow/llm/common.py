@@ -20,14 +20,15 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to every Arrow batch of ``df``; batches without rows are passed over."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+                rows_at_once: int = 1 << 31) -> DataFrame:
+    """Apply ``work`` to every Arrow batch of ``df``, in parts of ``rows_at_once``; batches without rows are passed over."""
     ship_library(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            for first in range(0, batch.num_rows, rows_at_once):
+                yield work(batch.slice(first, rows_at_once))
 
     return df.mapInArrow(run, schema)
 
@@ -42,6 +43,14 @@ def in_sample(key: Column, share: Column | float, seed: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(SAMPLE_STEPS)) < F.lit(SAMPLE_STEPS) * share
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones stand for themselves, the
+    others, in order, for the letters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class Remembered(dict):
     """What ``make`` returns for a word, remembered. Long words are made anew each time, and all is forgotten
     once ``size`` words are held, so that memory stays bounded."""
@@ -67,4 +76,4 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-__all__ = ["corpus_table", "map_batches", "texts", "in_sample", "unused_name", "Remembered", "stage_table", "SAMPLE_STEPS"]
+__all__ = ["corpus_table", "map_batches", "texts", "in_sample", "unused_name", "Remembered", "byte_letters", "stage_table", "SAMPLE_STEPS"]

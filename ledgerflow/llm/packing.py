@@ -12,6 +12,8 @@ others, and the last one is split into short sequences whose lengths are powers
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.common import Remembered, corpus_table, texts
+from ledgerflow.llm.common import Remembered, byte_letters, corpus_table, texts
 from ledgerflow.session import ship_library
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -35,16 +37,30 @@ LEAST_GAP = 8
 ROWS_AT_ONCE = 1000
 ID_BYTES = 4
 
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+LONGEST_PLAIN = 100
+
 
 class WordIds:
-    """Ids of texts, equal to those of a tokenizer that splits at white space and drops it."""
+    """Ids of texts, equal to those of a byte-level tokenizer that lower-cases, splits letters from what follows
+    them, and drops white space."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
         self.words = Remembered(self._encode)
 
     def _encode(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain or len(word) > LONGEST_PLAIN:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        # words of Latin letters need none of the tokenizer's preparation, which takes longer than the encoding
+        letters = plain[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return ids + self.words[plain[2]] if plain[2] else ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned numbers of 32 bits."""

@@ -23,9 +23,10 @@ from ledgerflow.llm.common import corpus_table, stage_table
 
 KINDS = ["email", "ip", "card", "phone", "number"]
 
-# Repeated groups are possessive: nothing follows them, so it matches the same and needs no recursion.
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
-IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
+# Repeated groups are possessive: nothing follows them, so it matches the same and needs no recursion. A match can only
+# start where a run of its characters starts or the last match ended (\G), so long runs are read once.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_VALID = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
@@ -56,6 +57,8 @@ CUES = (r"(?i)\b(?:phone|tel|telefon|téléphone|teléfono|call|fax|mobile|mail|
         r"|account|konto|compte|cuenta|iban|ssn|passport|ip|host)\b[^\n]{0,8}$")
 CUE_REACH = 24
 
+# matches whose places are found together
+STRETCH = 256
 ROUNDS = 50
 # a candidate must be this likely to be personal data
 LIKELY = 0.9
@@ -64,21 +67,35 @@ LIKELY = 0.9
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: ``array<struct<start, end, text>>`` in code points, end exclusive.
 
-    The parts between the matches have known lengths, so each match starts where the lengths before it end.
+    The parts between the matches have known lengths, so each match starts where the lengths before it end. They are
+    added up in short stretches first, because appending to a long array copies it.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, text: string>>").alias("spans"))
+    span = "struct<start: int, end: int, text: string>"
 
-    def step(state: Column, pair: Column) -> Column:
+    def start(kind: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+
+    def add(state: Column, pair: Column) -> Column:
         first = state["at"] + F.length(pair["between"])
         last = first + F.length(pair["found"])
-        span = F.struct(first.alias("start"), last.alias("end"), pair["found"].alias("text"))
-        return F.struct(last.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        own = F.struct(first.alias("start"), last.alias("end"), pair["found"].alias("text"))
+        return F.struct(last.alias("at"), F.array_append(state["spans"], own).alias("spans"))
+
+    def join(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["text"].alias("text")))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    def located(pairs: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(STRETCH)), lambda first: F.aggregate(
+            F.slice(pairs, first, F.lit(STRETCH)), start(span), add))
+        return F.aggregate(parts, start(f"array<{span}>"), join, lambda s: F.flatten(s["spans"]))
 
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),
-                       lambda f, b: F.struct(f.alias("found"), b.alias("between")))
-    return F.when(F.size(found) == 0, start["spans"]).otherwise(F.aggregate(pairs, start, step, lambda s: s["spans"]))
+    # the last part, behind all matches, has no partner
+    pairs = F.filter(F.arrays_zip(found.alias("found"), F.split(text, pattern, -1).alias("between")), lambda p: p["found"].isNotNull())
+    # within the outer function the pairs are a variable, so that they are made once
+    return F.transform(F.array(pairs), located)[0]
 
 
 def digits(text: Column) -> Column:
@@ -219,7 +236,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: ``doc_id, base, spans``, arrays of ``kind, start, end`` (code points, end exclusive).
 
     ``base`` is what the rules find; ``spans`` adds numbers that the trained classifier or the labelers'
-    votes take for personal data. Null texts count as empty. Other columns of ``docs`` are ignored.
+    votes take for personal data. Null texts count as empty, texts may be of any length, and repeated rows get a
+    row each. Other columns of ``docs`` are ignored.
     """
     found = stage_table(candidates(docs, id_col, text_col), "personal-data")
     constant, tables, likely = train_classifier(found)

@@ -28,6 +28,9 @@ LEAST_VALUE = 6
 # what may be a credential: a whole run of the characters that occur in them
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_VALUE)
 
+# characters that may stand between a credential and its surroundings
+_SEPARATORS = [re.compile(f"[{signs}]") for signs in ("=", ".=", "/=", "/.=")]
+
 # Runs that can't be credentials, as their parts are words, words in capitals, or numbers. The automata of
 # ordinary text learn from these alone, so that bare credentials never pass for ordinary, however many there are.
 _PARTS = ["[A-Z]?[a-z]{2,20}[0-9]{0,2}|[A-Za-z]{1,2}|[0-9]{1,4}", "[A-Z]{2,20}[0-9]{0,2}|[A-Z]|[0-9]{1,4}", "[0-9]+"]
@@ -35,9 +38,9 @@ ORDINARY = [re.compile(rf"[+/_.=-]*+(?:(?:{part})(?:[+/_.=-]++|\Z))*+\Z") for pa
 # no word of a natural language, or hardly any
 UNSPEAKABLE = re.compile("[bcdfghjklmnpqrstvwxz]{5}", re.I)
 
-# automata are inferred from at most so many strings of each kind, none longer than LONGEST
+# automata are inferred from at most so many strings of each kind, and so many characters in all
 TRAINING_STRINGS = 1_500
-LONGEST = 256
+TRAINING_CHARACTERS = 300_000
 # error bound of the compatibility test
 ALPHA = 0.05
 # by how many nats a credential format must beat ordinary text
@@ -69,6 +72,21 @@ def other_runs(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[in
             yield m.start(), m[0]
 
 
+def parts_of(run: str) -> Iterator[list[tuple[int, str]]]:
+    """Candidates in ``run`` with their starts, from coarse to fine: the run itself, and what lies between separators.
+
+    A credential may hold separators itself, so fewer kinds of them are tried before more."""
+    yield [(0, run)]
+    for separators in _SEPARATORS:
+        if any(s in run for s in separators.pattern[1:-1]):
+            at, parts = 0, []
+            for part in separators.split(run):
+                if len(part) >= LEAST_VALUE:
+                    parts.append((at, part))
+                at += len(part) + 1
+            yield parts
+
+
 def ordinary_kind(run: str) -> int | None:
     """Which of the ``ORDINARY`` forms ``run`` has, if any."""
     if UNSPEAKABLE.search(run):
@@ -189,7 +207,32 @@ def is_credential(text: str, formats: list[FormatAutomaton], ordinary: list[Form
     return best is not None and all(best > form.score(text) + MARGIN for form in ordinary)
 
 
-def _examples(docs: DataFrame, limit: int) -> list[list[str]]:
+def credentials_in(run: str, formats: list[FormatAutomaton], ordinary: list[FormatAutomaton]) -> list[tuple[int, int]]:
+    """Start and end of the credentials in ``run``; of candidates that overlap, the coarsest counts."""
+    found: list[tuple[int, int]] = []
+    judged = set()
+    for parts in parts_of(run):
+        for start, part in parts:
+            end = start + len(part)
+            if (start, end) in judged or any(start < e and s < end for s, e in found):
+                continue
+            judged.add((start, end))
+            if is_credential(part, formats, ordinary):
+                found.append((start, end))
+    return sorted(found)
+
+
+def within(chosen: list[tuple[int, str]], characters: int) -> list[tuple[int, str]]:
+    """``chosen`` without the strings that would take it beyond so many characters in all."""
+    kept = []
+    for place, text in chosen:
+        if len(text) <= characters:
+            characters -= len(text)
+            kept.append((place, text))
+    return kept
+
+
+def _examples(docs: DataFrame, limit: int, characters: int) -> list[list[str]]:
     """For each kind of rule, and then for each ordinary form, a repeatable choice of distinct strings.
 
     ``docs`` has one column, the text. Every batch hands on only strings that may be among those chosen.
@@ -205,39 +248,40 @@ def _examples(docs: DataFrame, limit: int) -> list[list[str]]:
                 found[kind].add(ASSIGN.match(text, start)[2] if kind == 0 else text[start:end])
             runs.update(run for _, run in other_runs(text, base))
         for run in runs:
-            if len(run) <= LONGEST and (kind := ordinary_kind(run)) is not None:
+            if (kind := ordinary_kind(run)) is not None:
                 found[3 + kind].add(run)
         rows = [{"kind": kind, "place": place, "text": text} for kind, own in enumerate(found) for place, text in
-                heapq.nsmallest(limit, ((xxhash.xxh64_intdigest(t) >> 1, t) for t in own if len(t) <= LONGEST))]
+                within(heapq.nsmallest(limit, ((xxhash.xxh64_intdigest(t) >> 1, t) for t in own)), characters)]
         return pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.int32()), ("place", pa.int64()), ("text", pa.string())]))
 
     found = stage_table(map_batches(docs, work, "kind int, place long, text string"), "secret-examples")
-    return [[r["text"] for r in found.filter(F.col("kind") == kind).select("place", "text").distinct()
-             .orderBy("place", "text").limit(limit).collect()] for kind in range(kinds)]
+    return [[text for _, text in within(found.filter(F.col("kind") == kind).select("place", "text").distinct()
+                                        .orderBy("place", "text").limit(limit).collect(), characters)] for kind in range(kinds)]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 training_strings: int = TRAINING_STRINGS) -> DataFrame:
+                 training_strings: int = TRAINING_STRINGS, training_characters: int = TRAINING_CHARACTERS) -> DataFrame:
     """One row per document: ``doc_id, base, spans``, arrays of ``start, kind, end`` (code points, end exclusive).
 
-    ``base`` is what the rules find; ``spans`` adds runs of an inferred credential format. Null texts
-    count as empty. Without any credential in the corpus nothing is inferred. Other columns are ignored.
+    ``base`` is what the rules find; ``spans`` adds what has an inferred credential format, be it a whole run or a part
+    between separators. The formats are learned from at most ``training_strings`` credentials of each kind, with at most
+    ``training_characters`` in all. Null texts count as empty, texts may be of any length, and repeated rows get a row each.
+    Without any credential in the corpus nothing is inferred. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    examples = _examples(docs.select("text"), training_strings)
+    examples = _examples(docs.select("text"), training_strings, training_characters)
     shared = docs.sparkSession.sparkContext.broadcast(infer_formats(examples[:3], examples[3:]))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows: dict[str, list] = {"base": [], "spans": []}
-        verdicts: dict[str, bool] = {}
+        verdicts: dict[str, list[tuple[int, int]]] = {}
         for text in texts(batch.column(1)):
             base = rule_spans(text)
             new = []
             for start, run in other_runs(text, base):
                 if run not in verdicts:
-                    verdicts[run] = is_credential(run, *shared.value)
-                if verdicts[run]:
-                    new.append((start, 3, start + len(run)))
+                    verdicts[run] = credentials_in(run, *shared.value)
+                new += [(start + first, 3, start + last) for first, last in verdicts[run]]
             for name, spans in (("base", base), ("spans", sorted(base + new))):
                 rows[name].append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))

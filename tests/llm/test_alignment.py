@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import alignment
-from ledgerflow.llm.common import corpus_table
+from ledgerflow.llm.common import byte_letters, corpus_table
 
 SCHEMA = "doc_id long, text string, n_a int, Links int"
 # Made up for the test: white space in every order, characters of several tokens, special tokens and long runs.
@@ -20,10 +20,10 @@ ODD_TEXTS = [None, "", " ", "  ", "\n", " \n ", "a", " a", "a ", "a  b", "a \n b
 def model(texts):
     """What the alignment of each text must be, from the libraries' results for whole texts."""
     folder = os.environ["TOKENIZER_DIR"]
-    a = Tokenizer.from_file(os.path.join(folder, alignment.BYTE_NAME))
+    a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, alignment.PIECE_NAME))
-    letters = alignment.byte_letters()
+    letters = {letter: b for b, letter in byte_letters().items()}
     found, counts = [], collections.Counter()
     for text in texts:
         whole = (" " + (text or "")).encode()
