@@ -139,7 +139,7 @@ def encode_account_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- expected rows, as DuckDB SQL over the stored tables (each table a view of its name) ---
-# Money is summed as DECIMAL(38,18) after its shortest text form, as the jobs do.
+# Money is summed as DECIMAL(38,8) after its shortest text form, as the jobs do.
 
 READ_ACCOUNT_CHANGES_SQL = r"""
 SELECT cdc_offset, op, coalesce(after.id, before.id) AS id, after.poolid AS pool_id,

@@ -245,23 +245,23 @@ def account_flow_rank(spark: SparkSession, base_dir: str, exclude: str = "mint",
 
 
 # --- expected rows, as DuckDB SQL over the stored tables (each table a view of its name) ---
-# Money is summed as DECIMAL(38,18) after its shortest text form, as the jobs do.
+# Money is summed as DECIMAL(38,8) after its shortest text form, as the jobs do.
 
 OUTFLOW_BY_ACCOUNT_SQL = r"""
-SELECT from_id AS account_id, CAST(-SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS outflow
+SELECT from_id AS account_id, CAST(-SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8))) AS DOUBLE) AS outflow
 FROM transfer_ledger GROUP BY from_id
 """
 
 INFLOW_BY_ACCOUNT_SQL = r"""
-SELECT to_id AS account_id, CAST(SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS inflow
+SELECT to_id AS account_id, CAST(SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8))) AS DOUBLE) AS inflow
 FROM transfer_ledger GROUP BY to_id
 """
 
 ACCOUNT_BALANCES_SQL = r"""
 WITH s AS (
-  SELECT from_id AS account_id, 0::DECIMAL(38,18) AS i, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS o, 1 AS n FROM transfer_ledger
+  SELECT from_id AS account_id, 0::DECIMAL(38,8) AS i, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS o, 1 AS n FROM transfer_ledger
   UNION ALL
-  SELECT to_id, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)), 0::DECIMAL(38,18), CASE WHEN from_id = to_id THEN 0 ELSE 1 END FROM transfer_ledger)
+  SELECT to_id, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)), 0::DECIMAL(38,8), CASE WHEN from_id = to_id THEN 0 ELSE 1 END FROM transfer_ledger)
 SELECT account_id, CAST(SUM(i) AS DOUBLE) AS inflow, CAST(SUM(o) AS DOUBLE) AS outflow,
        CAST(SUM(i) - SUM(o) AS DOUBLE) AS net, CAST(SUM(n) AS BIGINT) AS transfers
 FROM s GROUP BY account_id
@@ -269,16 +269,16 @@ FROM s GROUP BY account_id
 
 POOL_DAILY_VOLUME_SQL = r"""
 SELECT pool_id, pool_type, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day,
-       COUNT(*) AS transfers, CAST(SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) AS amount,
+       COUNT(*) AS transfers, CAST(SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8))) AS DOUBLE) AS amount,
        COUNT(DISTINCT from_id) AS senders, COUNT(DISTINCT to_id) AS receivers
 FROM transfer_ledger GROUP BY ALL
 """
 
 COUNTERPARTY_PAIRS_SQL = r"""
 SELECT least(from_id, to_id) AS account_a, greatest(from_id, to_id) AS account_b,
-       CAST(SUM(CASE WHEN from_id < to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) ELSE 0 END) AS DOUBLE) AS a_to_b,
-       CAST(SUM(CASE WHEN from_id > to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) ELSE 0 END) AS DOUBLE) AS b_to_a,
-       CAST(SUM(CASE WHEN from_id < to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) ELSE -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) END) AS DOUBLE) AS net,
+       CAST(SUM(CASE WHEN from_id < to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) ELSE 0 END) AS DOUBLE) AS a_to_b,
+       CAST(SUM(CASE WHEN from_id > to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) ELSE 0 END) AS DOUBLE) AS b_to_a,
+       CAST(SUM(CASE WHEN from_id < to_id THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) ELSE -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) END) AS DOUBLE) AS net,
        COUNT(*) AS transfers
 FROM transfer_ledger WHERE from_id <> to_id GROUP BY 1, 2
 """
@@ -286,7 +286,7 @@ FROM transfer_ledger WHERE from_id <> to_id GROUP BY 1, 2
 LEDGER_REPLAYS_SQL = r"""
 SELECT id, COUNT(*) AS copies, any_value(from_id) AS from_id, any_value(to_id) AS to_id,
        any_value(amount) AS amount, any_value(ts_ms) AS ts_ms,
-       CAST(any_value(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) * (COUNT(*) - 1) AS DOUBLE) AS excess_amount
+       CAST(any_value(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8))) * (COUNT(*) - 1) AS DOUBLE) AS excess_amount
 FROM transfer_ledger GROUP BY id HAVING COUNT(*) >= 2
 """
 
@@ -294,15 +294,15 @@ TOP_SENDERS_BY_POOL_SQL = r"""
 SELECT pool_id, CAST(rank AS INTEGER) AS rank, from_id, CAST(sent AS DOUBLE) AS sent FROM (
   SELECT pool_id, from_id, sent,
          row_number() OVER (PARTITION BY pool_id ORDER BY sent DESC, from_id) AS rank
-  FROM (SELECT pool_id, from_id, SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) AS sent FROM transfer_ledger GROUP BY ALL))
+  FROM (SELECT pool_id, from_id, SUM(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8))) AS sent FROM transfer_ledger GROUP BY ALL))
 WHERE rank <= 10
 """
 
 RUNNING_BALANCES_SQL = r"""
 WITH d AS (
   SELECT account_id, ts_ms, SUM(x) AS delta FROM (
-    SELECT from_id AS account_id, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS x FROM transfer_ledger
-    UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) FROM transfer_ledger) GROUP BY ALL)
+    SELECT from_id AS account_id, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS x FROM transfer_ledger
+    UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) FROM transfer_ledger) GROUP BY ALL)
 SELECT account_id, ts_ms, CAST(delta AS DOUBLE) AS delta,
        CAST(SUM(delta) OVER (PARTITION BY account_id ORDER BY ts_ms) AS DOUBLE) AS balance
 FROM d
@@ -310,8 +310,8 @@ FROM d
 
 DAILY_CLOSING_BALANCES_SQL = r"""
 WITH m AS (
-  SELECT from_id AS account_id, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS x FROM transfer_ledger
-  UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) FROM transfer_ledger),
+  SELECT from_id AS account_id, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS x FROM transfer_ledger
+  UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) FROM transfer_ledger),
 d AS (SELECT account_id, CAST(to_timestamp(ts_ms / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, SUM(x) AS delta
       FROM m GROUP BY ALL),
 last AS (SELECT MAX(day) AS last_day FROM d),
@@ -331,8 +331,8 @@ WHERE x.from_id <> x.to_id AND y.ts_ms - x.ts_ms > 0 AND y.ts_ms - x.ts_ms <= 36
 """
 
 OVERDRAFT_PERIODS_SQL = r"""
-WITH s AS (SELECT from_id AS a, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS d FROM transfer_ledger
-           UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) FROM transfer_ledger),
+WITH s AS (SELECT from_id AS a, ts_ms, -CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) AS d FROM transfer_ledger
+           UNION ALL SELECT to_id, ts_ms, CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,8)) FROM transfer_ledger),
 m AS (SELECT a, ts_ms, SUM(d) AS d FROM s GROUP BY ALL),
 b AS (SELECT a, ts_ms, SUM(d) OVER (PARTITION BY a ORDER BY ts_ms) AS b FROM m),
 p AS (SELECT *, COUNT(*) FILTER (b >= 0) OVER (PARTITION BY a ORDER BY ts_ms) AS n FROM b),

@@ -4,9 +4,10 @@ Requests are taken one at a time in ``(ts_ms, seq)`` order across all senders. E
 opening ledger plus every transfer accepted before it, so a verdict can depend on other
 senders' earlier verdicts and no per-sender state or single running sum is enough.
 
-All verdicts are found together. Guess every verdict, recompute every balance from the guess with
-distributed exclusive running sums per account (bucketed by time, so hot accounts spread), and repeat
-until no verdict changes. The system is causal, so it has exactly one fixed point, the sequential
+All verdicts are found together. Guess every verdict, compute every balance from the guess with
+distributed exclusive running sums per account (bucketed by time, so hot accounts spread), and correct both
+until no verdict changes. Once few verdicts change, a round adds up only what the changes move and passes it on to the later
+requests of the accounts concerned; all other balances stay as they are. The system is causal, so it has exactly one fixed point, the sequential
 result: if two fixed points differed, the earliest request where they differ would see identical
 earlier verdicts and hence the same balance. Each round makes at least the earliest open request
 final, so the rounds always end; they follow the longest chain of verdict changes (a handful on real
@@ -18,7 +19,7 @@ The opening ledger enters as fixed per-account totals joined to the requests. Mo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -31,51 +32,82 @@ from ledgerflow.session import new_work_dir, ship_library, stage_table, store_ta
 from ledgerflow.sources import messages, tables
 
 
-def _iterate(g: DataFrame, balance_mode: str):
-    """Fixed-point iteration of the verdicts (see the module notes). ``g`` has ``log_pos``,
-    ``seq``, ``from_id``, ``to_id`` (any keys that name the accounts), ``ts_ms``, decimal ``__amt``, ``__min`` and opening totals
-    ``o_from_in``, ``o_from_out``, ``o_to_in``. Returns ``(log_pos, balance, accepted)``."""
+# a round with at most so many changed verdicts sends them to all tasks (some 100 bytes each)
+MOST_CHANGES = 200_000
+
+
+def _balances(cur: DataFrame, balance_mode: str) -> DataFrame:
+    """Add ``balance`` to all requests: the opening sums and what the requests with ``v2`` moved before."""
     z = F.lit(0).cast(MONEY)
     bucket = time_bucket("ts_ms", "seq")
-    cols = ["log_pos", "seq", "from_id", "to_id", "ts_ms", "__amt", "__min", "o_from_in", "o_from_out", "o_to_in"]
-    base = g.select(*[F.coalesce(F.col(c), z).alias(c) if c.startswith("o_") else F.col(c) for c in cols])
-
-    def balance(df):
-        if balance_mode == "cross":
-            inflow = F.when(F.col("to_id").isNull(), z).otherwise(F.col("o_to_in") + F.col("in_b"))
-        else:
-            inflow = F.col("o_from_in") + F.col("in_b")
-        return inflow - (F.col("o_from_out") + F.col("out_b"))
-
-    # first guess: verdicts against the opening ledger alone
-    first = base.withColumn("in_b", z).withColumn("out_b", z)
+    accepted = F.when(F.col("v2"), F.col("amt")).otherwise(z)
+    x = with_running_sums(cur, "from_id", ["ts_ms", "seq"], {"out_b": accepted}, bucket, inclusive=False)
+    if balance_mode == "cross":
+        x = with_running_sums(x, "to_id", ["ts_ms", "seq"], {"in_b": accepted}, bucket, inclusive=False)
+        inflow = F.when(F.col("to_id").isNull(), z).otherwise(F.col("opening_in") + F.col("in_b"))
+    else:
+        # received by the sender before this request: its receipts as a receiver, found by scanning receipts and
+        # sender probes together per account
+        events = cur.filter(F.col("to_id").isNotNull()).select(
+            F.col("to_id").alias("acct"), "ts_ms", "seq", F.lit(1).alias("kind"),
+            F.lit(None).cast("long").alias("probe"), accepted.alias("val"))
+        probes = cur.select(F.col("from_id").alias("acct"), "ts_ms", "seq", F.lit(0).alias("kind"),
+                            F.col("log_pos").alias("probe"), z.alias("val"))
+        got = with_running_sums(events.unionByName(probes), "acct", ["ts_ms", "seq", "kind"], {"in_b": F.col("val")},
+                                bucket, inclusive=True).filter(F.col("kind") == 0)
+        x = x.join(got.select(F.col("probe").alias("log_pos"), "in_b"), "log_pos", "left")
+        inflow = F.col("opening_in") + F.coalesce("in_b", z)
+    return x.withColumn("balance", inflow - F.col("opening_out") - F.col("out_b"))
+
+
+def _moved_by(changes: DataFrame, party: str) -> DataFrame:
+    """What changed verdicts move for their accounts ``party``: a row for each time bucket with changes, valid until
+    the next one, with the sum ``earlier`` before the bucket and the changes within it. ``changes`` are few."""
+    moved = F.when(F.col("v2"), F.col("amt")).otherwise(-F.col("amt"))
+    by_bucket = changes.filter(F.col(party).isNotNull()).coalesce(1).groupBy(
+        F.col(party).alias("acct"), time_bucket("ts_ms", "seq").alias("since")).agg(
+        F.collect_list(F.struct("ts_ms", "seq", moved.alias("moved"))).alias("changes"), F.sum(moved).alias("here"))
+    later = Window.partitionBy("acct").orderBy("since")
+    before = F.sum("here").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return by_bucket.select("acct", "since", F.lead("since").over(later).alias("until"), "changes", "here",
+                            F.coalesce(before, F.lit(0)).cast(MONEY).alias("earlier"))
+
+
+def _corrected(cur: DataFrame, changes: DataFrame, balance_mode: str) -> DataFrame:
+    """Correct ``balance`` of all requests after ``changes``, the few requests whose ``v2`` differs from ``v``."""
+    z = F.lit(0).cast(MONEY)
+    x = cur.withColumn("bucket", time_bucket("ts_ms", "seq"))
+    for own, party, sign in (("from_id", "from_id", -1), ("to_id" if balance_mode == "cross" else "from_id", "to_id", 1)):
+        moved = F.broadcast(_moved_by(changes, party))
+        x = x.join(moved, (F.col(own) == F.col("acct")) & (F.col("since") <= F.col("bucket"))
+                   & (F.col("until").isNull() | (F.col("bucket") < F.col("until"))), "left")
+        is_before = lambda c: F.struct(c["ts_ms"], c["seq"]) < F.struct(F.col("ts_ms"), F.col("seq"))
+        within = F.aggregate(F.filter("changes", is_before), z, lambda total, c: (total + c["moved"]).cast(MONEY))
+        change = F.col("earlier") + F.when(F.col("since") < F.col("bucket"), F.col("here")).otherwise(within)
+        x = x.withColumn("balance", (F.col("balance") + F.coalesce(change, z) * sign).cast(MONEY)).drop(*moved.columns)
+    return x.drop("bucket")
+
+
+def _iterate(g: DataFrame, balance_mode: str) -> DataFrame:
+    """Fixed-point iteration of the verdicts (see the module notes). ``g`` has ``log_pos``, ``seq``, ``from_id``, ``to_id``
+    (any keys that name the accounts), ``ts_ms``, decimal ``amt`` and ``least``, and the opening totals ``opening_in`` and
+    ``opening_out`` that its balance starts from. Returns ``(log_pos, balance, accepted)``."""
+    columns = ["log_pos", "seq", "from_id", "to_id", "ts_ms", "amt", "least", "opening_in", "opening_out"]
+    passes = F.coalesce(F.col("balance") > F.col("least"), F.lit(False))
     # two folders take turns, so that the rounds never hold more than two copies of the requests
     folders = [f"{new_work_dir(g.sparkSession, 'settle-round')}/{side}" for side in ("even", "odd")]
-    cur = store_table(first.withColumn("v", balance(first) > F.col("__min")).drop("in_b", "out_b"), folders[0])
+    # first guess: verdicts against the opening ledger alone; ``v`` are the verdicts that ``balance`` rests on
+    opening = g.select(*columns, (F.col("opening_in") - F.col("opening_out")).cast(MONEY).alias("balance"))
+    cur = store_table(opening.select("*", F.lit(False).alias("v"), passes.alias("v2")), folders[0])
     while True:
-        folders.reverse()
-        acc = F.when(F.col("v"), F.col("__amt")).otherwise(z)
-        x = with_running_sums(cur, "from_id", ["ts_ms", "seq"], {"out_b": acc}, bucket, inclusive=False)
-        if balance_mode == "cross":
-            x = with_running_sums(x, "to_id", ["ts_ms", "seq"], {"in_b": acc}, bucket, inclusive=False)
-        else:
-            # received by the sender before this request: its receipts as a receiver, found by
-            # scanning receipts and sender probes together per account
-            events = cur.filter(F.col("to_id").isNotNull()).select(
-                F.col("to_id").alias("acct"), "ts_ms", "seq", F.lit(1).alias("kind"),
-                F.lit(None).cast("long").alias("probe"), acc.alias("val"))
-            probes = cur.select(F.col("from_id").alias("acct"), "ts_ms", "seq", F.lit(0).alias("kind"),
-                                F.col("log_pos").alias("probe"), z.alias("val"))
-            got = with_running_sums(events.unionByName(probes), "acct", ["ts_ms", "seq", "kind"], {"in_b": F.col("val")},
-                                    bucket, inclusive=True).filter(F.col("kind") == 0)
-            x = x.join(got.select(F.col("probe").alias("log_pos"), "in_b"), "log_pos", "left") \
-                .withColumn("in_b", F.coalesce("in_b", z))
-        x = x.withColumn("__bal", balance(x))
-        nxt = store_table(x.withColumn("v2", F.col("__bal") > F.col("__min")).drop("in_b", "out_b"), folders[0])
-        changed = nxt.filter(F.col("v") != F.col("v2")).limit(1).count()
-        cur = nxt.drop("v").withColumnRenamed("v2", "v")
+        changes = cur.filter(F.col("v") != F.col("v2"))
+        changed = changes.count()
         if changed == 0:
-            return cur.select("log_pos", to_double("__bal").alias("balance"), F.col("v").alias("accepted"))
+            return cur.select("log_pos", to_double("balance").alias("balance"), F.col("v").alias("accepted"))
+        folders.reverse()
+        nxt = _corrected(cur, changes, balance_mode) if changed <= MOST_CHANGES else _balances(cur.drop("balance"), balance_mode)
+        cur = store_table(nxt.select(*columns, F.col("balance").cast(MONEY).alias("balance"), F.col("v2").alias("v"),
+                                     passes.alias("v2")), folders[0])
 
 
 def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_before_ms: int = schemas.OPENING_BEFORE_MS,
@@ -98,8 +130,11 @@ def settle(decoded: DataFrame, rules: DataFrame, ledger: DataFrame, opening_befo
         for party in ("from_id", "to_id"):
             own = F.struct(F.col("pool_id").isNull().alias("no_pool"), F.coalesce("pool_id", F.lit("")).alias("pool"), party)
             g = g.withColumn(party, F.when(F.col(party).isNotNull(), own))
-    verdicts = _iterate(g.select(*gate.columns, money("amount").alias("__amt"), money("min_balance").alias("__min"),
-                                 "o_from_in", "o_from_out", "o_to_in"), balance_mode)
+    zero = F.lit(0).cast(MONEY)
+    own_in = F.when(F.col("to_id").isNotNull(), F.col("o_to_in")) if balance_mode == "cross" else F.col("o_from_in")
+    verdicts = _iterate(g.select(*gate.columns, F.coalesce(money("amount"), zero).alias("amt"), money("min_balance").alias("least"),
+                                 F.coalesce(own_in, zero).alias("opening_in"), F.coalesce("o_from_out", zero).alias("opening_out")),
+                        balance_mode)
     settled = stage_table(gate.join(verdicts, "log_pos"), "settled")
     rejected = settled.filter(~F.col("accepted"))
     accepted = settled.filter(F.col("accepted"))
