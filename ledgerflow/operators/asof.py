@@ -43,10 +43,13 @@ def account_sums_as_of(ledger: DataFrame, probes: DataFrame, lag_ms: int = 0,
     ``probes`` has ``account_id`` and ``ts_ms``; the result has one row for each distinct pair of them
     and adds decimal ``inflow`` and ``outflow`` (0 when nothing is visible). All that happens to an
     account in one millisecond is added up first, so a busy account's buckets stay small, and a
-    movement is never visible at its own instant.
+    movement is never visible at its own instant. ``probes`` is read twice, so pass rows of a stored table.
     """
-    moves = ledger_movements(ledger).select(
-        "account_id", (F.col("ts_ms") + F.lit(lag_ms)).alias("ts_ms"), "inflow", "outflow", F.lit(False).alias("asked"))
+    # nobody asks between time 0 and the first probe after it, so what moved then counts as one moment just before it
+    earliest = probes.filter(F.col("ts_ms") > 0).agg(F.min("ts_ms")).first()[0] or 0
+    seen_at = F.col("ts_ms") + F.lit(lag_ms)
+    seen_at = F.when((seen_at > 0) & (seen_at < earliest), F.lit(earliest - 1)).otherwise(seen_at)
+    moves = ledger_movements(ledger).select("account_id", seen_at.alias("ts_ms"), "inflow", "outflow", F.lit(False).alias("asked"))
     zero = F.lit(0).cast(MONEY)
     asks = probes.filter(F.col("account_id").isNotNull()).select(
         "account_id", "ts_ms", zero.alias("inflow"), zero.alias("outflow"), F.lit(True).alias("asked"))

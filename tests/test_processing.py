@@ -204,3 +204,44 @@ def test_reports_over_decisions_hand_example(spark):
     assert [e[1:] for e in errors] == [("INSUFFICIENT_BALANCE", 1, 1), ("TOO_MANY_REQUESTS", 1, 1), ("INSUFFICIENT_BALANCE", 1, 1)]
     seen = {r.log_pos: (r.cross_balance, r.sender_balance) for r in processing.attach_balance_as_of(spark, base).collect()}
     assert seen == {0: (5.0, 70.0), 1: (5.0, 70.0), 2: (5.0, 70.0), 3: (0.0, 35.0), 4: (70.0, 70.0)}
+
+
+def test_very_large_amounts_count(spark):
+    """Amounts far beyond ordinary ones, made up for the test."""
+    from ledgerflow.plans import ledger
+    base = write_tables(spark, {
+        "request_messages": [message(i, transfer(uid(i), *parties, amount, 1_769_904_000_000 + i * 10_000)) for i, (parties, amount) in
+                             enumerate([(("a", "b"), 1e20), (("a", "b"), 1.0), (("b", "c"), 1.0), (("c", "a"), 1.0)])],
+        "balance_rules": [rule(0, "easy", -40)],
+        "transfer_ledger": [ledger_row(uid(90), "mint", "r", 1e20, 1), ledger_row(uid(91), "mint", "r", 5, 2)]})
+    totals = {r.account_id: r for r in ledger.account_balances(spark, base).collect()}
+    assert totals["r"].inflow == 1e20 and totals["r"].net == 1e20 and totals["mint"].outflow == 1e20
+    settled = {r.log_pos: r for r in settlement.settle_transfers(spark, base, balance_mode="sender").collect()}
+    assert [settled[i].status for i in range(4)] == ["ACCEPTED", "REJECTED", "ACCEPTED", "ACCEPTED"]
+    assert settled[1].balance == -1e20
+
+
+def test_amounts_out_of_range_stop_the_job(spark):
+    from ledgerflow.functions.money import money
+    with pytest.raises(Exception, match="out of range"):
+        spark.createDataFrame([(1e300,)], "amount double").select(money("amount").alias("m")).collect()
+    assert [r.m for r in spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "amount double").select(
+        money("amount").alias("m")).collect()] == [None] * 3
+
+
+@pytest.mark.parametrize("mode", ["cross", "sender"])
+def test_rounds_with_many_changes_match_model(spark, mode, monkeypatch):
+    """Transfers among a few accounts, made up for the test, so that verdicts depend on each other."""
+    import random
+    generator = random.Random(8)
+    start = 1_769_904_000_000
+    base = write_tables(spark, {
+        "request_messages": [message(i, transfer(uid(i), *generator.sample("abcde", 2), generator.randint(1, 60),
+                                                 start + i * 600_000 if i % 9 else 0)) for i in range(90)],
+        "balance_rules": [rule(0, "easy", -40)],
+        "transfer_ledger": [ledger_row(uid(900 + i), "mint", a, 30, 1) for i, a in enumerate("abcde")]})
+    exp = rm.settle(*(read_parquet_rows(f"{base}/{t}.parquet") for t in ("request_messages", "balance_rules", "transfer_ledger")),
+                    mode=mode)
+    for most in (settlement.MOST_CHANGES, 5):
+        monkeypatch.setattr(settlement, "MOST_CHANGES", most)
+        _check({r.log_pos: r for r in settlement.settle_transfers(spark, base, balance_mode=mode).collect()}, exp)
