@@ -91,7 +91,7 @@ class Aligner:
         self.b_length = list(map(len, self.b_bytes))
         self.decimal = list(map(str, range(max(self.b_size, *ranks.values()) + 1)))
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.words = Remembered(self._align, size=200_000)
+        self.words = Remembered(self._align, size=150_000)
 
     def _align(self, word: str) -> tuple[int, int, str, bytes] | None:
         """Numbers of A and B tokens, the groups as text, and the linked pairs; None if B changes the bytes."""
