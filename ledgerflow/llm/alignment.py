@@ -37,7 +37,7 @@ SPACE = "▁"
 
 # where the byte-level tokenizer cuts a text before it looks for tokens
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# documents that a task aligns before it passes them on
+# documents that a task works on before it passes them on
 ROWS_AT_ONCE = 500
 
 _SPACE_BY_SPACE = re.compile(r"\s | \s")
@@ -170,7 +170,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
         links, n = np.unique(_joined(batch.column(0))[0], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], ["link", "n"])
 
-    return map_batches(aligned.select("links"), count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    return map_batches(aligned.select("links"), count, "link long, n long", 4 * ROWS_AT_ONCE).groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def score_links(aligned: DataFrame, b_size: int) -> DataFrame:
@@ -192,7 +192,7 @@ def score_links(aligned: DataFrame, b_size: int) -> DataFrame:
                                           [*kept, "n_links", "n_best", "count_sum"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema if f.name in kept)
-    return map_batches(aligned, score, f"{columns}, n_links long, n_best long, count_sum long")
+    return map_batches(aligned, score, f"{columns}, n_links long, n_best long, count_sum long", ROWS_AT_ONCE)
 
 
 def document_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
