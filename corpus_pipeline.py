@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, base_dir)``, works on all documents that the stage before it kept, and
 returns a DataFrame. All but the last return the columns of ``documents``; the last one returns the
-documents' piece ids and decoded texts as digests.
+documents' piece ids and the texts that they decode to, with a digest of each.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode what is left."""
-    return pieces.encode_texts(docs)
+    return pieces.with_digests(pieces.encode_texts(docs))
 
 
 STAGES = [

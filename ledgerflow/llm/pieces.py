@@ -32,6 +32,8 @@ SPACE = "▁"
 
 # words remembered by a process before it starts anew
 REMEMBERED = 400_000
+# documents whose ids and decoded texts are held before they are passed on
+ROWS_AT_ONCE = 1_000
 
 NEVER = float("-inf")
 _WORD = re.compile(" *[^ ]+| +")
@@ -179,15 +181,14 @@ class PieceCoder:
                 back = True
         return pieces
 
-    def _written(self, piece: str) -> tuple[bytes, str]:
-        """The id of a piece, or those of its bytes, packed and as decimal numbers."""
+    def _written(self, piece: str) -> bytes:
+        """The id of a piece, or those of its bytes, packed."""
         ids = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
-        return array("i", ids).tobytes(), ",".join(map(str, ids))
+        return array("i", ids).tobytes()
 
-    def _encode_word(self, word: str) -> tuple[bytes, str]:
-        """Ids packed and as decimal numbers; neither is an object that the garbage collector visits."""
-        ids, numbers = zip(*[self.written[piece] for piece in self.split(SPACE + word.replace(" ", SPACE))])
-        return b"".join(ids), ",".join(numbers)
+    def _encode_word(self, word: str) -> bytes:
+        """Ids packed, which is no object that the garbage collector visits."""
+        return b"".join([self.written[piece] for piece in self.split(SPACE + word.replace(" ", SPACE))])
 
     def words_of(self, text: str) -> list[str]:
         """Parts of ``text`` that are encoded on their own, each without the one space in front of it."""
@@ -200,14 +201,13 @@ class PieceCoder:
             return [word[1:] for word in _WORD.findall(" " + text)]
         return text.split(" ")
 
-    def encode_and_describe(self, text: str) -> tuple[array, str]:
-        """The ids of ``text``, also as decimal numbers joined by commas."""
+    def encode_packed(self, text: str) -> array:
+        """The ids of ``text`` as an array of integers."""
         known = self.words
-        found = [known[word] for word in self.words_of(text)]
-        return array("i", b"".join([ids for ids, _ in found])), ",".join([numbers for _, numbers in found])
+        return array("i", b"".join([known[word] for word in self.words_of(text)]))
 
     def encode(self, text: str) -> list[int]:
-        return self.encode_and_describe(text)[0].tolist()
+        return self.encode_packed(text).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ``ids``; the space that encoding puts in front goes, bytes that are no UTF-8 become U+FFFD."""
@@ -229,7 +229,7 @@ def coder(model: bytes, name: str) -> PieceCoder:
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, model_name: str = MODEL_NAME,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, its piece ids, and digests of the ids and of the decoded text.
+    """One row per document: ``doc_id``, its piece ``ids`` (integers), and ``decoded``, the text that they decode to.
 
     Null and empty texts have no ids. ``tokenizer_dir`` holds the model file and defaults to the
     environment variable TOKENIZER_DIR. Other columns of ``docs`` are ignored.
@@ -241,20 +241,28 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, model_name:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         own = coder(model.value, name)
-        counts, of_ids, of_text = [], [], []
+        packed, decoded, ends = [], [], [0]
         for text in texts(batch.column(1)):
-            ids, numbers = own.encode_and_describe(text)
-            counts.append(len(ids))
-            of_ids.append(hashlib.sha256(numbers.encode()).hexdigest())
-            of_text.append(hashlib.sha256(own.decode(ids).encode("utf-8", "replace")).hexdigest())
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
-                                           pa.array(of_text, pa.string())],
-                                          ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            ids = own.encode_packed(text)
+            packed.append(ids.tobytes())
+            ends.append(ends[-1] + len(ids))
+            decoded.append(own.decode(ids))
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(packed))])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
+                                           pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return map_batches(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), work,
-                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                       "doc_id long, ids array<int>, decoded string", ROWS_AT_ONCE)
+
+
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Add the number of ids, and digests of the ids (decimal, joined by commas) and of the decoded text."""
+    return encoded.select("*", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encode_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document, and the text that they decode to, as digests."""
-    return encode_texts(corpus_table(spark, base_dir, "documents"), tokenizer_dir)
+    encoded = encode_texts(corpus_table(spark, base_dir, "documents"), tokenizer_dir)
+    return with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
