@@ -25,3 +25,14 @@ def test_stage_table_round_trip(spark, sf_small):
     staged = stage_table(led, "test-stage")
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, led.collect()))
     assert work_root(spark)
+
+
+def test_staged_tables_are_compressed_well(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+    from ledgerflow.session import new_work_dir, store_table
+    path = f"{new_work_dir(spark, 'compressed')}/t"
+    assert store_table(spark.range(5), path).count() == 5
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/*.parquet")]
+    assert {m.row_group(0).column(0).compression for m in files if m.num_row_groups} == {"ZSTD"}
