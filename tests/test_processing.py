@@ -245,3 +245,26 @@ def test_rounds_with_many_changes_match_model(spark, mode, monkeypatch):
     for most in (settlement.MOST_CHANGES, 5):
         monkeypatch.setattr(settlement, "MOST_CHANGES", most)
         _check({r.log_pos: r for r in settlement.settle_transfers(spark, base, balance_mode=mode).collect()}, exp)
+
+
+def test_rounds_with_few_changes_store_only_those(spark, monkeypatch):
+    """Transfers among a few accounts, made up for the test, so that verdicts depend on each other."""
+    import random
+    generator = random.Random(8)
+    start = 1_769_904_000_000
+    base = write_tables(spark, {
+        "request_messages": [message(i, transfer(uid(i), *generator.sample("abcde", 2), generator.randint(1, 60),
+                                                 start + i * 600_000)) for i in range(40)],
+        "balance_rules": [rule(0, "easy", -40)],
+        "transfer_ledger": [ledger_row(uid(900 + i), "mint", a, 30, 1) for i, a in enumerate("abcde")]})
+    stored, store_table = [], settlement.store_table
+
+    def counted(rows, path):
+        out = store_table(rows, path)
+        stored.append((path.rsplit("/", 1)[1], out.count()))
+        return out
+
+    monkeypatch.setattr(settlement, "store_table", counted)
+    settlement.settle_transfers(spark, base).collect()
+    assert [n for name, n in stored if not name.startswith("changes")] == [40]
+    assert len(stored) > 3
