@@ -72,18 +72,23 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = stage_table(edges.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.sum(weight).alias("w")), "flows")
     ends = e.select(F.explode(F.array("s", "d")).alias("node"))
-    nodes = stage_table((ends if nodes is None else ends.unionByName(nodes.select("node"))).distinct(), "nodes")
+    nodes = (ends if nodes is None else ends.unionByName(nodes.select("node"))).distinct()
+    # the rounds sort and compare numbers, which is much faster than doing so with the nodes' names
+    nodes = stage_table(nodes.select("node", F.monotonically_increasing_id().alias("number")), "nodes")
     # an edge without weight passes nothing on; a node with only such edges is dangling
     e = e.filter(F.col("w") > 0)
     shares = e.join(e.groupBy("s").agg(F.sum("w").alias("all")), "s").select("s", "d", (F.col("w") / F.col("all")).alias("p"))
+    for end in ("s", "d"):
+        named = nodes.select(F.col("node").alias("name"), F.col("number").alias("own"))
+        shares = shares.join(named, F.col(end).eqNullSafe(F.col("name"))).withColumn(end, F.col("own")).drop("name", "own")
     shares = stage_table(shares, "flow-shares")
     count = nodes.count()
-    received = stage_table(shares.select(F.col("d").alias("node"), F.lit(0.0).alias("visits")).distinct(), "visits")
+    received = stage_table(shares.select(F.col("d").alias("number"), F.lit(0.0).alias("visits")).distinct(), "visits")
     total = float(count)
     for _ in range(0, max_rounds, ROUNDS_PER_JOB):
         for _ in range(ROUNDS_PER_JOB):
             passed_on = F.col("p") * (1 + F.coalesce("visits", F.lit(0.0)))
-            received = shares.join(received.withColumnRenamed("node", "s"), "s", "left").groupBy(F.col("d").alias("node")).agg(
+            received = shares.join(received.withColumnRenamed("number", "s"), "s", "left").groupBy(F.col("d").alias("number")).agg(
                 (damping * F.sum(passed_on)).alias("visits"))
         received = stage_table(received, "visits")
         before, total = total, count + received.agg(F.coalesce(F.sum("visits"), F.lit(0.0))).first()[0]
@@ -92,5 +97,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             break
     else:
         raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
-    return nodes.join(received, "node", "left").select(
+    return nodes.join(received, "number", "left").select(
         "node", ((1 + F.coalesce("visits", F.lit(0.0))) / F.lit(total)).alias("rank"))

@@ -117,3 +117,14 @@ def test_accounts_without_flow_are_ranked_and_clustered(spark):
     assert ranks["a"] == ranks["b"] == ranks["alone"] < ranks["c"]
     clusters = {r.account_id: (r.component, r["size"]) for r in ledger.counterparty_components(spark, base).collect()}
     assert clusters == {"alone": ("alone", 1), "a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
+
+
+def test_pagerank_rounds_work_on_numbers(spark, monkeypatch):
+    from ledgerflow.operators import graph
+    kept, stage_table = [], graph.stage_table
+    monkeypatch.setattr(graph, "stage_table", lambda df, name: kept.append((name, dict(df.dtypes))) or stage_table(df, name))
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 2.0)], "src string, dst string, weight double")
+    ranks = {r["node"]: r["rank"] for r in graph.pagerank(edges).collect()}
+    assert set(ranks) == {"a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9
+    rounds = [types for name, types in kept if name in ("visits", "flow-shares")]
+    assert rounds and not any("string" in types.values() for types in rounds)
