@@ -91,3 +91,22 @@ def test_many_ties_and_rows_without_a_time_match_model(spark):
     for sender in "ab":
         own = [None, *(p for t, p in sorted((t, p) for p, s, t in rows if s == sender)), None]
         assert all(near[p] == (before, after) for before, p, after in zip(own, own[1:], own[2:]))
+
+
+def test_only_busy_keys_are_cut_into_buckets(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from ledgerflow.operators import ordered
+    rows = [(i, "busy" if i % 3 else f"k{i % 12}", i * 1_000_000) for i in range(60)] + [(60, None, 5)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts_ms long")
+    monkeypatch.setattr(ordered, "BUSY_ROWS", 30)
+    busy = ordered.busy_keys(df, "k")
+    assert busy == ["busy"]
+    hour = ordered.time_bucket("ts_ms", "seq")
+
+    def results(busy):
+        sums = ordered.with_running_sums(df, "k", ["ts_ms"], {"total": F.col("seq")}, hour, busy=busy)
+        near = ordered.with_neighbours(df, "k", "ts_ms", "seq", ["seq"], busy=busy)
+        return sorted(sums.collect(), key=lambda r: r.seq), sorted(near.collect(), key=lambda r: r.seq)
+
+    assert results(busy) == results([]) == results(None)
+    assert [r.total for r in results(busy)[0] if r.k == "k3"] == [3, 18, 45, 84, 135]
