@@ -268,3 +268,28 @@ def test_rounds_with_few_changes_store_only_those(spark, monkeypatch):
     settlement.settle_transfers(spark, base).collect()
     assert [n for name, n in stored if not name.startswith("changes")] == [40]
     assert len(stored) > 3
+
+
+def test_rounds_with_many_changes_leave_out_final_requests(spark, monkeypatch):
+    """Transfers among a few accounts, made up for the test; two pools read alike once joined to an account's name."""
+    import random
+    generator = random.Random(8)
+    start = 1_769_904_000_000
+    base = write_tables(spark, {
+        "request_messages": [message(i, transfer(uid(i), *generator.sample(["a", "1a", "b", "1b", "c"], 2), generator.randint(1, 60),
+                                                 start + i * 600_000, pool_id=generator.choice(["p", "p1"]))) for i in range(90)],
+        "balance_rules": [rule(0, "easy", -40)],
+        "transfer_ledger": [ledger_row(uid(900 + i), "mint", a, 30, 1) for i, a in enumerate(["a", "1a", "b", "1b", "c"])]})
+    few = {r.log_pos: r for r in settlement.settle_transfers_by_pool(spark, base).collect()}
+    opened, store_table = [], settlement.store_table
+
+    def counted(rows, path):
+        out = store_table(rows, path)
+        if "/open-" in path:
+            opened.append(out.count())
+        return out
+
+    monkeypatch.setattr(settlement, "store_table", counted)
+    monkeypatch.setattr(settlement, "MOST_CHANGES", 5)
+    assert {r.log_pos: r for r in settlement.settle_transfers_by_pool(spark, base).collect()} == few
+    assert opened[0] == 90 and opened == sorted(opened, reverse=True) and opened[-1] < 45
