@@ -26,6 +26,19 @@ def test_amounts_are_scored_against_the_sender_or_its_pool_type(spark):
     assert math.isclose(got[1].score, 1 / 1.4826, rel_tol=1e-9)
 
 
+def test_requests_are_not_sorted_by_sender_for_their_scores(spark):
+    # a sort would hold all requests of a busy sender in one task
+    base = write_tables(spark, {"request_messages": [message(1, transfer(uid(1), "a", "x", 1.0, 1))],
+                                "transfer_ledger": [ledger_row(uid(2), "a", "x", 1.0, 1)]})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = analytics.amount_anomaly_scores(spark, base)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin [from_id" in plan and "SortMergeJoin [from_id" not in plan
+
+
 def test_senders_of_different_behaviour_get_different_segments(spark):
     msgs, pos = [], 0
     for who in range(6):
