@@ -131,3 +131,25 @@ def test_repairs_of_hand_made_messages(spark, tmp_path):
         paths = requests.write_repaired(spark, base, str(tmp_path / "out"))
         assert spark.read.json(paths["requests"]).count() == 4
         assert {bytes(r.msg_value) for r in spark.read.parquet(paths["quarantine"]).collect() if r.log_pos == 10} == {b"{broken"}
+
+
+def test_plain_messages_decode_like_all_others(spark, monkeypatch):
+    from ledgerflow.sources import messages, tables
+    # made up for the test: plain messages, and some that only look plain
+    usual = {"id": uid(1), "fromId": "a", "toId": "b", "poolId": "p", "poolType": "easy", "amount": 10.76, "timestamp": 7}
+    changes = [{}, {"toId": None, "poolId": None}, {"amount": 0}, {"amount": 9999999999.99999}, {"amount": -0.0}, {"amount": 1e300},
+               {"timestamp": 10**18 - 1}, {"timestamp": 10**19}, {"fromId": ""}, {"fromId": None}, {"fromId": 'a"\\'}, {"toId": "\u00e9"}, {"id": "1"}]
+    values = [usual | c for c in changes]
+    values += [json.dumps(v, separators=(",", ":"), ensure_ascii=False) for v in values]
+    values += [json.dumps(usual) + end for end in ("\n", " x", "}")] + [json.dumps(usual).replace("10.76", n) for n in ("010", "1.", "+1")]
+    base = write_tables(spark, {"request_messages": [message(i, v) for i, v in enumerate(values)]})
+
+    def decoded():
+        rows = messages.decode_messages(tables.request_messages(spark, base)).collect()
+        return {r.log_pos: repr(r) for r in rows}
+
+    stored = tables.request_messages(spark, base)
+    assert stored.filter(stored.msg_value.cast("string").rlike(messages.PLAIN_PATTERN)).count() == 12
+    quick = decoded()
+    monkeypatch.setattr(messages, "PLAIN_PATTERN", "^never$")
+    assert quick == decoded() and len(quick) == len(values)
