@@ -293,3 +293,25 @@ def test_rounds_with_many_changes_leave_out_final_requests(spark, monkeypatch):
     monkeypatch.setattr(settlement, "MOST_CHANGES", 5)
     assert {r.log_pos: r for r in settlement.settle_transfers_by_pool(spark, base).collect()} == few
     assert opened[0] == 90 and opened == sorted(opened, reverse=True) and opened[-1] < 45
+
+
+def test_rounds_hand_on_whole_requests(spark, monkeypatch):
+    """Requests made up for the test: the balances after the rounds need no join with the requests they started from."""
+    from pyspark.sql import functions as F
+    from ledgerflow.functions.money import MONEY
+    from ledgerflow.plans import settlement
+    rows = [(i, i, "ab"[i % 2], "ba"[i % 2], 1_000 * i, 10, 0, 5) for i in range(12)]
+    requests = spark.createDataFrame(rows, "log_pos long, seq long, from_id string, to_id string, ts_ms long, amt int, least int, opening int") \
+        .withColumns({c: F.col(c).cast(MONEY) for c in ("amt", "least", "opening")})
+    plans, balances = [], settlement._balances
+    monkeypatch.setattr(settlement, "MOST_CHANGES", 5)
+    monkeypatch.setattr(settlement, "_balances", lambda cur, *more: plans.append(cur._jdf.queryExecution().toString()) or balances(cur, *more))
+    got = {r.log_pos: (r.balance, r.accepted) for r in settlement._iterate(requests, "cross").collect()}
+    received, sent, expected = {"a": 0, "b": 0}, {"a": 0, "b": 0}, {}
+    for i, _, frm, to, _, amount, least, opening in rows:
+        balance = opening + received[to] - sent[frm]
+        expected[i] = (float(balance), balance > least)
+        if balance > least:
+            received[to] += amount
+            sent[frm] += amount
+    assert got == expected and plans and not any("Join" in plan for plan in plans)
